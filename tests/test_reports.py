@@ -1,0 +1,17 @@
+from pathlib import Path
+
+import pytest
+
+from streamscope.plans import groups
+from tests.oracle import assert_same_rows, duckdb_frame
+
+PLANS = Path(groups.__file__).parent
+
+
+def sql(name: str) -> str:
+    return (PLANS / f"{name}.sql").read_text()
+
+
+def test_resource_group_report_matches_sql(spark, sf01):
+    got = groups.resource_group_report(spark, sf01)
+    assert_same_rows(got, duckdb_frame(sf01, sql("resource_group_report")))
