@@ -26,14 +26,19 @@ def minute_of(time_col: Column) -> Column:
     return bucket_start(time_col, MINUTE_US)
 
 
+def strip_ws(col: Column) -> Column:
+    """Remove surrounding white space (spaces, tabs, line breaks)."""
+    return F.regexp_replace(col, r"^\s+|\s+$", "")
+
+
 def trimmed_id(col: Column) -> Column:
     """Trimmed id, null when null or blank: how member ids and codes are compared."""
-    t = F.trim(col)
+    t = strip_ws(col)
     return F.when(t != "", t)
 
 
 def is_blank(col: Column) -> Column:
-    return col.isNull() | (F.trim(col) == "")
+    return col.isNull() | (strip_ws(col) == "")
 
 
 def tag_value(col: Column) -> Column:
