@@ -32,3 +32,24 @@ def merge_with_provenance(rows: DataFrame, keys: list[str], fields: list[str]) -
         aggs.append(F.max_by(F.col(f), F.col(f"_src_{f}")).alias(f))
         aggs.append(F.max(F.col(f"_src_{f}")).alias(f"_src_{f}"))
     return rows.groupBy(*keys).agg(*aggs)
+
+
+def upsert_rows(existing: DataFrame, batch: DataFrame, keys: list[str], fields: list[str], position: str) -> DataFrame:
+    """Merge ``batch`` into ``existing``: one row per key (null keys equal), each field the
+    last non-null value in batch order if the batch has one, else the last in existing
+    order, else null. ``position`` orders rows inside each input."""
+    tagged = existing.select(*keys, *fields, F.struct(F.lit(0).alias("b"), F.col(position).alias("p")).alias("_o")).unionByName(
+        batch.select(*keys, *fields, F.struct(F.lit(1).alias("b"), F.col(position).alias("p")).alias("_o")))
+    return merge_last_non_null(tagged, keys, fields, F.col("_o"))
+
+
+def upsert_table(spark, root: str, batch: DataFrame, keys: list[str], fields: list[str], position: str,
+                 schema) -> str:
+    """Upsert ``batch`` into the latest version of the table at ``root`` and write the
+    result as the next version. Rows of the stored version keep their stored order."""
+    from streamscope.operators.versions import read_latest, write_next
+
+    current = read_latest(spark, root, schema)
+    current = current.withColumn(position, F.monotonically_increasing_id())
+    merged = upsert_rows(current, batch, keys, fields, position)
+    return write_next(merged.select(*schema.fieldNames()), root)
