@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamscope.sources.tables import SCHEMAS
+from streamscope.sources.tables import SCHEMAS, spread_documents
 
 # Landed documents: one JSON object per line with the poll's metadata and its raw body.
 SNAPSHOT_DOCUMENT_SCHEMA = SCHEMAS["status_snapshots"]
@@ -27,7 +27,7 @@ def parsed_bodies(snapshots: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed body, null when not JSON) and ``data`` (its data array as
     array<variant>, null when missing or not an array)."""
     doc = F.try_parse_json(F.col("body"))
-    return snapshots.withColumn("doc", doc).withColumn(
+    return spread_documents(snapshots).withColumn("doc", doc).withColumn(
         "data", F.expr("try_cast(variant_get(doc, '$.data') AS array<variant>)")
     )
 

@@ -77,3 +77,19 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.base, name)
+
+
+def spread_documents(df: DataFrame) -> DataFrame:
+    """Spread large text documents over all cores before parsing.
+
+    A few large documents in one small file land in one input split, so one task would
+    parse them all. When the input has fewer partitions than the session's parallelism,
+    it is redistributed round-robin; large inputs that already split widely are left
+    alone, so no extra shuffle happens at scale.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
