@@ -18,10 +18,10 @@ from pyspark.sql import types as T
 from streamscope.operators.upsert import merge_with_provenance, provenance_columns
 from streamscope.operators.versions import read_latest, write_next
 from streamscope.plans.status import (
-    FIELDS, POINT_KEY, flatten_elements, ingest_run_counts_of, status_quarantine_of,
+    FIELDS, POINT_KEY, flatten_elements, quarantine_of_parsed, run_counts_of_parsed,
 )
 from streamscope.session import fresh_dir
-from streamscope.sources.status import snapshot_elements
+from streamscope.sources.status import elements_of, parsed_bodies, snapshot_elements
 from streamscope.sources.tables import Tables
 
 _ORDER = T.StructType([
@@ -68,7 +68,10 @@ class IngestPaths:
 
 def batch_points(snapshots: DataFrame) -> DataFrame:
     """Flattened points of a batch of snapshots, each field tagged with its poll order."""
-    elements = snapshot_elements(snapshots)
+    return points_of_elements(snapshot_elements(snapshots))
+
+
+def points_of_elements(elements: DataFrame) -> DataFrame:
     flat = flatten_elements(elements, keep=("polled_at",))
     order = F.struct(F.col("polled_at"), F.col("snapshot_id"), F.col("element"))
     with_src = flat.select(*PUBLIC_POINT_COLUMNS, *provenance_columns(FIELDS, order))
@@ -91,13 +94,15 @@ def _union_versioned(spark: SparkSession, root: str, rows: DataFrame, keys: list
 
 def ingest_snapshots(spark: SparkSession, snapshots: DataFrame, paths: IngestPaths) -> None:
     """Run one ingest of ``snapshots``: quarantine, run counts and the points upsert."""
-    snaps = snapshots.select("snapshot_id", "feed", "polled_at", "body").persist(StorageLevel.MEMORY_AND_DISK)
+    # Parse each body once; the three outputs read the parsed documents from the cache.
+    parsed = parsed_bodies(snapshots.select("snapshot_id", "feed", "polled_at", "body")).persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
-        _union_versioned(spark, paths.quarantine, status_quarantine_of(snaps), ["snapshot_id", "element", "reason"])
-        _union_versioned(spark, paths.counts, ingest_run_counts_of(snaps), ["snapshot_id"])
-        upsert_points(spark, paths.points, batch_points(snaps))
+        _union_versioned(spark, paths.quarantine, quarantine_of_parsed(parsed), ["snapshot_id", "element", "reason"])
+        _union_versioned(spark, paths.counts, run_counts_of_parsed(parsed), ["snapshot_id"])
+        upsert_points(spark, paths.points, points_of_elements(elements_of(parsed)))
     finally:
-        snaps.unpersist()
+        parsed.unpersist()
 
 
 def read_points(spark: SparkSession, points_root: str) -> DataFrame:

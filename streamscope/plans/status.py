@@ -10,7 +10,7 @@ from streamscope.functions.columns import (
     explicit_null, is_nonempty_object, is_object, json_kind, minute_of, tag_value,
     variant_double, variant_path, variant_string,
 )
-from streamscope.sources.status import parsed_bodies, snapshot_elements
+from streamscope.sources.status import elements_of, parsed_bodies, snapshot_elements
 from streamscope.sources.tables import Tables
 
 RAW_CHARS = 500
@@ -97,12 +97,15 @@ def status_flatten(spark: SparkSession, base: str) -> DataFrame:
 
 def status_quarantine_of(snapshots: DataFrame) -> DataFrame:
     """Rejected bodies (reason 'bad_body', element null) and rejected elements."""
-    parsed = parsed_bodies(snapshots)
+    return quarantine_of_parsed(parsed_bodies(snapshots))
+
+
+def quarantine_of_parsed(parsed: DataFrame) -> DataFrame:
     bad_bodies = parsed.where(F.col("data").isNull()).select(
         "snapshot_id", F.lit(None).cast("int").alias("element"), F.lit("bad_body").alias("reason"),
         F.substring("body", 1, RAW_CHARS).alias("raw"),
     )
-    elements = snapshot_elements(snapshots)
+    elements = elements_of(parsed)
     bad_elements = elements.select(
         "snapshot_id", "element", _rejection(F.col("el")).alias("reason"),
         F.substring(F.to_json(F.col("el")), 1, RAW_CHARS).alias("raw"),
@@ -151,8 +154,11 @@ def status_flatten_presence(spark: SparkSession, base: str) -> DataFrame:
 
 def ingest_run_counts_of(snapshots: DataFrame) -> DataFrame:
     """Per snapshot: elements processed, points written and items rejected."""
-    parsed = parsed_bodies(snapshots)
-    elements = snapshot_elements(snapshots).select(
+    return run_counts_of_parsed(parsed_bodies(snapshots))
+
+
+def run_counts_of_parsed(parsed: DataFrame) -> DataFrame:
+    elements = elements_of(parsed).select(
         "snapshot_id", _rejection(F.col("el")).alias("reason")
     ).groupBy("snapshot_id").agg(
         F.count(F.lit(1)).alias("processed"),

@@ -34,7 +34,11 @@ def parsed_bodies(snapshots: DataFrame) -> DataFrame:
 
 def snapshot_elements(snapshots: DataFrame) -> DataFrame:
     """One row per data[] element: snapshot columns, ``element`` (0-based) and ``el``."""
-    parsed = parsed_bodies(snapshots)
+    return elements_of(parsed_bodies(snapshots))
+
+
+def elements_of(parsed: DataFrame) -> DataFrame:
+    """Elements of already parsed snapshots (see ``parsed_bodies``)."""
     return parsed.select(
         "snapshot_id", "feed", "polled_at", F.posexplode("data").alias("element", "el")
     ).withColumn("element", F.col("element").cast(T.IntegerType()))
