@@ -43,16 +43,21 @@ def brand_series(series: DataFrame, resolved: DataFrame) -> DataFrame:
     )
 
 
-def _top3_latest(cands: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Per keys: among the three largest values (ties: earlier time first), the one with the
-    latest time (equal times: the larger). The row_number filter becomes a window group
-    limit that trims each partition to three rows per key before the shuffle."""
+def top_k_pick(cands: DataFrame, keys: list[str], value: str, k: int = 3, pick: str = "latest") -> DataFrame:
+    """Per keys: among the k largest values (ties: earlier time first), the one with the
+    latest time (equal times: the larger) for ``pick="latest"``, or the smallest of them for
+    ``pick="smallest"``. The row_number filter becomes a window group limit that trims each
+    partition to k rows per key before the shuffle, so a hot key costs k rows per task."""
     w = Window.partitionBy(*keys).orderBy(F.col(value).desc(), F.col("time").asc())
-    top = cands.where(F.col(value).isNotNull()).withColumn("_rn", F.row_number().over(w)).where("_rn <= 3")
+    top = cands.where(F.col(value).isNotNull()).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
+    if pick == "smallest":
+        return top.groupBy(*keys).agg(F.min(value).alias(value))
+    if pick != "latest":
+        raise ValueError(f"unknown pick {pick!r}")
     return top.groupBy(*keys).agg(F.max_by(F.col(value), F.struct("time", value)).alias(value))
 
 
-def brand_values(agg: DataFrame, brands: DataFrame, ticks: Ticks) -> DataFrame:
+def brand_values(agg: DataFrame, brands: DataFrame, ticks: Ticks, pick: str = "latest") -> DataFrame:
     """Per tick and brand: business_unit, release_id, bandwidth_gbps, users."""
     resolved = resolved_brands(brands)
     rows = scan_window(agg, ticks).distinct()
@@ -70,10 +75,10 @@ def brand_values(agg: DataFrame, brands: DataFrame, ticks: Ticks) -> DataFrame:
         F.explode(F.transform(F.sequence(k_lo, k_hi), lambda k: F.timestamp_micros(F.lit(first_us) + k * F.lit(step_us)))).alias("tick"),
     )
     cands = ticked.join(series, "server_brand")
-    bw = _top3_latest(cands.select("tick", "brand", "time", "bandwidth_sum"), ["tick", "brand"], "bandwidth_sum")
-    users = _top3_latest(
-        cands.where(F.col("match") == "exact").select("tick", "brand", "time", "users_sum"), ["tick", "brand"], "users_sum"
-    )
+    bw = top_k_pick(cands.select("tick", "brand", "time", "bandwidth_sum"), ["tick", "brand"], "bandwidth_sum",
+                    pick=pick)
+    users = top_k_pick(cands.where(F.col("match") == "exact").select("tick", "brand", "time", "users_sum"),
+                       ["tick", "brand"], "users_sum", pick=pick)
     spine = resolved.select("brand", "business_unit", "release_id", ticks.explode().alias("tick"))
     out = spine.join(bw, ["tick", "brand"], "left").join(users, ["tick", "brand"], "left")
     return out.select(
@@ -83,8 +88,9 @@ def brand_values(agg: DataFrame, brands: DataFrame, ticks: Ticks) -> DataFrame:
     )
 
 
-def brand_report_of(brands: DataFrame, agg: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return brand_values(agg, brands, Ticks.single(as_of, BRAND_LOOKBACK)).drop("tick")
+def brand_report_of(brands: DataFrame, agg: DataFrame, as_of: datetime = DEFAULT_AS_OF,
+                    pick: str = "latest") -> DataFrame:
+    return brand_values(agg, brands, Ticks.single(as_of, BRAND_LOOKBACK), pick).drop("tick")
 
 
 def brand_report(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

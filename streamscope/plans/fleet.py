@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from streamscope.defaults import DEFAULT_AS_OF, EXPORT_TICK_FIRST, EXPORT_TICK_LAST, minutes
 from streamscope.functions.columns import to_gbps
+from streamscope.operators.filters import tag_condition, tag_filter
 from streamscope.operators.timeseries import (
     Ticks, minute_firsts, minute_sums, tick_minute_firsts, window_peaks,
 )
@@ -26,17 +27,21 @@ VOD_METRICS = [
 ]
 
 
+# Device-type substrings that mark mobile samples, per fleet (case-sensitive).
+MOBILE_MARKERS = {"pm": ["MOBILE", "mfc-mobile"], "mrt": ["MOBILE"]}
+
+
 def is_mobile(fleet: Column, dev_type: Column) -> Column:
     """Mobile device types: 'MOBILE' or 'mfc-mobile' inside dev_type for pm, 'MOBILE' for
     mrt; case-sensitive; a null dev_type is not mobile."""
-    has_mobile = F.coalesce(dev_type.contains("MOBILE"), F.lit(False))
-    has_mfc = F.coalesce(dev_type.contains("mfc-mobile"), F.lit(False))
-    return F.when(fleet == "pm", has_mobile | has_mfc).otherwise(has_mobile)
+    pm = tag_condition(contains_any={"dev_type": MOBILE_MARKERS["pm"]})
+    mrt = tag_condition(contains_any={"dev_type": MOBILE_MARKERS["mrt"]})
+    return F.when(fleet == "pm", pm).otherwise(mrt)
 
 
 def production_shared(vod: DataFrame) -> DataFrame:
     """Production servers of the shared brand: env_id exactly 'PROD', server_brand 'all'."""
-    return vod.where((F.col("env_id") == "PROD") & (F.col("server_brand") == "all"))
+    return tag_filter(vod, equals={"env_id": "PROD", "server_brand": "all"})
 
 
 def _fleet_values() -> dict[str, Column]:

@@ -21,7 +21,7 @@ from streamscope.plans.status import (
     FIELDS, POINT_KEY, flatten_elements, quarantine_of_parsed, run_counts_of_parsed,
 )
 from streamscope.session import fresh_dir
-from streamscope.sources.status import elements_of, parsed_bodies, snapshot_elements
+from streamscope.sources.status import elements_of, parsed_bodies, read_snapshot_documents, snapshot_elements
 from streamscope.sources.tables import Tables
 
 _ORDER = T.StructType([
@@ -120,3 +120,9 @@ def status_snapshot_ingest(spark: SparkSession, base: str) -> DataFrame:
 def ingested_points(spark: SparkSession, base: str) -> DataFrame:
     """The points a full ingest produces, computed without writing (for the views below)."""
     return batch_points(Tables(spark, base).status_snapshots).select(*PUBLIC_POINT_COLUMNS)
+
+
+def ingest_snapshot_files(spark: SparkSession, path: str, root: str) -> None:
+    """Ingest landed snapshot documents (JSON lines, plain or gzip) into the tables under
+    ``root``; running it again on the same files leaves the tables unchanged."""
+    ingest_snapshots(spark, read_snapshot_documents(spark, path), IngestPaths(root))

@@ -203,3 +203,24 @@ def test_agent_config_rewrite_is_literal(spark):
     assert got.agent_conf == ("Server=mon.example.invalid\r\nHostname=n$1\\x\r\nServerActive=mon.example.invalid\r\n"
                               "X=Hostname=keep\r\n")
     assert got.collector_conf == '[agent]\n  hostname = "n$1\\x"\n'
+
+
+def test_brand_pick_smallest_of_top_three(spark):
+    b = frame(spark, "brands", [("opt", "Alpha", "r1")])
+    pts = [(at(-4), "r1", 5.0, 5.0), (at(-3), "r1", 7.0, 7.0), (at(-2), "r1", 1.0, 1.0), (at(-1), "r1", 9.0, 9.0)]
+    agg = frame(spark, "aggregated_bandwidth_users", pts)
+    row = brands.brand_report_of(b, agg, AS_OF, pick="smallest").collect()[0]
+    assert row.users == 5
+
+
+def test_snapshot_files_ingest_like_the_table(spark, sf001, tmp_path):
+    from streamscope.plans import ingest
+
+    snaps = spark.read.parquet(f"{sf001}/status_snapshots.parquet")
+    landed = str(tmp_path / "landed")
+    snaps.write.option("compression", "gzip").json(landed)
+    root = str(tmp_path / "tables")
+    ingest.ingest_snapshot_files(spark, landed, root)
+    got = ingest.read_points(spark, root + "/points")
+    want = ingest.ingested_points(spark, sf001)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
