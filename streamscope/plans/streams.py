@@ -30,8 +30,8 @@ def stream_health_minutely(spark: SparkSession, base: str) -> DataFrame:
     snaps = t.status_snapshots
     flat = status_flatten_of(snaps)
     feeds = flat.join(snaps.select("snapshot_id", "feed"), "snapshot_id").select(*POINT_KEY, "feed").distinct()
-    points = _points(t).where(F.col("stream_id") != "null").join(feeds, POINT_KEY)
-    sid = F.col("stream_id")
+    points = _points(t).join(feeds, POINT_KEY)
+    sid = F.when(F.col("stream_id") != "null", F.col("stream_id"))
     return points.groupBy("feed", "time").agg(
         F.countDistinct(sid).alias("streams"),
         F.countDistinct(F.when(F.col("master_status"), sid)).alias("master_up"),

@@ -204,3 +204,38 @@ def test_flagship_plan_pushes_time_filter_and_stays_in_jvm(spark, sf01):
     assert "PushedFilters: [IsNotNull(time), GreaterThanOrEqual(time" in plan or "GreaterThanOrEqual(time" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_streamed_dead_alerts_equal_batch_transitions(spark, sf01):
+    states = listings.source_states(Tables(spark, sf01).source_listings)
+    batch = listings.dead_transitions(states).select("source_name", "listing_id")
+    streamed = jobs.stream_dead_alerts(spark, sf01)
+    same(streamed.select("source_name", "listing_id"), batch)
+
+
+def test_streamed_group_report_equals_minute_series(spark, sf001):
+    minutes_df = groups.group_minute_totals(spark, sf001)
+    from datetime import timedelta
+
+    first = datetime(2024, 6, 3, 0, 30, tzinfo=UTC)
+    rows = minutes_df.collect()
+    series = defaultdict(list)
+    for r in rows:
+        series[r.group_name].append(r)
+    expected = {}
+    for g, rs in series.items():
+        for i in range(6):
+            t = first + timedelta(minutes=30 * i)
+            win = [r for r in rs if t - timedelta(minutes=30) <= r.minute.replace(tzinfo=UTC) < t]
+
+            def third(vals):
+                vals = sorted((v for v in vals if v is not None), reverse=True)
+                return vals[2] if len(vals) >= 3 else 0
+
+            trk = [r.tracker_users for r in win]
+            expected[(t.replace(tzinfo=None), g)] = (
+                third(r.edge_bandwidth for r in win) / 2 ** 30, third(r.edge_users for r in win),
+                0 if any(v is None for v in trk) or len(trk) < 30 else third(trk))
+    got = {(r.tick, r.group_name): (r.edge_gbps, r.edge_users, r.tracker_users)
+           for r in jobs.stream_group_report(spark, sf001).collect()}
+    assert got == expected
