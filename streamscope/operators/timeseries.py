@@ -17,13 +17,22 @@ before any shuffle.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamscope.functions.columns import MINUTE_US, earliest_struct, kth_largest, to_gbps
 
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+
+def epoch_us(t: datetime) -> int:
+    """Exact microseconds since the epoch (integer arithmetic, no float rounding)."""
+    if t.tzinfo is None:
+        t = t.replace(tzinfo=timezone.utc)
+    return (t - _EPOCH) // timedelta(microseconds=1)
+
 
 @dataclass(frozen=True)
 class Ticks:
@@ -56,12 +65,11 @@ class Ticks:
 
     @property
     def offset_us(self) -> int:
-        us = int(self.first.timestamp() * 1_000_000)
-        return us % MINUTE_US
+        return epoch_us(self.first) % MINUTE_US
 
     @property
     def first_minute_us(self) -> int:
-        us = int(round(self.first.timestamp() * 1_000_000))
+        us = epoch_us(self.first)
         return us - us % MINUTE_US
 
     @property
@@ -78,14 +86,14 @@ class Ticks:
 
     def explode(self) -> Column:
         """Generator column with one value per tick, to attach ticks to dimension rows."""
-        first_us = int(round(self.first.timestamp() * 1_000_000))
+        first_us = epoch_us(self.first)
         step = int(self.every.total_seconds() * 1_000_000)
         ids = F.sequence(F.lit(0).cast("long"), F.lit(self.count - 1).cast("long"))
         return F.explode(F.transform(ids, lambda i: F.timestamp_micros(F.lit(first_us) + i * F.lit(step))))
 
     def spine(self, spark) -> DataFrame:
         """One row per tick, column ``tick``."""
-        first_us = int(round(self.first.timestamp() * 1_000_000))
+        first_us = epoch_us(self.first)
         step = int(self.every.total_seconds() * 1_000_000)
         return spark.range(self.count).select(
             F.timestamp_micros(F.lit(first_us) + F.col("id") * F.lit(step)).alias("tick")
@@ -143,7 +151,7 @@ def tick_minute_firsts(
     hi = F.when(F.col("_seg") == 0, m_idx + look - 1).otherwise(m_idx + look)
     k_lo = F.greatest(F.ceil(lo / every), F.lit(0))
     k_hi = F.least(F.floor(hi / every), F.lit(ticks.count - 1))
-    first_us = int(round(ticks.first.timestamp() * 1_000_000))
+    first_us = epoch_us(ticks.first)
     step = every * MINUTE_US
     expanded = per_segment.where(k_lo <= k_hi).select(
         *keys,
@@ -211,7 +219,7 @@ def minute_firsts(df: DataFrame, keys: list[str], values: dict[str, Column], tim
 
 def bucket_explode(start: datetime, end: datetime, bucket: timedelta = timedelta(minutes=1)) -> Column:
     """Generator column of bucket starts from ``start`` (included) to ``end`` (excluded)."""
-    start_us = int(round(start.timestamp() * 1_000_000))
+    start_us = epoch_us(start)
     step = int(bucket.total_seconds() * 1_000_000)
     n = int((end - start) / bucket)
     ids = F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))
@@ -220,7 +228,7 @@ def bucket_explode(start: datetime, end: datetime, bucket: timedelta = timedelta
 
 def minute_spine(spark, start: datetime, end: datetime, bucket: timedelta = timedelta(minutes=1)) -> DataFrame:
     """Bucket starts from ``start`` (included) to ``end`` (excluded), column ``minute``."""
-    start_us = int(round(start.timestamp() * 1_000_000))
+    start_us = epoch_us(start)
     step = int(bucket.total_seconds() * 1_000_000)
     n = int((end - start) / bucket)
     return spark.range(n).select(F.timestamp_micros(F.lit(start_us) + F.col("id") * F.lit(step)).alias("minute"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from streamscope.defaults import DEFAULT_AS_OF, EXPORT_TICK_FIRST, EXPORT_TICK_LAST, minutes
 from streamscope.functions.columns import to_gbps
 from streamscope.operators.matching import contains_matches
-from streamscope.operators.timeseries import Ticks, scan_window
+from streamscope.operators.timeseries import Ticks, epoch_us, scan_window
 from streamscope.sources.tables import Tables
 
 BRAND_LOOKBACK = minutes(10)
@@ -63,7 +63,7 @@ def brand_values(agg: DataFrame, brands: DataFrame, ticks: Ticks, pick: str = "l
     rows = scan_window(agg, ticks).distinct()
     series = brand_series(rows, resolved)
     # Assign each candidate row to every tick whose [tick - lookback, tick] holds it.
-    first_us = int(round(ticks.first.timestamp() * 1_000_000))
+    first_us = epoch_us(ticks.first)
     step_us = int(ticks.every.total_seconds() * 1_000_000)
     look_us = int(ticks.lookback.total_seconds() * 1_000_000)
     us = F.unix_micros("time")

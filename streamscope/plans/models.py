@@ -6,13 +6,10 @@ products, transition counts), never by collecting a series to one place.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamscope.defaults import minutes
-from streamscope.functions.columns import MINUTE_US, to_gbps
+from streamscope.functions.columns import MINUTE_US
 from streamscope.operators.timeseries import minute_firsts
 from streamscope.plans.fleet import fleet_minute_totals_of
 from streamscope.plans.listings import source_states

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from streamscope.defaults import WINDOW_END, WINDOW_START, minutes
 from streamscope.functions.columns import kth_largest
+from streamscope.operators.timeseries import epoch_us
 from streamscope.plans.fleet import fleet_minute_totals_of
 from streamscope.sources.tables import Tables
 
@@ -17,7 +18,7 @@ def sliding_peaks(totals: DataFrame, first_tick: datetime, last_tick: datetime,
                   every: timedelta) -> DataFrame:
     """Per fleet and tick t: the minutes in [t - lookback, t), and the third-highest
     bandwidth and users among them (0 with fewer than three). Every fleet at every tick."""
-    first_us = int(first_tick.timestamp() * 1_000_000)
+    first_us = epoch_us(first_tick)
     step = int(every.total_seconds() * 1_000_000)
     look = int(lookback.total_seconds() * 1_000_000)
     count = int((last_tick - first_tick) / every) + 1

@@ -3,21 +3,20 @@ source alerts and the status ingest, each checkpointed and restartable."""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from streamscope.defaults import WINDOW_END, WINDOW_START, minutes
 from streamscope.functions.columns import first_value, kth_largest, to_gbps
+from streamscope.operators.timeseries import epoch_us
 from streamscope.plans.fleet import production_shared
-from streamscope.plans.groups import ROLES, group_names, member_ids
+from streamscope.plans.groups import group_names, member_ids
 from streamscope.plans.ingest import IngestPaths, ingest_snapshots, read_points
 from streamscope.plans.listings import listing_items_of
-from streamscope.plans.sliding import sliding_peaks
 from streamscope.session import fresh_dir
 from streamscope.sources.tables import Tables
 from streamscope.streaming.sources import END_MARKER, after, end_marker_stream, run_available, table_stream
@@ -152,7 +151,7 @@ def stream_group_report(spark: SparkSession, base: str, delay: timedelta = DEFAU
     run_available(stream, f"{root}/out", f"{root}/ckpt")
     got = spark.read.parquet(f"{root}/out")
     tick_us = int(timedelta(minutes=30).total_seconds() * 1_000_000)
-    first_us = int((WINDOW_START + minutes(30)).timestamp() * 1_000_000)
+    first_us = epoch_us(WINDOW_START + minutes(30))
     n = int((WINDOW_END - WINDOW_START) / minutes(30))
     spine = group_names(t.group_members).select(
         "group_name",

@@ -2,8 +2,6 @@
 
 from datetime import datetime, timedelta, timezone
 
-import pytest
-from pyspark.sql import functions as F
 
 from streamscope.plans import brands, edits, fleet, groups, listings, status, streams
 from streamscope.sources.tables import SCHEMAS

@@ -10,7 +10,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from streamscope.operators.components import connected_components
 from streamscope.plans import audits, brands, edits, fleet, groups, ingest, listings, models, sliding, status
 from streamscope.plans.ingest import IngestPaths, ingest_snapshots, read_points
 from streamscope.sources.tables import Tables
