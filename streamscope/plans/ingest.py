@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamscope.operators.upsert import merge_with_provenance, provenance_columns
-from streamscope.operators.versions import read_latest, write_next
+import uuid
+
+from streamscope.operators.versions import read_latest, read_partitions, write_next, write_partition_versions
 from streamscope.plans.status import (
     FIELDS, POINT_KEY, flatten_elements, quarantine_of_parsed, run_counts_of_parsed,
 )
@@ -78,12 +80,28 @@ def points_of_elements(elements: DataFrame) -> DataFrame:
     return merge_with_provenance(with_src, POINT_KEY, FIELDS)
 
 
-def upsert_points(spark: SparkSession, points_root: str, batch: DataFrame) -> str:
-    """Merge a batch of provenance-tagged points into the latest points version and write
-    the result as the next version."""
-    existing = read_latest(spark, points_root, POINTS_SCHEMA)
-    merged = merge_with_provenance(existing.unionByName(batch), POINT_KEY, FIELDS)
-    return write_next(merged.select(*POINTS_SCHEMA.fieldNames()), points_root)
+HOUR = "hour"
+
+
+def _hour(col: str = "time"):
+    return F.date_format(F.col(col), "yyyyMMddHH")
+
+
+def upsert_points(spark: SparkSession, points_root: str, batch: DataFrame) -> list[str]:
+    """Merge a batch of provenance-tagged points into the points table, rewriting only the
+    hours the batch touches (each as a new version of that hour)."""
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # The hours of one batch: bounded by the batch's time span, a handful of values.
+        hours = [r[0] for r in batch.select(_hour().alias("h")).distinct().collect()]
+        if not hours:
+            return []
+        existing = read_partitions(spark, points_root, HOUR, POINTS_SCHEMA, hours)
+        merged = merge_with_provenance(existing.unionByName(batch), POINT_KEY, FIELDS)
+        out = merged.select(*POINTS_SCHEMA.fieldNames()).withColumn(HOUR, _hour())
+        return write_partition_versions(out, points_root, HOUR, uuid.uuid4().hex)
+    finally:
+        batch.unpersist()
 
 
 def _union_versioned(spark: SparkSession, root: str, rows: DataFrame, keys: list[str]) -> str:
@@ -106,8 +124,8 @@ def ingest_snapshots(spark: SparkSession, snapshots: DataFrame, paths: IngestPat
 
 
 def read_points(spark: SparkSession, points_root: str) -> DataFrame:
-    """The public columns of the latest points version."""
-    return read_latest(spark, points_root, POINTS_SCHEMA).select(*PUBLIC_POINT_COLUMNS)
+    """The public columns of the newest version of every hour of the points table."""
+    return read_partitions(spark, points_root, HOUR, POINTS_SCHEMA).select(*PUBLIC_POINT_COLUMNS)
 
 
 def status_snapshot_ingest(spark: SparkSession, base: str) -> DataFrame:
