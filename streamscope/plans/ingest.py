@@ -74,10 +74,14 @@ def batch_points(snapshots: DataFrame) -> DataFrame:
 
 
 def points_of_elements(elements: DataFrame) -> DataFrame:
+    return merge_with_provenance(tagged_points(elements), POINT_KEY, FIELDS)
+
+
+def tagged_points(elements: DataFrame) -> DataFrame:
+    """Flattened points, not yet merged, each field tagged with its poll order."""
     flat = flatten_elements(elements, keep=("polled_at",))
     order = F.struct(F.col("polled_at"), F.col("snapshot_id"), F.col("element"))
-    with_src = flat.select(*PUBLIC_POINT_COLUMNS, *provenance_columns(FIELDS, order))
-    return merge_with_provenance(with_src, POINT_KEY, FIELDS)
+    return flat.select(*PUBLIC_POINT_COLUMNS, *provenance_columns(FIELDS, order))
 
 
 HOUR = "hour"
@@ -87,21 +91,19 @@ def _hour(col: str = "time"):
     return F.date_format(F.col(col), "yyyyMMddHH")
 
 
-def upsert_points(spark: SparkSession, points_root: str, batch: DataFrame) -> list[str]:
-    """Merge a batch of provenance-tagged points into the points table, rewriting only the
-    hours the batch touches (each as a new version of that hour)."""
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+def upsert_points(spark: SparkSession, points_root: str, batch: DataFrame, hours: list[str] | None = None) -> list[str]:
+    """Merge provenance-tagged points into the points table, rewriting only the hours the
+    batch touches (each as a new version of that hour). ``hours`` may be given when the
+    caller knows them; otherwise they are read from the batch."""
+    if hours is None:
         # The hours of one batch: bounded by the batch's time span, a handful of values.
         hours = [r[0] for r in batch.select(_hour().alias("h")).distinct().collect()]
-        if not hours:
-            return []
-        existing = read_partitions(spark, points_root, HOUR, POINTS_SCHEMA, hours)
-        merged = merge_with_provenance(existing.unionByName(batch), POINT_KEY, FIELDS)
-        out = merged.select(*POINTS_SCHEMA.fieldNames()).withColumn(HOUR, _hour())
-        return write_partition_versions(out, points_root, HOUR, uuid.uuid4().hex)
-    finally:
-        batch.unpersist()
+    if not hours:
+        return []
+    existing = read_partitions(spark, points_root, HOUR, POINTS_SCHEMA, hours)
+    merged = merge_with_provenance(existing.unionByName(batch), POINT_KEY, FIELDS)
+    out = merged.select(*POINTS_SCHEMA.fieldNames()).withColumn(HOUR, _hour())
+    return write_partition_versions(out, points_root, HOUR, uuid.uuid4().hex)
 
 
 def _union_versioned(spark: SparkSession, root: str, rows: DataFrame, keys: list[str]) -> str:
@@ -118,7 +120,10 @@ def ingest_snapshots(spark: SparkSession, snapshots: DataFrame, paths: IngestPat
     try:
         _union_versioned(spark, paths.quarantine, quarantine_of_parsed(parsed), ["snapshot_id", "element", "reason"])
         _union_versioned(spark, paths.counts, run_counts_of_parsed(parsed), ["snapshot_id"])
-        upsert_points(spark, paths.points, points_of_elements(elements_of(parsed)))
+        # Point time is the poll minute, so the touched hours come from the poll times.
+        hours = [r[0] for r in parsed.where(F.col("data").isNotNull()).select(
+            _hour("polled_at").alias("h")).distinct().collect()]
+        upsert_points(spark, paths.points, tagged_points(elements_of(parsed)), hours)
     finally:
         parsed.unpersist()
 
