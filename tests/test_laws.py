@@ -238,3 +238,28 @@ def test_streamed_group_report_equals_minute_series(spark, sf001):
     got = {(r.tick, r.group_name): (r.edge_gbps, r.edge_users, r.tracker_users)
            for r in jobs.stream_group_report(spark, sf001).collect()}
     assert got == expected
+
+
+def test_upsert_rewrites_only_touched_hours(spark, sf01):
+    from streamscope.operators.versions import latest_partitions
+    from streamscope.plans.ingest import HOUR
+
+    snaps = Tables(spark, sf01).status_snapshots
+    paths = IngestPaths(tempfile.mkdtemp(prefix="hours-"))
+    ingest_snapshots(spark, snaps, paths)
+    before = latest_partitions(spark, paths.points, HOUR)
+    one_hour = snaps.where(F.date_format("polled_at", "yyyyMMddHH") == "2024060301")
+    ingest_snapshots(spark, one_hour, paths)
+    after = latest_partitions(spark, paths.points, HOUR)
+    assert {h: v for h, (v, _) in after.items() if h != "2024060301"} == {
+        h: v for h, (v, _) in before.items() if h != "2024060301"}
+    assert after["2024060301"][0] == before["2024060301"][0] + 1
+    same(read_points(spark, paths.points), ingest.ingested_points(spark, sf01))
+
+
+def test_brand_top_three_is_limited_before_the_shuffle(spark, sf01):
+    df = brands.brand_report(spark, sf01)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
+    assert "EvalPython" not in plan
