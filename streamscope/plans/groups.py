@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from streamscope.defaults import (
     DEFAULT_AS_OF, GROUP_TICK_FIRST, GROUP_TICK_LAST, WINDOW_END, WINDOW_START, minutes,
 )
-from streamscope.functions.columns import to_gbps, trimmed_id
+from streamscope.functions.columns import kth_largest, to_gbps, trimmed_id
 from streamscope.operators.matching import contains_matches
 from streamscope.operators.timeseries import (
     Ticks, bucket_explode, minute_firsts, minute_sums, tick_minute_firsts, window_peaks,
@@ -141,3 +141,27 @@ def group_member_map_query(spark: SparkSession, base: str) -> DataFrame:
     """Which resource groups each reporting relay or tracker server belongs to."""
     t = Tables(spark, base)
     return group_member_map(t.group_members, t.prt_server_stat, t.live_tracker_stat)
+
+
+def group_tick_backfill_of(minute_totals: DataFrame, start=WINDOW_START, end=WINDOW_END,
+                           every=minutes(30)) -> DataFrame:
+    """Half-hour group ticks over the dense minute series: for tick t the minutes in
+    [t - 30 min, t); edge peaks skip empty minutes, tracker users are 0 when any minute is
+    empty. The batch twin of the streaming group report, for backfills and checks."""
+    step = int(every.total_seconds() * 1_000_000)
+    m = F.unix_micros("minute")
+    tick = F.timestamp_micros(m - F.pmod(m, F.lit(step)) + F.lit(step))
+    full = int(every.total_seconds() // 60)
+    agg = minute_totals.withColumn("tick", tick).groupBy("group_name", "tick").agg(
+        kth_largest(F.col("edge_bandwidth"), 3).alias("_bw"), kth_largest(F.col("edge_users"), 3).alias("_eu"),
+        kth_largest(F.col("tracker_users"), 3).alias("_tu"), F.count("tracker_users").alias("_tn"))
+    return agg.select(
+        "tick", "group_name",
+        to_gbps(F.coalesce(F.col("_bw"), F.lit(0))).alias("edge_gbps"),
+        F.coalesce(F.col("_eu"), F.lit(0)).cast("long").alias("edge_users"),
+        F.when(F.col("_tn") < full, F.lit(0)).otherwise(F.coalesce(F.col("_tu"), F.lit(0))).cast("long").alias("tracker_users"))
+
+
+def group_tick_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Resource group peaks at every half-hour tick, computed in batch."""
+    return group_tick_backfill_of(group_minute_totals(spark, base))

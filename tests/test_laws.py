@@ -263,3 +263,7 @@ def test_brand_top_three_is_limited_before_the_shuffle(spark, sf01):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "EvalPython" not in plan
+
+
+def test_streamed_group_report_equals_batch_backfill(spark, sf001):
+    same(jobs.stream_group_report(spark, sf001), groups.group_tick_backfill(spark, sf001))
