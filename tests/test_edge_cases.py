@@ -222,3 +222,12 @@ def test_snapshot_files_ingest_like_the_table(spark, sf001, tmp_path):
     got = ingest.read_points(spark, root + "/points")
     want = ingest.ingested_points(spark, sf001)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_edge_skips_gaps_but_tracker_users_zero_on_gap(spark):
+    gm = members(spark, [("g", "prt", "s1"), ("g", "trackers", "t1")])
+    prt = prt_rows(spark, [(-4, 9), (-2, 7), (-1, 5)])
+    live = frame(spark, "live_tracker_stat", [(at(m, 10), "t1-x", 1, 9 if m == -4 else 7 if m == -2 else 5)
+                                              for m in (-4, -2, -1)])
+    row = groups.resource_group_report_of(gm, prt, live, AS_OF).collect()[0]
+    assert row.edge_users == 5 and row.tracker_users == 0
