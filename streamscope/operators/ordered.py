@@ -32,6 +32,8 @@ def running_max_before(rows: DataFrame, pos: str, value: str, out: str) -> DataF
     ).select("_chunk", "_before")
     w = Window.partitionBy("_chunk").orderBy(pos).rowsBetween(Window.unboundedPreceding, -1)
     within = keyed.withColumn("_in", F.max(value).over(w))
-    joined = within.join(F.broadcast(prior), "_chunk")
+    # One row per chunk (rows / 2^20); Spark broadcasts it only while its measured size
+    # stays under the broadcast threshold and shuffles otherwise.
+    joined = within.join(prior, "_chunk")
     res = F.greatest(F.col("_in"), F.col("_before"))
     return joined.withColumn(out, res).drop("_chunk", "_in", "_before")

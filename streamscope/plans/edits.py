@@ -38,7 +38,7 @@ def member_changes(group_members: DataFrame, changes: DataFrame) -> tuple[DataFr
     reqs = form_requests(changes, "member").select(
         "seq", F.col("scope").alias("group_name"), F.col("name").alias("role"),
         trimmed_id(F.col("value")).alias("member_id"), "action")
-    reqs = reqs.join(F.broadcast(groups), reqs["group_name"] == groups["_g"], "left")
+    reqs = reqs.join(groups, reqs["group_name"] == groups["_g"], "left")
     valid = F.col("member_id").isNotNull() & F.col("_g").isNotNull() & F.col("role").isin(*ROLES) & _known_action()
     outcomes = sequential_outcomes(reqs.withColumn("valid", F.coalesce(valid, F.lit(False))).drop("_g"), keys, initial)
     remaining = final_keys(outcomes, keys, initial).select("group_name", "role", F.col("member_id").alias("server_id"))
@@ -222,7 +222,7 @@ def rewrite_agent_configs(renamed: DataFrame, profile: DataFrame | None = None)
     server ``<monitor>.example.invalid``."""
     changed = renamed.where(F.col("_renamed") & (F.col("host") != F.col("_old_host")))
     if profile is not None:
-        changed = changed.join(F.broadcast(profile), "monitor", "left")
+        changed = changed.join(profile, "monitor", "left")
         server = F.coalesce(F.col("server"), F.concat(F.col("monitor"), F.lit(".example.invalid")))
     else:
         server = F.concat(F.col("monitor"), F.lit(".example.invalid"))

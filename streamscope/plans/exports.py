@@ -136,6 +136,7 @@ def report_outbox(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_O
     labels = spark.createDataFrame([(i, lbl, m) for i, (lbl, m) in enumerate(VOD_LINES)], "k int, label string, metric string")
     value_text = F.when(F.col("metric").endswith("bandwidth"), F.concat(_gbps_text(F.col("value")), F.lit(" Gbps"))).otherwise(
         F.col("value").cast("long").cast("string"))
+    # Nine fixed label rows.
     v_lines = vod.join(F.broadcast(labels), "metric").select(
         F.lit("vod").alias("channel"), F.lit("").alias("o"), "k", F.concat(F.col("label"), F.lit(": "), value_text).alias("line"))
     bodies = _joined_lines(b_lines.unionByName(g_lines).unionByName(v_lines), ["o", "k"])

@@ -96,6 +96,7 @@ def transition_rates(states: DataFrame, prior: float = 2.0) -> tuple[DataFrame,
     glob = pairs.groupBy("dead").agg(F.avg(F.col("_next").cast("double")).alias("p_global"))
     per = pairs.groupBy("source_name", "dead").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("_next").cast("double")).alias("k"))
+    # ``glob`` has one row per state (dead or not): two rows at most.
     rates = per.join(F.broadcast(glob), "dead").select(
         "source_name", "dead", ((F.col("k") + F.lit(prior) * F.col("p_global")) / (F.col("n") + F.lit(prior))).alias("p"))
     return rates, glob
