@@ -96,8 +96,16 @@ def variant_string(variant: Column, path: str = "$") -> Column:
     return F.try_variant_get(variant, path, "string")
 
 
-def is_object(variant: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
+def is_object(variant: Column, probe_keys: tuple[str, ...] = ()) -> Column:
+    """True when the variant is a JSON object. When any of ``probe_keys`` is present the
+    answer is known without computing the schema of the whole value."""
+    by_schema = F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
+    if not probe_keys:
+        return by_schema
+    hit = F.lit(False)
+    for k in probe_keys:
+        hit = hit | F.variant_get(variant, f"$.{k}", "variant").isNotNull()
+    return F.when(hit, F.lit(True)).otherwise(by_schema)
 
 
 def is_nonempty_object(variant: Column) -> Column:
@@ -128,3 +136,12 @@ def normalized_bw(bw: Column) -> Column:
         .when(kind.isin("number", "boolean"), F.try_variant_get(bw, "$", "double"))
         .otherwise(F.lit(0.0))
     )
+
+
+def variant_array(v: Column) -> Column:
+    """The variant when it holds a JSON array, else null. Probing element 0 avoids
+    computing the schema of a large document; only a non-array or an empty array falls
+    through to the text check."""
+    return F.when(
+        v.isNotNull() & (F.variant_get(v, "$[0]", "variant").isNotNull() | (F.to_json(v) == "[]")), v
+    )

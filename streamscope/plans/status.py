@@ -10,7 +10,7 @@ from streamscope.functions.columns import (
     explicit_null, is_nonempty_object, is_object, json_kind, minute_of, tag_value,
     variant_double, variant_path, variant_string,
 )
-from streamscope.sources.status import elements_of, parsed_bodies, snapshot_elements
+from streamscope.sources.status import elements_outer, parsed_bodies, snapshot_elements
 from streamscope.sources.tables import Tables
 
 RAW_CHARS = 500
@@ -26,6 +26,8 @@ FIELDS = STRING_FIELDS + BOOL_FIELDS + DOUBLE_FIELDS
 POINT_KEY = ["time"] + TAGS
 
 M = "$.streamStatus.masterStreamStatus"
+# Keys every well-formed element carries; their presence proves an element is an object.
+ELEMENT_KEYS = ("streamResponse", "streamStatus")
 TR = "$.streamStatus.transcodeStreamStatus"
 
 
@@ -37,7 +39,7 @@ def _rejection(el: Column) -> Column:
     )
     return (
         F.when(F.is_variant_null(el), F.lit("null_element"))
-        .when(~is_object(el), F.lit("not_object"))
+        .when(~is_object(el, ELEMENT_KEYS), F.lit("not_object"))
         .when(params_null, F.lit("null_parameters"))
     )
 
@@ -101,16 +103,13 @@ def status_quarantine_of(snapshots: DataFrame) -> DataFrame:
 
 
 def quarantine_of_parsed(parsed: DataFrame) -> DataFrame:
-    bad_bodies = parsed.where(F.col("data").isNull()).select(
-        "snapshot_id", F.lit(None).cast("int").alias("element"), F.lit("bad_body").alias("reason"),
-        F.substring("body", 1, RAW_CHARS).alias("raw"),
-    )
-    elements = elements_of(parsed)
-    bad_elements = elements.select(
-        "snapshot_id", "element", _rejection(F.col("el")).alias("reason"),
-        F.substring(F.to_json(F.col("el")), 1, RAW_CHARS).alias("raw"),
-    ).where(F.col("reason").isNotNull())
-    return bad_bodies.unionByName(bad_elements)
+    rows = elements_outer(parsed)
+    element_reason = F.when(F.col("element").isNotNull(), _rejection(F.col("el")))
+    reason = F.when(F.col("bad_body"), F.lit("bad_body")).otherwise(element_reason)
+    raw = F.when(F.col("bad_body"), F.substring("body", 1, RAW_CHARS)).otherwise(
+        F.substring(F.to_json(F.col("el")), 1, RAW_CHARS))
+    return rows.select("snapshot_id", "element", reason.alias("reason"), raw.alias("raw")).where(
+        F.col("reason").isNotNull())
 
 
 def status_quarantine(spark: SparkSession, base: str) -> DataFrame:
@@ -125,7 +124,8 @@ def status_flatten_presence_of(snapshots: DataFrame) -> DataFrame:
     elements = snapshot_elements(snapshots)
     master = variant_path(el, "$.streamStatus.masterStreamStatus")
     usable = elements.where(
-        is_object(el) & is_object(variant_path(el, "$.streamResponse")) & is_object(variant_path(el, "$.streamStatus"))
+        is_object(variant_path(el, "$.streamResponse"), ("streamId", "source", "masterServer"))
+        & is_object(variant_path(el, "$.streamStatus"), ("masterStreamStatus", "transcodeStreamStatus"))
     )
     bw = variant_path(el, f"{M}.bw")
     bw_kind = json_kind(bw)
@@ -158,20 +158,13 @@ def ingest_run_counts_of(snapshots: DataFrame) -> DataFrame:
 
 
 def run_counts_of_parsed(parsed: DataFrame) -> DataFrame:
-    elements = elements_of(parsed).select(
-        "snapshot_id", _rejection(F.col("el")).alias("reason")
-    ).groupBy("snapshot_id").agg(
-        F.count(F.lit(1)).alias("processed"),
-        F.count_if(F.col("reason").isNull()).alias("written"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-    )
-    base = parsed.select("snapshot_id", "feed", "polled_at", F.col("data").isNull().alias("_bad"))
-    out = base.join(elements, "snapshot_id", "left")
-    return out.select(
-        "snapshot_id", "feed", "polled_at",
-        F.coalesce(F.col("processed"), F.lit(0)).cast("long").alias("processed"),
-        F.coalesce(F.col("written"), F.lit(0)).cast("long").alias("written"),
-        (F.coalesce(F.col("rejected"), F.lit(0)) + F.when(F.col("_bad"), 1).otherwise(0)).cast("long").alias("rejected"),
+    rows = elements_outer(parsed)
+    present = F.col("element").isNotNull()
+    rejected = present & _rejection(F.col("el")).isNotNull()
+    return rows.groupBy("snapshot_id", "feed", "polled_at").agg(
+        F.count("element").alias("processed"),
+        F.count_if(present & ~rejected).alias("written"),
+        (F.count_if(rejected) + F.count_if(F.col("bad_body"))).alias("rejected"),
     )
 
 
