@@ -256,3 +256,67 @@ def test_codec_mix_and_dead_tags(spark, sf01):
     assert {r.extra_tag: r.dead_items for r in listings.dead_stream_tags(spark, sf01).collect()} == dict(tags)
     tagged = listings.dead_stream_filter(spark, sf01, extra_tag="sports").collect()
     assert len(tagged) == tags.get("sports", 0)
+
+
+def test_ingest_merge_rule(spark, sf01):
+    from streamscope.plans.status import FIELDS, POINT_KEY
+
+    t = Tables(spark, sf01)
+    polled = {r.snapshot_id: r.polled_at for r in t.status_snapshots.select("snapshot_id", "polled_at").collect()}
+    best = {}
+    for r in status.status_flatten(spark, sf01).collect():
+        key = tuple(getattr(r, k) for k in POINT_KEY)
+        order = (polled[r.snapshot_id], r.snapshot_id, r.element)
+        cur = best.setdefault(key, {})
+        for f in FIELDS:
+            v = getattr(r, f)
+            if v is not None and (f not in cur or order > cur[f][0]):
+                cur[f] = (order, v)
+    exp = {k: tuple(v[f][1] if f in v else None for f in FIELDS) for k, v in best.items()}
+    got = {tuple(getattr(r, k) for k in POINT_KEY): tuple(getattr(r, f) for f in FIELDS)
+           for r in ingest.status_snapshot_ingest(spark, sf01).collect()}
+    assert got == exp
+
+
+def test_agent_config_rewrite_matches_line_edits(spark, sf01):
+    import re
+
+    t = Tables(spark, sf01)
+    before = {(r.monitor, r.hostid): r for r in t.hosts.collect()}
+    got = edits.agent_config_rewrite(spark, sf01).collect()
+    assert got
+    for r in got:
+        old = before[(r.monitor, r.hostid)]
+        server = r.monitor + ".example.invalid"
+
+        def agent(text):
+            if text is None:
+                return None
+            out = []
+            for line in re.split(r"(?<=\n)", text):
+                body = line.rstrip("\r\n")
+                end = line[len(body):]
+                if body.startswith("Hostname="):
+                    body = "Hostname=" + r.host
+                elif body.startswith("ServerActive="):
+                    body = "ServerActive=" + server
+                elif body.startswith("Server="):
+                    body = "Server=" + server
+                out.append(body + end)
+            return "".join(out)
+
+        def collector(text):
+            if text is None:
+                return None
+            out = []
+            for line in re.split(r"(?<=\n)", text):
+                body = line.rstrip("\r\n")
+                end = line[len(body):]
+                if body.lstrip(" ").startswith("hostname = "):
+                    body = f'  hostname = "{r.host}"'
+                out.append(body + end)
+            return "".join(out)
+
+        assert r.host != old.host
+        assert r.agent_conf == agent(old.agent_conf)
+        assert r.collector_conf == collector(old.collector_conf)
