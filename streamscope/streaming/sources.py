@@ -28,10 +28,19 @@ def table_stream(spark: SparkSession, base: str, name: str, max_files: int | Non
     return r.parquet(base)
 
 
-def end_marker_stream(spark: SparkSession, name: str, folder: str, at: datetime,
-                      values: dict[str, object]) -> DataFrame:
-    """Write one marker row for table ``name`` (time ``at``, given column values, the rest
-    null) to ``folder`` and stream it."""
+def marker_stream(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """Stream the end-marker folder of a replay of table ``name``. It is part of the query
+    from its first run (a restarted query must keep the same sources); the marker itself is
+    written by ``write_end_marker`` once the last data file has landed."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+    return spark.readStream.schema(SCHEMAS[name]).parquet(folder)
+
+
+def write_end_marker(spark: SparkSession, name: str, folder: str, at: datetime, values: dict[str, object]) -> None:
+    """Land one marker row for table ``name`` (time ``at``, given column values, the rest
+    null) in ``folder``."""
     schema = SCHEMAS[name]
     cols = []
     for f in schema.fields:
@@ -39,8 +48,15 @@ def end_marker_stream(spark: SparkSession, name: str, folder: str, at: datetime,
             cols.append(F.lit(at).cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(values.get(f.name)).cast(f.dataType).alias(f.name))
-    spark.range(1).select(*cols).coalesce(1).write.parquet(folder)
-    return spark.readStream.schema(schema).parquet(folder)
+    spark.range(1).select(*cols).coalesce(1).write.mode("append").parquet(folder)
+
+
+def end_marker_stream(spark: SparkSession, name: str, folder: str, at: datetime,
+                      values: dict[str, object]) -> DataFrame:
+    """Marker stream with its marker already landed: for replays that run in one go."""
+    stream = marker_stream(spark, name, folder)
+    write_end_marker(spark, name, folder, at, values)
+    return stream
 
 
 def run_available(df: DataFrame, out: str, checkpoint: str, mode: str = "append", fmt: str = "parquet"):

@@ -267,3 +267,47 @@ def test_brand_top_three_is_limited_before_the_shuffle(spark, sf01):
 
 def test_streamed_group_report_equals_batch_backfill(spark, sf001):
     same(jobs.stream_group_report(spark, sf001), groups.group_tick_backfill(spark, sf001))
+
+
+def test_alert_stream_resumes_from_checkpoint(spark, sf01):
+    landing = tempfile.mkdtemp(prefix="listings-")
+    staged = tempfile.mkdtemp(prefix="listings-staged-")
+    files = _split_table(sf01, "source_listings", "fetched_at", 2, staged)
+    root = tempfile.mkdtemp(prefix="alerts-")
+    os.link(files[0], os.path.join(landing, os.path.basename(files[0])))
+    from streamscope.streaming.sources import run_available
+
+    def run():
+        run_available(jobs.dead_alerts_stream(table_stream(spark, landing, "source_listings", max_files=1)),
+                      root + "/out", root + "/ckpt")
+
+    run()
+    os.link(files[1], os.path.join(landing, os.path.basename(files[1])))
+    run()
+    states = listings.source_states(Tables(spark, sf01).source_listings)
+    same(spark.read.parquet(root + "/out").select("source_name", "listing_id"),
+         listings.dead_transitions(states).select("source_name", "listing_id"))
+
+
+def test_fleet_totals_stream_resumes_without_double_counting(spark, sf001):
+    from streamscope.defaults import WINDOW_END
+    from streamscope.streaming.sources import END_MARKER, after, marker_stream, run_available, write_end_marker
+
+    landing = tempfile.mkdtemp(prefix="vod-")
+    staged = tempfile.mkdtemp(prefix="vod-staged-")
+    files = _split_table(sf001, "vod_server_stat", "time", 3, staged)
+    root = tempfile.mkdtemp(prefix="totals-")
+
+    def run():
+        stream = table_stream(spark, landing, "vod_server_stat", max_files=1).unionByName(
+            marker_stream(spark, "vod_server_stat", root + "/end"))
+        run_available(jobs.fleet_totals_stream(stream).drop("window"), root + "/out", root + "/ckpt")
+
+    for f in files[:2]:
+        os.link(f, os.path.join(landing, os.path.basename(f)))
+    run()
+    os.link(files[2], os.path.join(landing, os.path.basename(files[2])))
+    write_end_marker(spark, "vod_server_stat", root + "/end", after(WINDOW_END, jobs.DEFAULT_DELAY),
+                     {"fleet": END_MARKER, "server_id": END_MARKER, "env_id": "PROD", "server_brand": "all"})
+    run()
+    same(spark.read.parquet(root + "/out"), fleet.fleet_minute_totals(spark, sf001))
