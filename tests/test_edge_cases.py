@@ -97,6 +97,7 @@ def test_brand_value_is_latest_of_top_three(spark):
 
 def _listing(spark, items_json):
     body = '{"status": "ok", "result": [' + ",".join(items_json) + "]}"
+    # Listing 2 is a made-up error page in place of a catalogue.
     return frame(spark, "source_listings", [(1, at(0), body), (2, at(1), "<html>not json</html>")])
 
 
@@ -116,6 +117,7 @@ def test_listing_bandwidth_rules(spark):
 
 def _snapshot(spark, elements):
     body = '{"code": 0, "data": [' + ",".join(elements) + "]}"
+    # Snapshot 8 is a made-up truncated body, as a poll cut off in transit would leave it.
     return frame(spark, "status_snapshots", [(7, "feed-a", at(0, 42), body), (8, "feed-a", at(1), '{"code": 0, "da')])
 
 
@@ -193,6 +195,7 @@ def test_host_lines_and_shared_ip_deletes(spark):
 
 
 def test_agent_config_rewrite_is_literal(spark):
+    # Made-up configuration texts; the new hostname carries '$1' and a backslash on purpose.
     conf = "Server=old\r\nHostname=old\r\nServerActive=old\r\nX=Hostname=keep\r\n"
     coll = '[agent]\n    hostname = "old"\n'
     hosts = frame(spark, "hosts", [(1, "mon", "10.0.0.1", "old", "old", conf, coll)])
