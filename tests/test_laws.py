@@ -311,3 +311,12 @@ def test_fleet_totals_stream_resumes_without_double_counting(spark, sf001):
                      {"fleet": END_MARKER, "server_id": END_MARKER, "env_id": "PROD", "server_brand": "all"})
     run()
     same(spark.read.parquet(root + "/out"), fleet.fleet_minute_totals(spark, sf001))
+
+
+def test_alert_tags_are_first_dead_items(spark, sf01):
+    dead = listings.dead_stream_filter(spark, sf01).collect()
+    first = {}
+    for r in sorted(dead, key=lambda r: r.item):
+        first.setdefault((r.source_name, r.listing_id), r.extra_tag)
+    got = jobs.stream_dead_alerts(spark, sf01).collect()
+    assert got and all(first[(r.source_name, r.listing_id)] == r.extra_tag for r in got)
