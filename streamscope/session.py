@@ -16,11 +16,22 @@ RECOMMENDED_CONF = {
 }
 
 
+# For streams whose state (open minutes per server, last state per source) outgrows
+# executor memory: keep it in RocksDB and checkpoint changelogs instead of snapshots.
+LARGE_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "streamscope",
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the settings the jobs assume (UTC session time, AQE on)."""
+                  extra: dict[str, str] | None = None, large_state: bool = False) -> SparkSession:
+    """A session with the settings the jobs assume (UTC session time, AQE on); with
+    ``large_state`` the streaming state store is RocksDB."""
     b = SparkSession.builder.master(master).appName(app).config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
+    conf = {**RECOMMENDED_CONF, **(LARGE_STATE_CONF if large_state else {}), **(extra or {})}
+    for k, v in conf.items():
         b = b.config(k, v)
     spark = b.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
