@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamscope.session import checkpoint_root
+
 MAX_ROUNDS = 10_000
 
 
@@ -17,10 +19,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``vertices(v)``, ``edges(src, dst)`` -> ``(v, component)`` where component is the
     smallest vertex id (binary string order) reachable from v."""
     spark = vertices.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        from streamscope.session import checkpoint_root
-
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    checkpoint_root(spark)
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     und = und.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = vertices.select("v", F.col("v").alias("component")).distinct().checkpoint()

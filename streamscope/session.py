@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,15 +42,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Jobs keep streaming checkpoints, table versions and lineage cuts under it. It must be
-    set by whoever runs the job; a machine-local default would not survive a lost executor.
+    Jobs keep streaming checkpoints, table versions and lineage cuts under it. A cluster
+    names it; only where it is unset (a single machine, tests) does the job take a new
+    local folder of its own and set it on the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = tempfile.mkdtemp(prefix="streamscope-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/lineage")
     return root.rstrip("/")
 
 
