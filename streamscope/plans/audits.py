@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamscope.defaults import DEFAULT_AS_OF, minutes
+from streamscope.functions.columns import bucket_start
 from streamscope.operators.matching import contains_matches
 from streamscope.operators.ordered import running_max_before, with_table_order
 from streamscope.plans.fleet import server_minute_first_of
@@ -17,6 +18,7 @@ from streamscope.sources.tables import Tables, table_path, SCHEMAS
 
 MEASUREMENT_TABLES = ["vod_server_stat", "prt_server_stat", "live_tracker_stat", "vod_tracker_stat",
                       "aggregated_bandwidth_users"]
+HOUR_US = 3_600_000_000
 SERIES_KEY = ["fleet", "server_id", "env_id", "server_brand", "dev_type", "time"]
 
 
@@ -119,7 +121,7 @@ def brand_device_totals(spark: SparkSession, base: str) -> DataFrame:
 def distinct_servers_approx(spark: SparkSession, base: str, rsd: float = 0.02) -> DataFrame:
     """Rows and approximate distinct servers (HyperLogLog++) per fleet and hour."""
     vod = Tables(spark, base).vod_server_stat
-    hour = F.date_trunc("hour", F.col("time"))
+    hour = bucket_start(F.col("time"), HOUR_US)
     return vod.groupBy("fleet", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("server_id", rsd).alias("servers"))
 

@@ -88,7 +88,8 @@ HOUR = "hour"
 
 
 def _hour(col: str = "time"):
-    return F.date_format(F.col(col), "yyyyMMddHH")
+    """Epoch hour number of a timestamp (independent of the session time zone)."""
+    return (F.unix_micros(F.col(col)) / F.lit(3_600_000_000)).cast("long").cast("string")
 
 
 def upsert_points(spark: SparkSession, points_root: str, batch: DataFrame, hours: list[str] | None = None) -> list[str]:

@@ -248,12 +248,12 @@ def test_upsert_rewrites_only_touched_hours(spark, sf01):
     paths = IngestPaths(tempfile.mkdtemp(prefix="hours-"))
     ingest_snapshots(spark, snaps, paths)
     before = latest_partitions(spark, paths.points, HOUR)
-    one_hour = snaps.where(F.date_format("polled_at", "yyyyMMddHH") == "2024060301")
+    hour = str(int(datetime(2024, 6, 3, 1, tzinfo=UTC).timestamp()) // 3600)
+    one_hour = snaps.where((F.unix_micros("polled_at") / 3_600_000_000).cast("long").cast("string") == hour)
     ingest_snapshots(spark, one_hour, paths)
     after = latest_partitions(spark, paths.points, HOUR)
-    assert {h: v for h, (v, _) in after.items() if h != "2024060301"} == {
-        h: v for h, (v, _) in before.items() if h != "2024060301"}
-    assert after["2024060301"][0] == before["2024060301"][0] + 1
+    assert {h: v for h, (v, _) in after.items() if h != hour} == {h: v for h, (v, _) in before.items() if h != hour}
+    assert after[hour][0] == before[hour][0] + 1
     same(read_points(spark, paths.points), ingest.ingested_points(spark, sf01))
 
 
