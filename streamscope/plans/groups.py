@@ -133,6 +133,7 @@ def group_minute_totals_of(members_raw, prt, live, start=WINDOW_START, end=WINDO
 
 
 def group_minute_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Dense per-group minute series of edge bandwidth, edge users and tracker users."""
     t = Tables(spark, base)
     return group_minute_totals_of(t.group_members, t.prt_server_stat, t.live_tracker_stat)
 

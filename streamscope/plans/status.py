@@ -149,6 +149,7 @@ def status_flatten_presence_of(snapshots: DataFrame) -> DataFrame:
 
 
 def status_flatten_presence(spark: SparkSession, base: str) -> DataFrame:
+    """Older status shape: presence flags, master bandwidth and server ids per element."""
     return status_flatten_presence_of(Tables(spark, base).status_snapshots)
 
 
@@ -169,4 +170,5 @@ def run_counts_of_parsed(parsed: DataFrame) -> DataFrame:
 
 
 def ingest_run_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per snapshot: elements processed, points written and items rejected."""
     return ingest_run_counts_of(Tables(spark, base).status_snapshots)

@@ -25,6 +25,7 @@ def tracker_server_map_of(live: DataFrame, trackers: DataFrame) -> DataFrame:
 
 
 def tracker_server_map(spark: SparkSession, base: str) -> DataFrame:
+    """Which live trackers each tracker server belongs to, by server-code containment."""
     t = Tables(spark, base)
     return tracker_server_map_of(t.live_tracker_stat, t.trackers)
 
