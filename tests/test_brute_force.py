@@ -12,6 +12,13 @@ from streamscope.plans import edits, ingest, listings, status, streams
 from streamscope.sources.tables import Tables
 
 
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def sf01(request):
+    """These checks also run over the odd tables (nulls, repeated rows and keys)."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 def rows(base, name):
     return pq.read_table(os.path.join(base, f"{name}.parquet")).to_pylist()
 

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 
 import pyarrow.parquet as pq
+import pytest
 
 from streamscope.plans import audits, brands, edits, exports, fleet, groups, ingest, sliding, streams, trackers
 from streamscope.plans.status import FIELDS, TAGS
@@ -16,6 +17,13 @@ UTC = timezone.utc
 AS_OF = datetime(2024, 6, 3, 2, 0, 30, tzinfo=UTC)
 
 
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def sf01(request):
+    """These checks also run over the odd tables (nulls, repeated rows and keys)."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 def third(vals):
     vals = sorted((v for v in vals if v is not None), reverse=True)
     return vals[2] if len(vals) >= 3 else None
