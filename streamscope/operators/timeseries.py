@@ -131,9 +131,10 @@ def tick_minute_firsts(
     if ticks.count == 1:
         # One instant: every scanned row is in its window, so one aggregation suffices.
         us = F.unix_micros(F.col(time_col))
-        return scoped.groupBy(*[F.col(k) for k in keys], F.timestamp_micros(us - F.pmod(us, F.lit(MINUTE_US))).alias("minute")).agg(
-            *[F.min_by(v, earliest_struct(F.col(time_col), v)).alias(n) for n, v in values.items()]
-        ).select(*keys, F.lit(ticks.first).alias("tick"), "minute", *values.keys())
+        minute = F.timestamp_micros(us - F.pmod(us, F.lit(MINUTE_US))).alias("minute")
+        firsts = scoped.groupBy(*[F.col(k) for k in keys], minute).agg(
+            *[F.min_by(v, earliest_struct(F.col(time_col), v)).alias(n) for n, v in values.items()])
+        return firsts.select(*keys, F.lit(ticks.first).alias("tick"), "minute", *values.keys())
     minute_us, seg = _segment(F.col(time_col), ticks.offset_us)
     projected = scoped.select(
         *[F.col(k) for k in keys],

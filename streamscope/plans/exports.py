@@ -112,39 +112,46 @@ def _joined_lines(lines: DataFrame, order_cols: list[str]) -> DataFrame:
     return lines.groupBy("channel").agg(F.array_join(F.transform(ordered, lambda s: s["line"]), "\n").alias("body"))
 
 
+def _lines(*texts: Column) -> Column:
+    """Generator of (k, line) rows: the message lines of one report row, in order."""
+    return F.explode(F.array(*[F.struct(F.lit(i).alias("k"), t.alias("line")) for i, t in enumerate(texts)])).alias("l")
+
+
+def _text(*parts) -> Column:
+    return F.concat(*[p if isinstance(p, Column) else F.lit(p) for p in parts])
+
+
 def report_outbox(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The four scheduled chat reports as message payloads, one row per channel."""
     t = Tables(spark, base)
     header = "SZ TIME: " + _local_time(as_of) + "\n"
-    brands = brand_report_of(t.brands, t.aggregated_bandwidth_users, as_of)
+    brand_values = brand_report_of(t.brands, t.aggregated_bandwidth_users, as_of).select("brand", "bandwidth_gbps", "users")
     listed = t.brands.where(F.col("business_unit").isin(*UNITS)).select(
-        F.col("business_unit").alias("channel"), "brand").distinct().join(brands.select("brand", "bandwidth_gbps", "users"),
-                                                                         "brand")
-    b_lines = listed.select("channel", "brand", F.explode(F.array(
-        F.struct(F.lit(0).alias("k"), F.concat(F.col("brand"), F.lit(" Bandwidth: "), _gbps_text(F.col("bandwidth_gbps")),
-                                                F.lit(" Gbps")).alias("line")),
-        F.struct(F.lit(1).alias("k"), F.concat(F.col("brand"), F.lit(" Users: "), F.col("users").cast("string")).alias("line")),
-    )).alias("l")).select("channel", F.col("brand").alias("o"), "l.k", "l.line")
+        F.col("business_unit").alias("channel"), "brand").distinct().join(brand_values, "brand")
+    b, g = F.col("brand"), F.col("group_name")
+    b_lines = listed.select("channel", b.alias("o"), _lines(
+        _text(b, " Bandwidth: ", _gbps_text(F.col("bandwidth_gbps")), " Gbps"),
+        _text(b, " Users: ", F.col("users").cast("string")),
+    )).select("channel", "o", "l.k", "l.line")
     groups = resource_group_report_of(t.group_members, t.prt_server_stat, t.live_tracker_stat, as_of)
-    g_lines = groups.select(F.lit("stream").alias("channel"), F.col("group_name").alias("o"), F.explode(F.array(
-        F.struct(F.lit(0).alias("k"), F.concat(F.col("group_name"), F.lit(" PRT Bandwidth: "), _gbps_text(F.col("edge_gbps")),
-                                                F.lit(" Gbps")).alias("line")),
-        F.struct(F.lit(1).alias("k"), F.concat(F.col("group_name"), F.lit(" PRT Users: "), F.col("edge_users").cast("string")).alias("line")),
-        F.struct(F.lit(2).alias("k"), F.concat(F.col("group_name"), F.lit(" Tracker Users: "), F.col("tracker_users").cast("string")).alias("line")),
-    )).alias("l")).select("channel", "o", "l.k", "l.line")
+    g_lines = groups.select(F.lit("stream").alias("channel"), g.alias("o"), _lines(
+        _text(g, " PRT Bandwidth: ", _gbps_text(F.col("edge_gbps")), " Gbps"),
+        _text(g, " PRT Users: ", F.col("edge_users").cast("string")),
+        _text(g, " Tracker Users: ", F.col("tracker_users").cast("string")),
+    )).select("channel", "o", "l.k", "l.line")
     vod = vod_report_of(t.vod_server_stat, t.vod_tracker_stat, as_of)
-    labels = spark.createDataFrame([(i, lbl, m) for i, (lbl, m) in enumerate(VOD_LINES)], "k int, label string, metric string")
-    value_text = F.when(F.col("metric").endswith("bandwidth"), F.concat(_gbps_text(F.col("value")), F.lit(" Gbps"))).otherwise(
+    labels = spark.createDataFrame([(i, lbl, m) for i, (lbl, m) in enumerate(VOD_LINES)],
+                                   "k int, label string, metric string")
+    value_text = F.when(F.col("metric").endswith("bandwidth"), _text(_gbps_text(F.col("value")), " Gbps")).otherwise(
         F.col("value").cast("long").cast("string"))
     # Nine fixed label rows.
     v_lines = vod.join(F.broadcast(labels), "metric").select(
-        F.lit("vod").alias("channel"), F.lit("").alias("o"), "k", F.concat(F.col("label"), F.lit(": "), value_text).alias("line"))
+        F.lit("vod").alias("channel"), F.lit("").alias("o"), "k", _text(F.col("label"), ": ", value_text).alias("line"))
     bodies = _joined_lines(b_lines.unionByName(g_lines).unionByName(v_lines), ["o", "k"])
     channels = spark.range(1).select(F.explode(F.array(*[F.lit(c) for c in ("opt", "spc", "stream", "vod")])).alias("channel"))
+    brand_gap = F.when(F.col("channel").isin(*UNITS), F.lit("\n")).otherwise(F.lit(""))
     full = channels.join(bodies, "channel", "left").select(
-        "channel",
-        F.concat(F.lit(header), F.when(F.col("channel").isin(*UNITS), F.lit("\n")).otherwise(F.lit("")),
-                 F.coalesce(F.col("body"), F.lit(""))).alias("text"))
+        "channel", _text(header, brand_gap, F.coalesce(F.col("body"), F.lit(""))).alias("text"))
     return full.select("channel", _payload(F.col("text")).alias("payload"))
 
 
