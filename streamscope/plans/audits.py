@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamscope.defaults import DEFAULT_AS_OF, minutes
@@ -145,3 +145,39 @@ def heavy_hitter_servers(spark: SparkSession, base: str, min_share: float = 0.01
     total = vod.select(F.count(F.lit(1))).scalar()
     return per_server.where(F.col("samples") >= total * F.lit(min_share)).select(
         "server_id", "samples", (F.col("samples") / total).alias("share"))
+
+
+def server_silences_of(vod: DataFrame, start=None, end=None) -> DataFrame:
+    """Per on-demand server, runs of minutes in [start, end) with no sample at all.
+
+    Built from each server's consecutive reported minutes (``lag``), so no server-by-minute
+    grid is ever materialised; leading and trailing runs are bounded by the window.
+    """
+    from streamscope.defaults import WINDOW_END, WINDOW_START
+    from streamscope.functions.columns import MINUTE_US, minute_of
+
+    start = start or WINDOW_START
+    end = end or WINDOW_END
+    reported = vod.where((F.col("time") >= F.lit(start)) & (F.col("time") < F.lit(end))).select(
+        "fleet", "server_id", minute_of(F.col("time")).alias("minute")).distinct()
+    w = Window.partitionBy("fleet", "server_id").orderBy("minute")
+    m = F.unix_micros("minute")
+    prev = F.lag(m).over(w)
+    nxt = F.lead(m).over(w)
+    first_us = F.lit(int(start.timestamp()) * 1_000_000)
+    end_us = F.lit(int(end.timestamp()) * 1_000_000)
+    step = F.lit(MINUTE_US)
+    marked = reported.select("fleet", "server_id", m.alias("_m"), prev.alias("_prev"), nxt.alias("_next"))
+    before = marked.where((F.col("_prev").isNull() & (F.col("_m") > first_us)) | (F.col("_m") - F.col("_prev") > step)).select(
+        "fleet", "server_id", F.coalesce(F.col("_prev") + step, first_us).alias("_s"), (F.col("_m") - step).alias("_e"))
+    after = marked.where(F.col("_next").isNull() & (F.col("_m") + step < end_us)).select(
+        "fleet", "server_id", (F.col("_m") + step).alias("_s"), (end_us - step).alias("_e"))
+    runs = before.unionByName(after)
+    return runs.select(
+        "fleet", "server_id", F.timestamp_micros("_s").alias("silent_from"), F.timestamp_micros("_e").alias("silent_to"),
+        ((F.col("_e") - F.col("_s")) / step + 1).cast("long").alias("minutes"))
+
+
+def server_silences(spark: SparkSession, base: str) -> DataFrame:
+    """Per on-demand server, runs of minutes in the window without any sample."""
+    return server_silences_of(Tables(spark, base).vod_server_stat)

@@ -327,3 +327,29 @@ def test_agent_config_rewrite_matches_line_edits(spark, sf01):
         assert r.host != old.host
         assert r.agent_conf == agent(old.agent_conf)
         assert r.collector_conf == collector(old.collector_conf)
+
+
+def test_server_silences_equal_minute_scan(spark, sf01):
+    from datetime import datetime, timezone
+
+    from streamscope.plans import audits
+
+    start = datetime(2024, 6, 3, 0, 0)
+    minutes = [start + timedelta(minutes=i) for i in range(180)]
+    seen = defaultdict(set)
+    for r in rows(sf01, "vod_server_stat"):
+        t = r["time"].replace(tzinfo=None)
+        if start <= t < start + timedelta(minutes=180):
+            seen[(r["fleet"], r["server_id"])].add(t.replace(second=0, microsecond=0))
+    exp = set()
+    for key, present in seen.items():
+        run = []
+        for m in minutes + [None]:
+            if m is not None and m not in present:
+                run.append(m)
+                continue
+            if run:
+                exp.add((*key, run[0], run[-1], len(run)))
+            run = []
+    got = {(r.fleet, r.server_id, r.silent_from, r.silent_to, r.minutes) for r in audits.server_silences(spark, sf01).collect()}
+    assert got == exp
