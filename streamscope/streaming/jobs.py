@@ -19,7 +19,9 @@ from streamscope.plans.listings import listing_items_of
 from streamscope.session import fresh_dir
 from streamscope.sources.tables import Tables
 from streamscope.streaming.alert_state import ALERT_SCHEMA, STATE_SCHEMA, alerts
-from streamscope.streaming.sources import END_MARKER, after, end_marker_stream, run_available, table_stream
+from streamscope.streaming.sources import (
+    END_MARKER, after, end_marker_stream, replay_partitions, run_available, table_stream,
+)
 
 DEFAULT_DELAY = minutes(30)
 # Largest membership list inlined into the per-row match of the streaming group report.
@@ -58,7 +60,8 @@ def stream_fleet_totals(spark: SparkSession, base: str, delay: timedelta = DEFAU
     """Replay the on-demand stats as a stream and return the appended minute totals."""
     root = fresh_dir(spark, "fleet-totals")
     run_available(fleet_totals_stream(_vod_replay(spark, base, root, delay), delay).drop("window"),
-                  f"{root}/out", f"{root}/ckpt")
+                  f"{root}/out", f"{root}/ckpt",
+                  state_partitions=replay_partitions(spark))
     return spark.read.parquet(f"{root}/out").where(F.col("fleet") != END_MARKER)
 
 
@@ -82,7 +85,8 @@ def sliding_peak_streamed(spark: SparkSession, base: str, lookback: timedelta =
     """The sliding peaks computed by the streaming job, in the backfill's tick range."""
     root = fresh_dir(spark, "sliding-peak")
     totals = fleet_totals_stream(_vod_replay(spark, base, root, delay), delay)
-    run_available(sliding_peak_stream(totals, lookback, every, delay), f"{root}/out", f"{root}/ckpt")
+    run_available(sliding_peak_stream(totals, lookback, every, delay), f"{root}/out", f"{root}/ckpt",
+                  state_partitions=replay_partitions(spark))
     got = spark.read.parquet(f"{root}/out").where(F.col("fleet") != END_MARKER)
     first, last = WINDOW_START + lookback, WINDOW_END
     return got.where((F.col("tick") >= F.lit(first)) & (F.col("tick") <= F.lit(last)))
@@ -148,7 +152,8 @@ def stream_group_report(spark: SparkSession, base: str, delay: timedelta = DEFAU
     members = _members_literal(spark, t.group_members)
     stream = group_ticks_stream(group_minutes_stream(prt.unionByName(live).unionByName(marker), members, delay),
                                 minutes(30), delay)
-    run_available(stream, f"{root}/out", f"{root}/ckpt")
+    run_available(stream, f"{root}/out", f"{root}/ckpt",
+                  state_partitions=replay_partitions(spark))
     got = spark.read.parquet(f"{root}/out")
     tick_us = int(timedelta(minutes=30).total_seconds() * 1_000_000)
     first_us = epoch_us(WINDOW_START + minutes(30))
@@ -178,7 +183,8 @@ def dead_alerts_stream(listings: DataFrame) -> DataFrame:
 def stream_dead_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Alerts when a source turns dead, from source listings read as a stream."""
     root = fresh_dir(spark, "dead-alerts")
-    run_available(dead_alerts_stream(table_stream(spark, base, "source_listings")), f"{root}/out", f"{root}/ckpt")
+    run_available(dead_alerts_stream(table_stream(spark, base, "source_listings")), f"{root}/out", f"{root}/ckpt",
+                  state_partitions=replay_partitions(spark))
     return spark.read.parquet(f"{root}/out")
 
 

@@ -59,14 +59,32 @@ def end_marker_stream(spark: SparkSession, name: str, folder: str, at: datetime,
     return stream
 
 
-def run_available(df: DataFrame, out: str, checkpoint: str, mode: str = "append", fmt: str = "parquet"):
+def run_available(df: DataFrame, out: str, checkpoint: str, mode: str = "append", fmt: str = "parquet",
+                  state_partitions: int | None = None):
     """Run a streaming query over everything available now into a file sink; the sink's
-    commit log plus the checkpoint make each output row land exactly once."""
-    q = (df.writeStream.format(fmt).option("path", out).option("checkpointLocation", checkpoint)
-         .outputMode(mode).trigger(availableNow=True).start())
+    commit log plus the checkpoint make each output row land exactly once.
+
+    ``state_partitions`` fixes the number of state partitions of a new query (a restarted
+    query keeps the number it started with, whatever the setting says).
+    """
+    spark = df.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        q = (df.writeStream.format(fmt).option("path", out).option("checkpointLocation", checkpoint)
+             .outputMode(mode).trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(key, previous)
     q.awaitTermination()
     return q
 
 
+def replay_partitions(spark: SparkSession) -> int:
+    """State partitions for a replay: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def after(t: datetime, delay: timedelta) -> datetime:
     return t + delay + timedelta(minutes=2)
