@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamscope.defaults import (
@@ -166,3 +166,26 @@ def group_tick_backfill_of(minute_totals: DataFrame, start=WINDOW_START, end=WIN
 def group_tick_backfill(spark: SparkSession, base: str) -> DataFrame:
     """Resource group peaks at every half-hour tick, computed in batch."""
     return group_tick_backfill_of(group_minute_totals(spark, base))
+
+
+def group_top_servers_of(members_raw: DataFrame, prt: DataFrame, as_of: datetime = DEFAULT_AS_OF,
+                         top: int = 5) -> DataFrame:
+    """Per resource group, the ``top`` relay servers with the highest spike-resistant peak
+    (third-highest minute value over the 30-minute lookback) of edge bandwidth at ``as_of``.
+    Ties go to the smaller server id. The ranking is a row_number filter, applied per
+    partition before the shuffle."""
+    ticks = Ticks.single(as_of, GROUP_LOOKBACK)
+    firsts = tick_minute_firsts(_edge_rows(prt), ["server_id"], {"bw": F.col("send_bw_bps")}, ticks)
+    per_server = firsts.groupBy("server_id").agg(
+        kth_largest(F.col("bw"), 3).alias("_peak"), F.count("bw").alias("minutes"))
+    mapping = server_group_map(firsts, member_ids(members_raw), "prt").select("server_id", "group_name")
+    ranked = per_server.join(mapping, "server_id").withColumn("_peak", F.coalesce(F.col("_peak"), F.lit(0)))
+    w = Window.partitionBy("group_name").orderBy(F.col("_peak").desc(), F.col("server_id"))
+    return ranked.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top).select(
+        "group_name", "rank", "server_id", to_gbps(F.col("_peak")).alias("peak_gbps"), F.col("minutes").cast("long"))
+
+
+def group_top_servers(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF, top: int = 5) -> DataFrame:
+    """Per resource group, the relay servers that carry its highest bandwidth peaks."""
+    t = Tables(spark, base)
+    return group_top_servers_of(t.group_members, t.prt_server_stat, as_of, top)

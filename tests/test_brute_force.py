@@ -353,3 +353,36 @@ def test_server_silences_equal_minute_scan(spark, sf01):
             run = []
     got = {(r.fleet, r.server_id, r.silent_from, r.silent_to, r.minutes) for r in audits.server_silences(spark, sf01).collect()}
     assert got == exp
+
+
+def test_group_top_servers(spark, sf01):
+    from datetime import datetime, timezone
+
+    from streamscope.plans import groups
+
+    as_of = datetime(2024, 6, 3, 2, 0, 30)
+    lo = as_of - timedelta(minutes=30)
+    members = defaultdict(set)
+    for r in rows(sf01, "group_members"):
+        if r["role"] == "prt" and r["server_id"] is not None and r["server_id"].strip():
+            members[r["group_name"]].add(r["server_id"].strip())
+    firsts = {}
+    for r in rows(sf01, "prt_server_stat"):
+        t = r["time"].replace(tzinfo=None)
+        if r["server_brand"] != "all" or not (lo <= t <= as_of) or r["send_bw_bps"] is None:
+            continue
+        key = (r["server_id"], t.replace(second=0, microsecond=0))
+        cand = (t, -r["send_bw_bps"])
+        if key not in firsts or cand < firsts[key][0]:
+            firsts[key] = (cand, r["send_bw_bps"])
+    per_server = defaultdict(list)
+    for (sid, _), (_, v) in firsts.items():
+        per_server[sid].append(v)
+    peak = {s: (sorted(v, reverse=True)[2] if len(v) >= 3 else 0, len(v)) for s, v in per_server.items()}
+    exp = set()
+    for g, ids in members.items():
+        cands = sorted((s for s in peak if any(m in s for m in ids)), key=lambda s: (-peak[s][0], s))[:5]
+        for i, s in enumerate(cands):
+            exp.add((g, i + 1, s, peak[s][0] / 2 ** 30, peak[s][1]))
+    got = {tuple(r) for r in groups.group_top_servers(spark, sf01).collect()}
+    assert got == exp
