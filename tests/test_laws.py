@@ -74,18 +74,22 @@ def test_ingest_rerun_leaves_points_unchanged(spark, sf001):
     same(read_points(spark, paths.points), first)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("tick", [datetime(2024, 6, 3, 1, 0, 30, tzinfo=UTC), datetime(2024, 6, 3, 2, 30, 30, tzinfo=UTC)])
-def test_group_history_tick_equals_report(spark, sf01, tick):
-    hist = groups.group_report_history(spark, sf01).where(F.col("tick") == F.lit(tick)).drop("tick")
-    same(hist, groups.resource_group_report(spark, sf01, as_of=tick))
+def test_group_history_tick_equals_report(spark, folder, tick):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    hist = groups.group_report_history(spark, base).where(F.col("tick") == F.lit(tick)).drop("tick")
+    same(hist, groups.resource_group_report(spark, base, as_of=tick))
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("tick", [datetime(2024, 6, 3, 0, 10, 30, tzinfo=UTC), datetime(2024, 6, 3, 1, 44, 30, tzinfo=UTC)])
-def test_vod_and_brand_history_ticks_equal_reports(spark, sf01, tick):
-    v = fleet.vod_report_history(spark, sf01).where(F.col("tick") == F.lit(tick)).drop("tick")
-    same(v, fleet.vod_report(spark, sf01, as_of=tick))
-    b = brands.brand_report_history(spark, sf01).where(F.col("tick") == F.lit(tick)).drop("tick")
-    same(b, brands.brand_report(spark, sf01, as_of=tick).select("brand", "bandwidth_gbps", "users"))
+def test_vod_and_brand_history_ticks_equal_reports(spark, folder, tick):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    v = fleet.vod_report_history(spark, base).where(F.col("tick") == F.lit(tick)).drop("tick")
+    same(v, fleet.vod_report(spark, base, as_of=tick))
+    b = brands.brand_report_history(spark, base).where(F.col("tick") == F.lit(tick)).drop("tick")
+    same(b, brands.brand_report(spark, base, as_of=tick).select("brand", "bandwidth_gbps", "users"))
 
 
 def test_report_does_not_depend_on_row_order_or_partitions(spark, sf01):
