@@ -9,7 +9,7 @@ from zoneinfo import ZoneInfo
 import pyarrow.parquet as pq
 import pytest
 
-from streamscope.plans import audits, brands, edits, exports, fleet, groups, ingest, sliding, streams, trackers
+from streamscope.plans import brands, edits, exports, fleet, groups, ingest, sliding, streams, trackers
 from streamscope.plans.status import FIELDS, TAGS
 from streamscope.sources.tables import Tables
 

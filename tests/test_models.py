@@ -2,8 +2,6 @@
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import functions as F
-
 from streamscope.plans import models
 
 UTC = timezone.utc
