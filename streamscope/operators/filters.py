@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 
 def tag_condition(equals: dict[str, str] | None = None, contains_any: dict[str, list[str]] | None = None) -> Column:
+    """The tag test as a non-null boolean column (false for null tags), for use as a value."""
     cond = F.lit(True)
     for col, value in (equals or {}).items():
         cond = cond & F.coalesce(F.col(col) == value, F.lit(False))
@@ -22,5 +23,10 @@ def tag_condition(equals: dict[str, str] | None = None, contains_any: dict[str,
 def tag_filter(df: DataFrame, equals: dict[str, str] | None = None,
                contains_any: dict[str, list[str]] | None = None) -> DataFrame:
     """Rows whose tags equal ``equals`` and contain one of ``contains_any[col]`` in each col.
-    Equality filters reach the Parquet reader as pushed filters."""
-    return df.where(tag_condition(equals, contains_any))
+    Equalities are plain comparisons (a null tag fails them in a filter anyway), so they
+    reach the Parquet reader as pushed filters."""
+    for col, value in (equals or {}).items():
+        df = df.where(F.col(col) == value)
+    if contains_any:
+        df = df.where(tag_condition(None, contains_any))
+    return df

@@ -324,3 +324,20 @@ def test_alert_tags_are_first_dead_items(spark, sf01):
         first.setdefault((r.source_name, r.listing_id), r.extra_tag)
     got = jobs.stream_dead_alerts(spark, sf01).collect()
     assert got and all(first[(r.source_name, r.listing_id)] == r.extra_tag for r in got)
+
+
+def test_fleet_report_filters_reach_the_scan(spark, sf01):
+    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        df = fleet.vod_report(spark, sf01)
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", previous)
+    scan = [line for line in plan.splitlines() if "vod_server_stat" in line and "PushedFilters" in line]
+    assert scan
+    pushed = scan[0][scan[0].index("PushedFilters"):]
+    for needle in ("EqualTo(env_id,PROD)", "EqualTo(server_brand,all)", "GreaterThanOrEqual(time", "LessThanOrEqual(time"):
+        assert needle in pushed, needle
+    assert "ReadSchema: struct<time:timestamp,fleet:string,server_id:string,env_id:string,server_brand:string,dev_type:string" in scan[0]
