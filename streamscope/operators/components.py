@@ -1,8 +1,12 @@
-"""Connected components of an undirected graph by iterated minimum-label propagation.
+"""Connected components of an undirected graph by alternating star contraction.
 
-Each round joins edges to the current labels and keeps the smallest label per vertex; it
-stops when no label changes. Labels are checkpointed to the cluster's checkpoint folder
-every round, so lineage stays short and a lost executor does not replay earlier rounds.
+Every edge points from the larger to the smaller vertex. A round first moves the lower end
+of each edge to that vertex's own smallest neighbour (the jump that halves long chains),
+then hangs all lower neighbours of a vertex under the smallest of them. Components turn
+into stars around their smallest vertex in a number of rounds that grows with the
+logarithm of their size. Only joins and aggregations with partial sums are used, so a hub
+with very many neighbours is spread over tasks; each round is written to the checkpoint
+folder, so a lost executor does not replay earlier rounds.
 """
 
 from __future__ import annotations
@@ -10,26 +14,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamscope.session import checkpoint_root
+from streamscope.session import materialize
 
-MAX_ROUNDS = 10_000
+
+def _smallest(edges: DataFrame, name: str) -> DataFrame:
+    return edges.groupBy(F.col("hi").alias("_of")).agg(F.min("lo").alias(name))
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo"))).first())
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``vertices(v)``, ``edges(src, dst)`` -> ``(v, component)`` where component is the
-    smallest vertex id (binary string order) reachable from v."""
-    spark = vertices.sparkSession
-    checkpoint_root(spark)
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select("v", F.col("v").alias("component")).distinct().checkpoint()
-    for _ in range(MAX_ROUNDS):
-        offered = und.join(labels.withColumnRenamed("v", "src"), "src").select(
-            F.col("dst").alias("v"), F.col("component"))
-        nxt = labels.unionByName(offered).groupBy("v").agg(F.min("component").alias("component")).checkpoint()
-        changed = nxt.join(labels.withColumnRenamed("component", "_old"), "v").where(
-            F.col("component") != F.col("_old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
+    smallest vertex reachable from v, itself included.
+
+    Vertices may be of any orderable type; repeated edges and loops are allowed, edges with
+    a null end are ignored, and a vertex without edges is its own component.
+    """
+    stars = materialize(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct(), "edges")
+    state = _state(stars)
+    while state[0]:
+        jump = _smallest(stars, "_low")
+        jumped = (stars.join(jump, F.col("lo") == F.col("_of"), "left")
+                  .select("hi", F.coalesce("_low", "lo").alias("lo")).distinct())
+        hung = jumped.join(_smallest(jumped, "_root"), F.col("hi") == F.col("_of"))
+        stars = materialize(
+            hung.select(F.explode(F.array(F.struct("hi", F.col("_root").alias("lo")),
+                                          F.struct(F.col("lo").alias("hi"), F.col("_root").alias("lo")))).alias("e"))
+            .select("e.*").where(F.col("hi") != F.col("lo")).distinct(), "edges")
+        previous, state = state, _state(stars)
+        if state == previous:
             break
-    return labels
+    return (vertices.select("v").distinct()
+            .join(stars.select(F.col("hi").alias("v"), F.col("lo").alias("component")), "v", "left")
+            .select("v", F.coalesce("component", "v").alias("component")))
