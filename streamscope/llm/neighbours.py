@@ -8,7 +8,8 @@ exact inner product; each partition merges what its buckets found before anythin
 shuffled.
 
 The largest inner product is made the smallest distance by one more component, which brings
-all vectors to the length of the longest. Large buckets are split into blocks.
+vectors to the length of the longest of about their own length, so that a few very long ones
+do not blur the rest. Large buckets are split into blocks.
 """
 
 from __future__ import annotations
@@ -33,34 +34,31 @@ NORMAL = np.vectorize(lambda z: 0.5 * (1 + erf(z / 2**0.5)), otypes=[float])
 
 
 class Tables:
-    """Random projections of all tables; lengths are relative to the longest vector."""
+    """Random projections of all tables."""
 
-    def __init__(self, dims: int, longest: float, tables: int, directions: int, width: float, seed: int):
+    def __init__(self, dims: int, tables: int, directions: int, width: float, seed: int):
         rng = np.random.default_rng([seed, dims])
-        self.longest, self.tables, self.width = longest, tables, width
+        self.tables, self.width = tables, width
         self.directions = rng.normal(size=(tables, dims + 1, directions))
         self.offsets = rng.uniform(0, width, size=(tables, 1, directions))
 
-    def _projected(self, vectors: np.ndarray, query: bool) -> np.ndarray:
-        x = vectors / self.longest
-        lengths = np.linalg.norm(x, axis=1, keepdims=True)
-        if query:
-            x, last = x / lengths, np.zeros(lengths.shape)
-        else:
-            last = np.sqrt(np.maximum(0, 1 - lengths**2))
-        return np.hstack([x, last]) @ self.directions + self.offsets
+    def _projected(self, vectors: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return np.hstack([vectors, last]) @ self.directions + self.offsets
 
     def _code(self, cells: np.ndarray) -> np.ndarray:
         return (np.clip(cells, -REACH, REACH - 1) + REACH) @ (2 * REACH) ** np.arange(cells.shape[-1])
 
-    def buckets(self, vectors: np.ndarray) -> np.ndarray:
+    def buckets(self, vectors: np.ndarray, longest: np.ndarray) -> np.ndarray:
         """Bucket of each vector (rows) in each table (columns)."""
-        cells = np.floor(self._projected(vectors, query=False) / self.width).astype(np.int64)
+        x = vectors / longest[:, None]
+        last = np.sqrt(np.maximum(0, 1 - (x**2).sum(axis=1, keepdims=True)))
+        cells = np.floor(self._projected(x, last) / self.width).astype(np.int64)
         return self._code(cells).T
 
     def probes(self, vectors: np.ndarray, count: int, radius: float) -> np.ndarray:
         """The ``count`` likeliest buckets per query and table for neighbours at ``radius``."""
-        at = self._projected(vectors, query=True)
+        lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+        at = self._projected(vectors / lengths, np.zeros(lengths.shape))
         home = np.floor(at / self.width)
         steps = np.array([-1, 0, 1])
         low = (home[..., None] + steps) * self.width - at[..., None]
@@ -74,26 +72,26 @@ class Tables:
         return out
 
 
-def _hashed(vector: Column, longest: float, tables: int, directions: int, width: float, seed: int,
+def _hashed(vector: Column, longest: Column, tables: int, directions: int, width: float, seed: int,
             probes: int, radius: float) -> Column:
     """Buckets per table; ``probes`` of them for queries, one (0) for other vectors."""
 
     @F.arrow_udf("array<array<long>>")
-    def hashed(vectors: pa.Array) -> pa.Array:
-        rows = vectors.to_pylist()
+    def hashed(vectors: pa.Array, longest: pa.Array) -> pa.Array:
+        rows, scale = vectors.to_pylist(), longest.to_numpy(zero_copy_only=False)
         out: list = [None] * len(rows)
         for size in {len(v) for v in rows}:
             at = [i for i, v in enumerate(rows) if len(v) == size]
-            made = Tables(size, longest, tables, directions, width, seed)
+            made = Tables(size, tables, directions, width, seed)
             for start in range(0, len(at), BLOCK):
                 part = at[start:start + BLOCK]
                 x = np.array([rows[i] for i in part], float)
-                got = made.probes(x, probes, radius) if probes else made.buckets(x)[..., None]
+                got = made.probes(x, probes, radius) if probes else made.buckets(x, scale[part])[..., None]
                 for i, codes in zip(part, got.tolist()):
                     out[i] = codes
         return pa.array(out, pa.list_(pa.list_(pa.int64())))
 
-    return hashed(vector)
+    return hashed(vector, longest)
 
 
 def _best(query: np.ndarray, vector: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
@@ -168,15 +166,17 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_
     tables offer fewer than ``k`` candidates are compared with every vector. Ids are whole
     numbers; other columns are ignored, and an empty table gives an empty result.
     """
-    rows = materialize(vectors.where(finite_vector(F.col(vector_col)) & F.col(id_col).isNotNull())
-                       .select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"),
-                               F.size(vector_col).alias("dims"), F.coalesce(is_query, F.lit(False)).alias("asks")),
-                       "vectors")
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
-    longest = rows.agg(F.max(length)).first()[0] or 1.0
+    length = F.sqrt(F.aggregate(vector_col, F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
+    rows = (vectors.where(finite_vector(F.col(vector_col)) & F.col(id_col).isNotNull())
+            .select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"),
+                    F.size(vector_col).alias("dims"), F.coalesce(is_query, F.lit(False)).alias("asks"),
+                    length.alias("length"), F.round(F.log2(length)).alias("scale")))
+    # One row for each power of two that lengths have.
+    longest = rows.groupBy("dims", "scale").agg(F.max("length").alias("longest"))
+    rows = materialize(rows.join(longest, ["dims", "scale"]).drop("length", "scale"), "vectors")
 
     def hashed(part: DataFrame, count: int) -> DataFrame:
-        codes = _hashed(F.col("vector"), longest, tables, directions, width, seed, count, radius)
+        codes = _hashed(F.col("vector"), F.col("longest"), tables, directions, width, seed, count, radius)
         return (part.select("id", "vector", "dims", F.posexplode(codes).alias("t", "buckets"))
                 .select("id", "vector", "dims", "t", F.explode("buckets").alias("bucket")))
 
