@@ -22,6 +22,8 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from streamscope.llm.portions import numbers_of, texts_of
+
 #: The pre-tokenization pattern that belongs to the rank files.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NO_PAIR = np.int32(2**31 - 1)
@@ -171,21 +173,14 @@ class Vocabulary:
                 self.known[piece] = tokens
             start = end
 
-    def encode(self, texts: list[str | None]) -> pa.ListArray:
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text."""
-        parts, sizes = [np.zeros(0, np.int32)], [0]
-        for text in texts:
-            pieces = self.split(text or "")
-            new = {p for p in pieces if p not in self.known}
-            if new:
-                if len(self.known) > REMEMBERED:
-                    self.known.clear()
-                    new = set(pieces)
-                self.learn(list(new))
-            got = [self.known[p] for p in pieces]
-            parts.append(np.concatenate(got) if got else parts[0])
-            sizes.append(len(parts[-1]))
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(parts)))
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        split = [self.split(text or "") for text in texts]
+        self.learn(list(set().union(*split).difference(self.known)))
+        none = np.zeros(0, np.int32)
+        return [np.concatenate([self.known[p] for p in pieces]) if pieces else none for pieces in split]
 
 
 @lru_cache(maxsize=2)
@@ -207,7 +202,10 @@ def encode(spark: SparkSession, text: Column, ranks: bytes, pattern: str = SPLIT
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        return vocabulary(sent.value, pattern).encode(texts.to_pylist())
+        coder = vocabulary(sent.value, pattern)
+        rows = [ids for part in texts_of(texts) for ids in coder.encode(part)]
+        ends = pa.array(np.cumsum([0, *map(len, rows)]), pa.int32())
+        return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))
 
     return encoded(text)
 
@@ -219,6 +217,6 @@ def decode(spark: SparkSession, ids: Column, ranks: bytes, pattern: str = SPLIT_
     @F.arrow_udf("binary")
     def decoded(tokens: pa.Array) -> pa.Array:
         of = vocabulary(sent.value, pattern).bytes_of.__getitem__
-        return pa.array([b"".join(map(of, t or ())) for t in tokens.to_pylist()], pa.binary())
+        return pa.array([b"".join(map(of, ids)) for ids in numbers_of(tokens)], pa.binary())
 
     return decoded(ids)

@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamscope.llm.portions import texts_of
+
 KINDS = ("email", "ip", "card", "phone")
 ABSTAIN, AGAINST, FOR = 0, 1, 2
 #: Three votes of three values, and three yes-or-no traits of the surroundings.
@@ -134,7 +136,7 @@ def with_candidates(docs: DataFrame, text_col: str, out: str) -> DataFrame:
 
     @F.arrow_udf(kind)
     def found(texts: pa.Array) -> pa.Array:
-        rows = [candidates(t) for t in texts.to_pylist()]
+        rows = [candidates(t) for part in texts_of(texts) for t in part]
         flat = [c for r in rows for c in r]
         columns = [pa.array([c[i] for c in flat], pa.int32() if i < 4 else pa.bool_()) for i in range(5)]
         return pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)]).astype(np.int32),

@@ -16,8 +16,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from streamscope.llm.byte_bpe import SPLIT_PATTERN, vocabulary
+from streamscope.llm.portions import texts_of
 
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 
 
 class PieceCounter:
@@ -90,6 +91,7 @@ def piece_count(spark: SparkSession, text: Column, ranks: bytes) -> Column:
 
     @F.arrow_udf("long")
     def counted(texts: pa.Array) -> pa.Array:
-        return pa.array(map(_counter(sent.value).total, texts.to_pylist()), pa.int64())
+        count = _counter(sent.value).total
+        return pa.array([count(t) for part in texts_of(texts) for t in part], pa.int64())
 
     return counted(text)

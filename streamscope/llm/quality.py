@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamscope.llm.portions import texts_of
+
 STATISTICS = ("log_words", "word_length", "distinct_words", "top_word", "repeated_words", "letters", "upper",
               "digits", "white", "points", "pipes", "marks", "other_signs", "distinct_lines", "line_words", "long_words")
 BINS = 64
@@ -108,7 +110,7 @@ def labelled_statistics(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
     has ``doc_id`` and ``quality``; repeated labels of a document count once, as the highest."""
     known = (labels.where("doc_id is not null and quality is not null").groupBy("doc_id")
              .agg(F.max("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
-    measured = F.arrow_udf(lambda texts: pa.array([statistics(t) for t in texts.to_pylist()], pa.list_(pa.float64())),
+    measured = F.arrow_udf(lambda texts: pa.array([statistics(t) for part in texts_of(texts) for t in part], pa.list_(pa.float64())),
                            "array<double>")
     rows = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(F.broadcast(known), "doc_id")
             .select("doc_id", "quality", measured("text").alias("x")).orderBy("doc_id").limit(2 * max_documents).collect())
@@ -122,7 +124,7 @@ def quality(spark: SparkSession, text: Column, model: Trees) -> Column:
 
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
-        x = np.array([statistics(t) for t in texts.to_pylist()], float).reshape(-1, len(STATISTICS))
+        x = np.array([statistics(t) for part in texts_of(texts) for t in part], float).reshape(-1, len(STATISTICS))
         return pa.array(sent.value.predict(x), pa.float64())
 
     return scored(text)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from streamscope.llm import (
     byte_bpe, embedding_duplicates, mixing, neighbours, personal_data, piece_counts, quality, sharding, simhash, toxicity,
 )
+from streamscope.llm.portions import numbers_of
 from streamscope.llm.tables import read_corpus
 from streamscope.session import materialize
 
@@ -70,7 +71,7 @@ def _ids_digest(ids: Column) -> Column:
 
     @F.arrow_udf("string")
     def digest(tokens: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(" ".join(map(str, t)).encode()).hexdigest() for t in tokens.to_pylist()],
+        return pa.array([hashlib.sha256(" ".join(map(str, t)).encode()).hexdigest() for t in numbers_of(tokens)],
                         pa.string())
 
     return digest(ids)

@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamscope.llm.portions import texts_of
 from streamscope.operators.components import connected_components
 from streamscope.session import materialize
 
@@ -54,7 +55,7 @@ def fingerprint(text: Column, shingle_words: int) -> Column:
 
     @F.arrow_udf("long")
     def hashed(texts: pa.Array) -> pa.Array:
-        values = np.array([simhash(t, shingle_words) for t in texts.to_pylist()], np.uint64)
+        values = np.array([simhash(t, shingle_words) for part in texts_of(texts) for t in part], np.uint64)
         return pa.array(values.view(np.int64))
 
     return hashed(text)

@@ -30,6 +30,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamscope.llm.portions import texts_of
+
 DECAY = 0.6
 ORDER = 4
 #: Positions that a subsequence may span, and characters of a word that are compared at once.
@@ -43,7 +45,7 @@ SYMBOLS = 27
 NONE = SYMBOLS**ORDER
 SPACED = re.compile(r"(?<!\S)\S(?:\s+\S(?!\S)){3,}")
 SIGNS = re.compile(r"[\W\d_]+")
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 
 
 def words(text: str) -> set[str]:
@@ -265,7 +267,7 @@ def toxicity(spark: SparkSession, text: Column, machine: ToxicWords) -> Column:
 
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
-        margins = sent.value.most_toxic(texts.to_pylist())
+        margins = [m for part in texts_of(texts) for m in sent.value.most_toxic(part)]
         return pa.array([0.0 if m is None else float(1 / (1 + np.exp(-np.clip(4 * m, -50, 50)))) for m in margins],
                         pa.float64())
 
