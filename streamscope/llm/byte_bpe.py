@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from streamscope.llm.portions import numbers_of, texts_of
+from streamscope.llm.portions import numbers_of, send_few_documents, texts_of
 
 #: The pre-tokenization pattern that belongs to the rank files.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -198,6 +198,7 @@ def read_ranks(path: str | None = None) -> bytes:
 def encode(spark: SparkSession, text: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
     """Token ids (array of int) of a text column, each match of ``pattern`` encoded by
     itself and no special tokens; a null or empty text has none."""
+    send_few_documents(spark)
     sent = spark.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("array<int>")
@@ -212,6 +213,7 @@ def encode(spark: SparkSession, text: Column, ranks: bytes, pattern: str = SPLIT
 
 def decode(spark: SparkSession, ids: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
     """The bytes that a column of token ids stands for; null and empty arrays give none."""
+    send_few_documents(spark)
     sent = spark.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("binary")

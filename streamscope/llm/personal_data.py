@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamscope.llm.portions import texts_of
+from streamscope.llm.portions import send_few_documents, texts_of
 
 KINDS = ("email", "ip", "card", "phone")
 ABSTAIN, AGAINST, FOR = 0, 1, 2
@@ -142,6 +142,7 @@ def with_candidates(docs: DataFrame, text_col: str, out: str) -> DataFrame:
         return pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)]).astype(np.int32),
                                         pa.StructArray.from_arrays(columns, ["start", "kind", "end", "votes", "base"]))
 
+    send_few_documents(docs.sparkSession)
     return docs.withColumn(out, found(F.col(text_col)))
 
 

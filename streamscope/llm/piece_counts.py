@@ -16,7 +16,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from streamscope.llm.byte_bpe import SPLIT_PATTERN, vocabulary
-from streamscope.llm.portions import texts_of
+from streamscope.llm.portions import send_few_documents, texts_of
 
 REMEMBERED = 1 << 18
 
@@ -87,6 +87,7 @@ def _counter(ranks: bytes) -> PieceCounter:
 def piece_count(spark: SparkSession, text: Column, ranks: bytes) -> Column:
     """Number of word pieces of a text column, with the tokens of a rank file as vocabulary;
     0 for null texts and texts without words."""
+    send_few_documents(spark)
     sent = spark.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("long")

@@ -5,9 +5,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 #: Characters of text that are taken apart at once; one longer text is a portion by itself.
 CHARACTERS = 1 << 20
+#: Documents that a Python worker gets at once; Spark's own default suits short rows.
+DOCUMENTS = 1000
+
+
+def send_few_documents(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to ``DOCUMENTS`` rows, so that the memory of Python
+    workers stays small next to long texts. A lower limit is left as it is."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= DOCUMENTS:
+        spark.conf.set(key, str(DOCUMENTS))
 
 
 def texts_of(column: pa.Array) -> Iterator[list[str | None]]:

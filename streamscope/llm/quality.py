@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamscope.llm.portions import texts_of
+from streamscope.llm.portions import send_few_documents, texts_of
 
 STATISTICS = ("log_words", "word_length", "distinct_words", "top_word", "repeated_words", "letters", "upper",
               "digits", "white", "points", "pipes", "marks", "other_signs", "distinct_lines", "line_words", "long_words")
@@ -120,6 +120,7 @@ def labelled_statistics(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
 def quality(spark: SparkSession, text: Column, model: Trees) -> Column:
     """Probability that a text has quality label 1; null texts count as empty, and empty ones
     are scored like any other."""
+    send_few_documents(spark)
     sent = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamscope.llm.portions import texts_of
+from streamscope.llm.portions import send_few_documents, texts_of
 from streamscope.operators.components import connected_components
 from streamscope.session import materialize
 
@@ -100,6 +100,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     if max_bits not in (0, 1, 2):
         raise ValueError("max_bits must be 0, 1 or 2")
+    send_few_documents(docs.sparkSession)
     hashed = materialize(docs.select(F.col(id_col).alias("doc_id"),
                                      fingerprint(F.col(text_col), shingle_words).alias("fp")), "simhash")
     prints = hashed.groupBy("fp").agg(F.min("doc_id").alias("first_id"))

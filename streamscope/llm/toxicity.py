@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamscope.llm.portions import texts_of
+from streamscope.llm.portions import send_few_documents, texts_of
 
 DECAY = 0.6
 ORDER = 4
@@ -45,7 +45,7 @@ SYMBOLS = 27
 NONE = SYMBOLS**ORDER
 SPACED = re.compile(r"(?<!\S)\S(?:\s+\S(?!\S)){3,}")
 SIGNS = re.compile(r"[\W\d_]+")
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 17
 
 
 def words(text: str) -> set[str]:
@@ -170,12 +170,12 @@ class ToxicWords:
 
 def _solve(features: np.ndarray, target: np.ndarray, cost: np.ndarray, steps: int = 30) -> tuple[np.ndarray, float]:
     """Linear machine with squared hinge loss, by Newton steps on its active rows."""
-    x = np.hstack([features, np.ones((len(features), 1))])
+    x = np.hstack([features, np.ones((len(features), 1))]).astype(np.float32)
     w, ridge = np.zeros(x.shape[1]), np.eye(x.shape[1])
     ridge[-1, -1] = 1e-6
     for _ in range(steps):
         on = target * (x @ w) < 1
-        a = x[on] * cost[on, None]
+        a = (x[on] * cost[on, None]).astype(float)
         new = np.linalg.solve(ridge + a.T @ x[on], a.T @ target[on])
         if np.abs(new - w).max() < 1e-6:
             break
@@ -241,7 +241,7 @@ def train(sentences: list[tuple[str, int]], landmarks: int = 120, passes: int =
 
 
 def labelled_sentences(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       max_documents: int = 3000, max_sentences: int = 25_000) -> list[tuple[str, int]]:
+                       max_documents: int = 3000, max_sentences: int = 16_000) -> list[tuple[str, int]]:
     """A training sample: distinct sentences of up to ``max_documents`` toxic and as many
     clean documents, up to ``max_sentences`` of each kind, chosen by hash. A sentence that
     clean documents share counts as clean; one of over 2,000 characters is cut. ``labels`` has ``doc_id`` and ``toxic``."""
@@ -263,6 +263,7 @@ def labelled_sentences(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
 def toxicity(spark: SparkSession, text: Column, machine: ToxicWords) -> Column:
     """Probability-like score of a text column, from 0 to 1; 0.5 and more means toxic. Null
     texts and texts without words score 0."""
+    send_few_documents(spark)
     sent = spark.sparkContext.broadcast(machine)
 
     @F.arrow_udf("double")
