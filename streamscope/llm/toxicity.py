@@ -198,11 +198,11 @@ def _suspicious(toxic: list[str], clean: list[str]) -> dict[str, float]:
               for w, n in bad.items() if n > 1 and share < 1 and len(w) <= WINDOW
               # Very common words reach all their contexts early and say little.
               and n * (1 - share) > 5 * good[w] * share}
-    level = min(5.0, 0.5 * max(excess.values(), default=0.0))
+    level = min(4.5, 0.5 * max(excess.values(), default=0.0))
     return {w: z for w, z in excess.items() if z >= level > 0}
 
 
-def train(sentences: list[tuple[str, int]], landmarks: int = 120, passes: int = 3) -> ToxicWords:
+def train(sentences: list[tuple[str, int]], landmarks: int = 120, passes: int = 2) -> ToxicWords:
     """Fit on (sentence, label of its document). Without toxic or clean sentences, or without
     any word typical of toxic documents, the result finds nothing toxic."""
     ranks = _suspicious([s for s, y in sentences if y], [s for s, y in sentences if not y])
@@ -241,7 +241,7 @@ def train(sentences: list[tuple[str, int]], landmarks: int = 120, passes: int =
 
 
 def labelled_sentences(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       max_documents: int = 3000, max_sentences: int = 16_000) -> list[tuple[str, int]]:
+                       max_documents: int = 3000, max_sentences: int = 24_000) -> list[tuple[str, int]]:
     """A training sample: distinct sentences of up to ``max_documents`` toxic and as many
     clean documents, up to ``max_sentences`` of each kind, chosen by hash. A sentence that
     clean documents share counts as clean; one of over 2,000 characters is cut. ``labels`` has ``doc_id`` and ``toxic``."""
