@@ -24,6 +24,8 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from itertools import combinations
+from sys import intern
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -185,8 +187,14 @@ def _solve(features: np.ndarray, target: np.ndarray, cost: np.ndarray, steps: in
 
 def _contexts(sentences: list[str]) -> Counter[str]:
     """For each word, how many different words come before it. Copies of a text add none."""
-    said = [["", *(SIGNS.sub("", w) for w in s.lower().split())] for s in sentences]
-    return Counter(START + w for w in (w for _, w in {pair for ws in said for pair in zip(ws, ws[1:])}) if w)
+    seen: dict[str, set[int]] = {}
+    for sentence in sentences:
+        before = 0
+        for word in sentence.lower().split():
+            word = SIGNS.sub("", word)
+            seen.setdefault(word, set()).add(before)
+            before = crc32(word.encode())
+    return Counter({START + w: len(contexts) for w, contexts in seen.items() if w})
 
 
 def _suspicious(toxic: list[str], clean: list[str]) -> dict[str, float]:
@@ -206,7 +214,8 @@ def train(sentences: list[tuple[str, int]], landmarks: int = 120, passes: int =
     """Fit on (sentence, label of its document). Without toxic or clean sentences, or without
     any word typical of toxic documents, the result finds nothing toxic."""
     ranks = _suspicious([s for s, y in sentences if y], [s for s, y in sentences if not y])
-    toxic, clean = ([{p for w in words(s) for p in _windows(w)} for s, y in sentences if y == label]
+    # Equal words share one string, which keeps the sample small in memory.
+    toxic, clean = ([{intern(p) for w in words(s) for p in _windows(w)} for s, y in sentences if y == label]
                     for label in (1, 0))
     machine = ToxicWords([], np.zeros(0), -1.0)
     if not ranks or not any(clean):
