@@ -13,6 +13,7 @@ from streamscope.functions.columns import is_blank, strip_ws, trimmed_id
 from streamscope.operators.changes import final_keys, sequential_outcomes
 from streamscope.operators.versions import write_next
 from streamscope.plans.groups import member_ids
+from streamscope.session import delivered, fresh_dir
 from streamscope.sources.tables import Tables
 
 ROLES = ("prt", "trackers")
@@ -24,6 +25,14 @@ def form_requests(changes: DataFrame, form: str) -> DataFrame:
     return changes.where(F.col("form") == form).distinct()
 
 
+def _saved(spark: SparkSession, changed: tuple[DataFrame, DataFrame], out: str | None, table: str) -> DataFrame:
+    """Write the changed table as the next version under ``out`` (by default a new folder) and
+    return the outcomes."""
+    outcomes, rows = changed
+    write_next(rows, out or fresh_dir(spark, table))
+    return outcomes
+
+
 def _known_action() -> Column:
     return F.col("action").isin("add", "delete")
 
@@ -49,10 +58,11 @@ def member_changes(group_members: DataFrame, changes: DataFrame) -> tuple[DataFr
     return outcomes.select("seq", "group_name", "role", "member_id", "action", "outcome"), table
 
 
-def member_change_apply(spark: SparkSession, base: str) -> DataFrame:
-    """Outcome per member add or delete request, applied in submission order."""
+def member_change_apply(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Outcome per member add or delete request, applied in submission order.
+    The changed table is written to ``out`` as its next version."""
     t = Tables(spark, base)
-    return member_changes(t.group_members, t.change_requests)[0]
+    return _saved(spark, member_changes(t.group_members, t.change_requests), out, "group_members")
 
 
 # -- groups --------------------------------------------------------------------------
@@ -70,10 +80,11 @@ def group_changes(group_members: DataFrame, changes: DataFrame) -> tuple[DataFra
     return outcomes.select("seq", "group_name", "action", "outcome"), kept.unionByName(fresh)
 
 
-def group_change_apply(spark: SparkSession, base: str) -> DataFrame:
-    """Outcome per group creation or deletion; a deleted group loses its members."""
+def group_change_apply(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Outcome per group creation or deletion; a deleted group loses its members.
+    The changed table is written to ``out`` as its next version."""
     t = Tables(spark, base)
-    return group_changes(t.group_members, t.change_requests)[0]
+    return _saved(spark, group_changes(t.group_members, t.change_requests), out, "group_members")
 
 
 # -- brands and trackers -------------------------------------------------------------
@@ -103,10 +114,11 @@ def brand_changes(brands: DataFrame, changes: DataFrame) -> tuple[DataFrame, Dat
         "business_unit", "brand", "release_id")
 
 
-def brand_change_apply(spark: SparkSession, base: str) -> DataFrame:
-    """Outcome per brand insert or delete; existing brands keep their release id."""
+def brand_change_apply(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Outcome per brand insert or delete; existing brands keep their release id.
+    The changed table is written to ``out`` as its next version."""
     t = Tables(spark, base)
-    return brand_changes(t.brands, t.change_requests)[0]
+    return _saved(spark, brand_changes(t.brands, t.change_requests), out, "brands")
 
 
 def tracker_changes(trackers: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -118,10 +130,11 @@ def tracker_changes(trackers: DataFrame, changes: DataFrame) -> tuple[DataFrame,
     return outcomes.select("seq", "tracker", "server_code", "action", "outcome"), table
 
 
-def tracker_change_apply(spark: SparkSession, base: str) -> DataFrame:
-    """Outcome per tracker insert or delete; existing trackers keep their server code."""
+def tracker_change_apply(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Outcome per tracker insert or delete; existing trackers keep their server code.
+    The changed table is written to ``out`` as its next version."""
     t = Tables(spark, base)
-    return tracker_changes(t.trackers, t.change_requests)[0]
+    return _saved(spark, tracker_changes(t.trackers, t.change_requests), out, "trackers")
 
 
 # -- hosts ---------------------------------------------------------------------------
@@ -176,10 +189,12 @@ def renamed_hosts(hosts: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def host_rename_apply(spark: SparkSession, base: str) -> DataFrame:
-    """Inventory after applying valid rename requests."""
+def host_rename_apply(spark: SparkSession, base: str, out: str | None = None, misses: str | None = None) -> DataFrame:
+    """Inventory after applying valid rename requests, written to ``out`` as its next version.
+    Requests that found no host are written to ``misses``."""
     t = Tables(spark, base)
-    return renamed_hosts(t.hosts, t.change_requests).drop("_renamed", "_old_host")
+    rename_misses(t.hosts, t.change_requests).write.json(misses or fresh_dir(spark, "rename-misses"))
+    return delivered(renamed_hosts(t.hosts, t.change_requests).drop("_renamed", "_old_host"), write_next, out, "hosts")
 
 
 def rename_misses(hosts: DataFrame, changes: DataFrame) -> DataFrame:
@@ -205,10 +220,11 @@ def host_deletions(hosts: DataFrame, changes: DataFrame) -> tuple[DataFrame, Dat
     return outcomes, hosts.join(gone, ["monitor", "hostid"], "left_anti")
 
 
-def host_delete_apply(spark: SparkSession, base: str) -> DataFrame:
-    """Outcome per host deletion by IP, applied in order."""
+def host_delete_apply(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Outcome per host deletion by IP, applied in order.
+    The changed table is written to ``out`` as its next version."""
     t = Tables(spark, base)
-    return host_deletions(t.hosts, t.change_requests)[0]
+    return _saved(spark, host_deletions(t.hosts, t.change_requests), out, "hosts")
 
 
 def _literal_replacement(col: Column) -> Column:
@@ -237,10 +253,13 @@ def rewrite_agent_configs(renamed: DataFrame, profile: DataFrame | None = None)
     return changed.select("hostid", "monitor", "host", agent.alias("agent_conf"), coll.alias("collector_conf"))
 
 
-def agent_config_rewrite(spark: SparkSession, base: str) -> DataFrame:
-    """Rewritten agent and collector configs of the hosts a rename changes."""
+def agent_config_rewrite(spark: SparkSession, base: str, profile: DataFrame | None = None,
+                         out: str | None = None) -> DataFrame:
+    """Rewritten agent and collector configs of the hosts a rename changes, written to ``out``
+    by monitor. ``profile`` is that of ``rewrite_agent_configs``."""
     t = Tables(spark, base)
-    return rewrite_agent_configs(renamed_hosts(t.hosts, t.change_requests))
+    return delivered(rewrite_agent_configs(renamed_hosts(t.hosts, t.change_requests), profile), write_agent_configs, out,
+                     "configs")
 
 
 def write_agent_configs(configs: DataFrame, path: str) -> None:

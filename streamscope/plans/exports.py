@@ -13,6 +13,7 @@ from streamscope.plans.brands import brand_report_of
 from streamscope.plans.fleet import vod_report_of
 from streamscope.plans.groups import resource_group_report_of
 from streamscope.plans.trackers import tracker_report_of
+from streamscope.session import delivered
 from streamscope.sources.tables import Tables
 
 VOD_HOST = "MFC_Info"
@@ -68,18 +69,22 @@ def _to_destinations(items: DataFrame, destinations: tuple[str, ...]) -> DataFra
     return items.select(F.explode(F.array(*[F.lit(d) for d in destinations])).alias("destination"), "*")
 
 
-def metric_export_vod(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Eight on-demand metric items for each of the two monitoring destinations."""
+def metric_export_vod(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF,
+                      out: str | None = None) -> DataFrame:
+    """Eight on-demand metric items for each of the two monitoring destinations, written to
+    ``out`` as one item set per destination."""
     t = Tables(spark, base)
     rep = vod_report_of(t.vod_server_stat, t.vod_tracker_stat, as_of).where(F.col("metric") != "vod_tracker_users")
     key = F.regexp_replace(F.col("metric"), r"^(pm|mrt)_", "$1.")
     items = rep.select(F.lit(VOD_HOST).alias("host"), key.alias("key"), F.col("value"))
-    return _to_destinations(items, VOD_DESTINATIONS).select("destination", "host", "key", "value")
+    items = _to_destinations(items, VOD_DESTINATIONS).select("destination", "host", "key", "value")
+    return delivered(items, write_metric_items, out, "metric-items")
 
 
 def metric_export_brand(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF,
-                        units: tuple[str, ...] = UNITS) -> DataFrame:
-    """Bandwidth and users items per brand listed under each unit, for both destinations."""
+                        units: tuple[str, ...] = UNITS, out: str | None = None) -> DataFrame:
+    """Bandwidth and users items per brand listed under each unit, for both destinations,
+    written to ``out`` as one item set per destination."""
     t = Tables(spark, base)
     rep = brand_report_of(t.brands, t.aggregated_bandwidth_users, as_of).select("brand", "bandwidth_gbps", "users")
     listed = t.brands.where(F.col("business_unit").isin(*units)).select("business_unit", "brand").distinct()
@@ -89,7 +94,8 @@ def metric_export_brand(spark: SparkSession, base: str, as_of: datetime = DEFAUL
         F.struct(F.concat(name, F.lit(".bandwidth")).alias("key"), F.col("bandwidth_gbps").alias("value")),
         F.struct(F.concat(name, F.lit(".users")).alias("key"), F.col("users").cast("double").alias("value")),
     )).alias("i")).select("host", "i.key", "i.value")
-    return _to_destinations(items, LIVE_DESTINATIONS).select("destination", "host", "key", "value")
+    items = _to_destinations(items, LIVE_DESTINATIONS).select("destination", "host", "key", "value")
+    return delivered(items, write_metric_items, out, "metric-items")
 
 
 def write_metric_items(items: DataFrame, path: str) -> None:
@@ -121,8 +127,9 @@ def _text(*parts) -> Column:
     return F.concat(*[p if isinstance(p, Column) else F.lit(p) for p in parts])
 
 
-def report_outbox(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The four scheduled chat reports as message payloads, one row per channel."""
+def report_outbox(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """The four scheduled chat reports as message payloads, one row per channel, written to
+    ``out`` by channel."""
     t = Tables(spark, base)
     header = "SZ TIME: " + _local_time(as_of) + "\n"
     brand_values = brand_report_of(t.brands, t.aggregated_bandwidth_users, as_of).select("brand", "bandwidth_gbps", "users")
@@ -152,7 +159,7 @@ def report_outbox(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_O
     brand_gap = F.when(F.col("channel").isin(*UNITS), F.lit("\n")).otherwise(F.lit(""))
     full = channels.join(bodies, "channel", "left").select(
         "channel", _text(header, brand_gap, F.coalesce(F.col("body"), F.lit(""))).alias("text"))
-    return full.select("channel", _payload(F.col("text")).alias("payload"))
+    return delivered(full.select("channel", _payload(F.col("text")).alias("payload")), write_outbox, out, "outbox")
 
 
 def _local_time(as_of: datetime) -> str:

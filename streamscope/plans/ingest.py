@@ -8,6 +8,7 @@ batch job, a re-run, or a stream in micro-batches of any size end at the same ta
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -16,9 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamscope.operators.upsert import merge_with_provenance, provenance_columns
-import uuid
-
-from streamscope.operators.versions import read_latest, read_partitions, write_next, write_partition_versions
+from streamscope.operators.versions import read_partitions, write_partition_versions
 from streamscope.plans.status import (
     FIELDS, POINT_KEY, flatten_elements, quarantine_of_parsed, run_counts_of_parsed,
 )
@@ -51,7 +50,7 @@ PUBLIC_POINT_COLUMNS = POINT_KEY + FIELDS
 
 @dataclass(frozen=True)
 class IngestPaths:
-    """Tables one ingest writes: points (versioned), quarantine and run counts (versioned)."""
+    """Tables one ingest writes: points, quarantine and run counts, all versioned by hour."""
 
     root: str
 
@@ -107,10 +106,11 @@ def upsert_points(spark: SparkSession, points_root: str, batch: DataFrame, hours
     return write_partition_versions(out, points_root, HOUR, uuid.uuid4().hex)
 
 
-def _union_versioned(spark: SparkSession, root: str, rows: DataFrame, keys: list[str]) -> str:
-    existing = read_latest(spark, root, rows.schema)
+def _add_rows(spark: SparkSession, root: str, rows: DataFrame, keys: list[str], hours: list[str]) -> None:
+    """Add rows that the table lacks, rewriting only the poll hours that ``rows`` touch."""
+    existing = read_partitions(spark, root, HOUR, rows.schema, hours)
     merged = existing.unionByName(rows).dropDuplicates(keys)
-    return write_next(merged, root)
+    write_partition_versions(merged.withColumn(HOUR, _hour("polled_at")), root, HOUR, uuid.uuid4().hex)
 
 
 def ingest_snapshots(spark: SparkSession, snapshots: DataFrame, paths: IngestPaths) -> None:
@@ -119,11 +119,11 @@ def ingest_snapshots(spark: SparkSession, snapshots: DataFrame, paths: IngestPat
     parsed = parsed_bodies(snapshots.select("snapshot_id", "feed", "polled_at", "body")).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        _union_versioned(spark, paths.quarantine, quarantine_of_parsed(parsed), ["snapshot_id", "element", "reason"])
-        _union_versioned(spark, paths.counts, run_counts_of_parsed(parsed), ["snapshot_id"])
-        # Point time is the poll minute, so the touched hours come from the poll times.
-        hours = [r[0] for r in parsed.where(F.col("data").isNotNull()).select(
-            _hour("polled_at").alias("h")).distinct().collect()]
+        # Point time is the poll minute, so all three tables change in the hours of the polls.
+        hours = [r[0] for r in parsed.select(_hour("polled_at").alias("h")).distinct().collect()]
+        _add_rows(spark, paths.quarantine, quarantine_of_parsed(parsed, keep=("polled_at",)),
+                  ["snapshot_id", "element", "reason"], hours)
+        _add_rows(spark, paths.counts, run_counts_of_parsed(parsed), ["snapshot_id"], hours)
         upsert_points(spark, paths.points, tagged_points(elements_of(parsed)), hours)
     finally:
         parsed.unpersist()
@@ -134,6 +134,12 @@ def read_points(spark: SparkSession, points_root: str) -> DataFrame:
     return read_partitions(spark, points_root, HOUR, POINTS_SCHEMA).select(*PUBLIC_POINT_COLUMNS)
 
 
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantined bodies and elements of all ingests into ``root``."""
+    schema = "polled_at timestamp, snapshot_id long, element int, reason string, raw string"
+    return read_partitions(spark, root, HOUR, schema)
+
+
 def status_snapshot_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Ingest every landed snapshot into an empty points table and return that table."""
     paths = IngestPaths(fresh_dir(spark, "status-ingest"))

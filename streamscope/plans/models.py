@@ -50,13 +50,15 @@ def server_anomaly_scores(spark: SparkSession, base: str, threshold: float = ANO
         "fleet", "server_id", "minute", "bandwidth", "baseline", "mad", "score", "anomalous")
 
 
-def linear_forecast(series: DataFrame, keys: list[str], value: str, horizon: int, history: int) -> DataFrame:
-    """Least-squares line through each key's last ``history`` minutes, extended ``horizon``
+def linear_forecast(series: DataFrame, keys: list[str], value: str, horizon: int, history: int | None = None) -> DataFrame:
+    """Least-squares line through each key's minutes (the last ``history``, if given), extended ``horizon``
     minutes past its last minute, with a band of two residual standard deviations.
     The fit needs only five sums per key."""
     last = series.groupBy(*keys).agg(F.max("minute").alias("_last"))
     x = (F.unix_micros("minute") - F.unix_micros("_last")) / F.lit(MINUTE_US)
-    recent = series.join(last, keys).withColumn("_x", x).where(F.col("_x") > -history)
+    recent = series.join(last, keys).withColumn("_x", x)
+    if history is not None:
+        recent = recent.where(F.col("_x") > -history)
     sums = recent.groupBy(*keys, "_last").agg(
         F.count(F.lit(1)).alias("n"), F.sum("_x").alias("sx"), F.sum(value).alias("sy"),
         F.sum(F.col("_x") * F.col("_x")).alias("sxx"), F.sum(F.col("_x") * F.col(value)).alias("sxy"))
@@ -76,8 +78,10 @@ def linear_forecast(series: DataFrame, keys: list[str], value: str, horizon: int
         F.col("n").alias("fitted_minutes"))
 
 
-def fleet_bandwidth_forecast(spark: SparkSession, base: str, horizon: int = 30, history: int = 60) -> DataFrame:
-    """Per fleet, forecast minute bandwidth totals (Gbps) for the next ``horizon`` minutes."""
+def fleet_bandwidth_forecast(spark: SparkSession, base: str, horizon: int = 30,
+                             history: int | None = None) -> DataFrame:
+    """Per fleet, forecast minute bandwidth totals (Gbps) for the next ``horizon`` minutes,
+    from the whole series or its last ``history`` minutes."""
     totals = fleet_minute_totals_of(Tables(spark, base).vod_server_stat).where(F.col("bandwidth_gbps").isNotNull())
     # Spikes of a single server would swing a least-squares line; fit on the normal minutes.
     normal = anomaly_scores(totals.select("fleet", "minute", "bandwidth_gbps"), ["fleet"], "bandwidth_gbps").where(

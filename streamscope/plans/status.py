@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamscope.functions.columns import (
-    explicit_null, is_nonempty_object, is_object, json_kind, minute_of, tag_value,
+    explicit_null, is_blank, is_nonempty_object, is_object, json_kind, minute_of, tag_value,
     variant_double, variant_path, variant_string,
 )
 from streamscope.sources.status import elements_outer, parsed_bodies, snapshot_elements
@@ -45,11 +45,13 @@ def _rejection(el: Column) -> Column:
 
 
 def _blank_to_null(col: Column) -> Column:
-    return F.when(F.trim(col) != "", col)
+    return F.when(~is_blank(col), col)
 
 
 def _status_true(el: Column, base: str) -> Column:
-    return F.coalesce(variant_double(el, f"{base}.status") == 0, F.lit(False))
+    """True only for the number 0; a status in quotes or a boolean is none."""
+    status = variant_path(el, f"{base}.status")
+    return F.coalesce((variant_double(status) == 0) & (json_kind(status) == "number"), F.lit(False))
 
 
 def flatten_elements(elements: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -102,13 +104,13 @@ def status_quarantine_of(snapshots: DataFrame) -> DataFrame:
     return quarantine_of_parsed(parsed_bodies(snapshots))
 
 
-def quarantine_of_parsed(parsed: DataFrame) -> DataFrame:
+def quarantine_of_parsed(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     rows = elements_outer(parsed)
     element_reason = F.when(F.col("element").isNotNull(), _rejection(F.col("el")))
     reason = F.when(F.col("bad_body"), F.lit("bad_body")).otherwise(element_reason)
     raw = F.when(F.col("bad_body"), F.substring("body", 1, RAW_CHARS)).otherwise(
         F.substring(F.to_json(F.col("el")), 1, RAW_CHARS))
-    return rows.select("snapshot_id", "element", reason.alias("reason"), raw.alias("raw")).where(
+    return rows.select(*keep, "snapshot_id", "element", reason.alias("reason"), raw.alias("raw")).where(
         F.col("reason").isNotNull())
 
 

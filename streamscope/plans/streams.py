@@ -15,6 +15,7 @@ from streamscope.operators.runs import islands
 from streamscope.operators.timeseries import bucket_explode
 from streamscope.plans.ingest import PUBLIC_POINT_COLUMNS, batch_points
 from streamscope.plans.status import FIELDS, POINT_KEY, TAGS, status_flatten_of
+from streamscope.session import delivered
 from streamscope.sources.tables import Tables
 
 OUTAGE_SILENCE_MINUTES = 5
@@ -121,8 +122,10 @@ def _escape_tag(col: Column) -> Column:
 
 
 def _number(col: Column) -> Column:
-    # Fixed-point text with trailing zeros removed: never scientific notation.
-    text = F.format_string("%.10f", col)
+    # Fixed-point text with trailing zeros removed: never scientific notation. A double has at
+    # most 17 digits, which the shorter form holds from a thousandth up.
+    text = F.when((F.abs(col) >= 1e-3) | (col == 0), F.format_string("%.20f", col)).otherwise(
+        F.format_string("%.345f", col))
     return F.regexp_replace(F.regexp_replace(text, r"0+$", ""), r"\.$", "")
 
 
@@ -134,7 +137,7 @@ def line_protocol_of(points: DataFrame, measurement: str = "stream_status") -> D
     for f, kind in zip(FIELDS, ["s"] * 4 + ["b"] * 2 + ["d"] * 10):
         c = F.col(f)
         if kind == "s":
-            v = F.concat(F.lit('"'), F.replace(F.replace(c, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"')), F.lit('"'))
+            v = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('\\"')), F.lit('"'))
         elif kind == "b":
             v = F.when(c, F.lit("t")).otherwise(F.lit("f"))
         else:
@@ -146,9 +149,10 @@ def line_protocol_of(points: DataFrame, measurement: str = "stream_status") -> D
     return points.select("stream_id", "time", F.concat_ws(" ", head, fields, ns).alias("line"))
 
 
-def line_protocol_export(spark: SparkSession, base: str, measurement: str = "stream_status") -> DataFrame:
-    """The ingested stream points as line-protocol text lines."""
-    return line_protocol_of(_points(Tables(spark, base)), measurement)
+def line_protocol_export(spark: SparkSession, base: str, measurement: str = "stream_status",
+                         out: str | None = None) -> DataFrame:
+    """The ingested stream points as line-protocol text lines, written to ``out`` as text."""
+    return delivered(line_protocol_of(_points(Tables(spark, base)), measurement), write_line_protocol, out, "lines")
 
 
 def write_line_protocol(lines: DataFrame, path: str) -> None:

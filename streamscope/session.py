@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,6 +67,14 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def delivered(df: DataFrame, write: Callable[[DataFrame, str], object], out: str | None, purpose: str) -> DataFrame:
+    """Compute ``df`` once, hand it to ``write`` with the folder ``out`` (by default a new one
+    under the checkpoint root), and return the rows."""
+    rows = materialize(df, purpose)
+    write(rows, out or fresh_dir(df.sparkSession, f"{purpose}-out"))
+    return rows
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once under the checkpoint root and read it back.
 

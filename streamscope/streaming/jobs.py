@@ -3,6 +3,7 @@ source alerts and the status ingest, each checkpointed and restartable."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,7 @@ from streamscope.session import fresh_dir
 from streamscope.sources.tables import Tables
 from streamscope.streaming.alert_state import ALERT_SCHEMA, STATE_SCHEMA, alerts
 from streamscope.streaming.sources import (
-    END_MARKER, after, end_marker_stream, replay_partitions, run_available, table_stream,
+    END_MARKER, after, marker_stream, replay, replay_partitions, run_available, table_stream, write_end_marker,
 )
 
 DEFAULT_DELAY = minutes(30)
@@ -49,19 +50,19 @@ def fleet_totals_stream(rows: DataFrame, delay: timedelta = DEFAULT_DELAY) -> Da
         to_gbps(F.col("_bw")).alias("bandwidth_gbps"), F.coalesce(F.col("_users"), F.lit(0)).cast("long").alias("users"))
 
 
-def _vod_replay(spark: SparkSession, base: str, root: str, delay: timedelta) -> DataFrame:
-    data = table_stream(spark, base, "vod_server_stat")
-    marker = end_marker_stream(spark, "vod_server_stat", f"{root}/end", after(WINDOW_END, delay),
-                               {"fleet": END_MARKER, "server_id": END_MARKER, "env_id": "PROD", "server_brand": "all"})
-    return data.unionByName(marker)
+def _vod_replay(spark: SparkSession, base: str, root: str, delay: timedelta) -> tuple[DataFrame, Callable[[], None]]:
+    """The on-demand stats as a stream, one file per micro-batch, and how to end it."""
+    data = table_stream(spark, base, "vod_server_stat", max_files=1)
+    values = {"fleet": END_MARKER, "server_id": END_MARKER, "env_id": "PROD", "server_brand": "all"}
+    return (data.unionByName(marker_stream(spark, "vod_server_stat", f"{root}/end")),
+            lambda: write_end_marker(spark, "vod_server_stat", f"{root}/end", after(WINDOW_END, delay), values))
 
 
 def stream_fleet_totals(spark: SparkSession, base: str, delay: timedelta = DEFAULT_DELAY) -> DataFrame:
     """Replay the on-demand stats as a stream and return the appended minute totals."""
     root = fresh_dir(spark, "fleet-totals")
-    run_available(fleet_totals_stream(_vod_replay(spark, base, root, delay), delay).drop("window"),
-                  f"{root}/out", f"{root}/ckpt",
-                  state_partitions=replay_partitions(spark))
+    rows, end = _vod_replay(spark, base, root, delay)
+    replay(fleet_totals_stream(rows, delay).drop("window"), f"{root}/out", f"{root}/ckpt", end)
     return spark.read.parquet(f"{root}/out").where(F.col("fleet") != END_MARKER)
 
 
@@ -84,9 +85,9 @@ def sliding_peak_streamed(spark: SparkSession, base: str, lookback: timedelta =
                           every: timedelta = minutes(2), delay: timedelta = DEFAULT_DELAY) -> DataFrame:
     """The sliding peaks computed by the streaming job, in the backfill's tick range."""
     root = fresh_dir(spark, "sliding-peak")
-    totals = fleet_totals_stream(_vod_replay(spark, base, root, delay), delay)
-    run_available(sliding_peak_stream(totals, lookback, every, delay), f"{root}/out", f"{root}/ckpt",
-                  state_partitions=replay_partitions(spark))
+    rows, end = _vod_replay(spark, base, root, delay)
+    totals = fleet_totals_stream(rows, delay)
+    replay(sliding_peak_stream(totals, lookback, every, delay), f"{root}/out", f"{root}/ckpt", end)
     got = spark.read.parquet(f"{root}/out").where(F.col("fleet") != END_MARKER)
     first, last = WINDOW_START + lookback, WINDOW_END
     return got.where((F.col("tick") >= F.lit(first)) & (F.col("tick") <= F.lit(last)))
@@ -140,21 +141,20 @@ def stream_group_report(spark: SparkSession, base: str, delay: timedelta = DEFAU
     """Resource group peaks at every half-hour tick, from relay and tracker streams."""
     t = Tables(spark, base)
     root = fresh_dir(spark, "group-report")
-    prt = table_stream(spark, base, "prt_server_stat").where(F.col("server_brand") == "all").select(
+    prt = table_stream(spark, base, "prt_server_stat", max_files=1).where(F.col("server_brand") == "all").select(
         "time", F.lit("prt").alias("role"), "server_id", F.col("send_bw_bps").alias("bw"), F.col("online_count").alias("users"))
-    live = table_stream(spark, base, "live_tracker_stat").select(
+    live = table_stream(spark, base, "live_tracker_stat", max_files=1).select(
         "time", F.lit("trackers").alias("role"), "server_id", F.lit(None).cast("long").alias("bw"),
         F.col("online_count").alias("users"))
-    marker = end_marker_stream(spark, "live_tracker_stat", f"{root}/end", after(WINDOW_END, delay) + minutes(60),
-                               {"server_id": END_MARKER}).select(
+    marker = marker_stream(spark, "live_tracker_stat", f"{root}/end").select(
         "time", F.lit("trackers").alias("role"), "server_id", F.lit(None).cast("long").alias("bw"),
         F.col("online_count").alias("users"))
     members = _members_literal(spark, t.group_members)
     stream = group_ticks_stream(group_minutes_stream(prt.unionByName(live).unionByName(marker), members, delay),
                                 minutes(30), delay)
-    run_available(stream, f"{root}/out", f"{root}/ckpt",
-                  state_partitions=replay_partitions(spark))
-    got = spark.read.parquet(f"{root}/out")
+    replay(stream, f"{root}/out", f"{root}/ckpt", lambda: write_end_marker(
+        spark, "live_tracker_stat", f"{root}/end", after(WINDOW_END, delay) + minutes(60), {"server_id": END_MARKER}))
+    got = spark.read.schema(stream.schema).parquet(f"{root}/out")
     tick_us = int(timedelta(minutes=30).total_seconds() * 1_000_000)
     first_us = epoch_us(WINDOW_START + minutes(30))
     n = int((WINDOW_END - WINDOW_START) / minutes(30))
@@ -183,9 +183,9 @@ def dead_alerts_stream(listings: DataFrame) -> DataFrame:
 def stream_dead_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Alerts when a source turns dead, from source listings read as a stream."""
     root = fresh_dir(spark, "dead-alerts")
-    run_available(dead_alerts_stream(table_stream(spark, base, "source_listings")), f"{root}/out", f"{root}/ckpt",
-                  state_partitions=replay_partitions(spark))
-    return spark.read.parquet(f"{root}/out")
+    run_available(dead_alerts_stream(table_stream(spark, base, "source_listings", max_files=1)), f"{root}/out",
+                  f"{root}/ckpt", state_partitions=replay_partitions(spark))
+    return spark.read.schema(ALERT_SCHEMA).parquet(f"{root}/out")
 
 
 # -- status ingest -------------------------------------------------------------------

@@ -9,23 +9,28 @@ own window never closes, so it never reaches the output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamscope.sources.tables import SCHEMAS
+from streamscope.sources.tables import SCHEMAS, table_path
 
 END_MARKER = "__end_of_replay__"
 
 
 def table_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the files of one table in a folder of tables (``<name>.parquet`` or
-    ``<name>*.parquet`` parts), oldest file first."""
-    r = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream one table of a folder of tables, oldest file first: the files in the folder
+    ``<name>.parquet``, or the single files ``<name>*.parquet``."""
+    r = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(base)
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base, name))
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        return r.parquet(path.toString())
+    return r.option("pathGlobFilter", f"{name}*.parquet").parquet(base)
 
 
 def marker_stream(spark: SparkSession, name: str, folder: str) -> DataFrame:
@@ -51,14 +56,6 @@ def write_end_marker(spark: SparkSession, name: str, folder: str, at: datetime,
     spark.range(1).select(*cols).coalesce(1).write.mode("append").parquet(folder)
 
 
-def end_marker_stream(spark: SparkSession, name: str, folder: str, at: datetime,
-                      values: dict[str, object]) -> DataFrame:
-    """Marker stream with its marker already landed: for replays that run in one go."""
-    stream = marker_stream(spark, name, folder)
-    write_end_marker(spark, name, folder, at, values)
-    return stream
-
-
 def run_available(df: DataFrame, out: str, checkpoint: str, mode: str = "append", fmt: str = "parquet",
                   state_partitions: int | None = None):
     """Run a streaming query over everything available now into a file sink; the sink's
@@ -81,6 +78,15 @@ def run_available(df: DataFrame, out: str, checkpoint: str, mode: str = "append"
     return q
 
 
+def replay(df: DataFrame, out: str, checkpoint: str, land_marker: Callable[[], None]) -> None:
+    """Read everything that is there, then land the end marker and let it close what is open.
+    The marker moves the watermark, so it must not come before any of the data."""
+    partitions = replay_partitions(df.sparkSession)
+    run_available(df, out, checkpoint, state_partitions=partitions)
+    land_marker()
+    run_available(df, out, checkpoint, state_partitions=partitions)
+
+
 def replay_partitions(spark: SparkSession) -> int:
     """State partitions for a replay: one per core of the cluster."""
     return spark.sparkContext.defaultParallelism

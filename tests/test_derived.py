@@ -122,7 +122,7 @@ def test_line_protocol_from_points(spark, sf001):
             if isinstance(v, bool):
                 fields.append(f"{f}={'t' if v else 'f'}")
             elif isinstance(v, str):
-                fields.append(f'{f}="' + v.replace("\\", "\\\\").replace('"', '\\"') + '"')
+                fields.append(f'{f}="' + v.replace('"', '\\"') + '"')
             else:
                 fields.append(f"{f}={_num(v)}")
         ns = (p.time.replace(tzinfo=UTC) - datetime(1970, 1, 1, tzinfo=UTC)) // timedelta(microseconds=1) * 1000

@@ -55,7 +55,7 @@ def test_stream_ingest_survives_restart_and_equals_batch(spark, sf001):
     os.link(files[2], os.path.join(landing, os.path.basename(files[2])))
     jobs.status_ingest_stream(table_stream(spark, landing, "status_snapshots", max_files=1), paths, root + "/ckpt")
     same(read_points(spark, paths.points), ingest.ingested_points(spark, sf001))
-    q = spark.read.parquet(read_latest_path(spark, paths.quarantine))
+    q = ingest.read_quarantine(spark, paths.quarantine)
     assert q.count() == status.status_quarantine(spark, sf001).count()
 
 

@@ -46,3 +46,33 @@ def test_config_texts_and_table_versions(spark, sf001):
     assert committed_versions(spark, root) == [1, 2] and latest_path(spark, root) == second != first
     same(spark.read.parquet(second), table)
     same(spark.read.parquet(first), t.group_members)
+
+
+def new(name):
+    return tempfile.mkdtemp(prefix="job-") + "/" + name
+
+
+def test_jobs_write_what_they_return(spark, sf001):
+    for job, read in ((exports.metric_export_vod, spark.read.json), (exports.metric_export_brand, spark.read.json),
+                      (exports.report_outbox, spark.read.json)):
+        rows = job(spark, sf001, out=(out := new("rows")))
+        same(read(out).select(*rows.columns), rows)
+    lines = streams.line_protocol_export(spark, sf001, out=(out := new("lines")))
+    same(spark.read.text(out).toDF("line"), lines.select("line"))
+    t = Tables(spark, sf001)
+    for job, table in ((edits.member_change_apply, edits.member_changes(t.group_members, t.change_requests)[1]),
+                       (edits.group_change_apply, edits.group_changes(t.group_members, t.change_requests)[1]),
+                       (edits.brand_change_apply, edits.brand_changes(t.brands, t.change_requests)[1]),
+                       (edits.tracker_change_apply, edits.tracker_changes(t.trackers, t.change_requests)[1]),
+                       (edits.host_delete_apply, edits.host_deletions(t.hosts, t.change_requests)[1])):
+        assert job(spark, sf001, out=(out := new("table"))).count()
+        same(spark.read.parquet(latest_path(spark, out)), table)
+    hosts = edits.host_rename_apply(spark, sf001, out=(out := new("hosts")), misses=(misses := new("misses")))
+    same(spark.read.parquet(latest_path(spark, out)), hosts)
+    want = edits.rename_misses(t.hosts, t.change_requests)
+    assert spark.read.schema(want.schema).json(misses).exceptAll(want).count() == 0
+    profile = spark.createDataFrame([(m.monitor, "made.up.example") for m in t.hosts.select("monitor").distinct().collect()],
+                                    "monitor string, server string")
+    configs = edits.agent_config_rewrite(spark, sf001, profile, out=(out := new("configs")))
+    same(spark.read.schema(configs.schema).json(out).select(*configs.columns), configs)
+    assert all("made.up.example" in r.agent_conf for r in configs.where("agent_conf like '%Server=%'").collect())
