@@ -6,7 +6,7 @@ version (never over the table being read).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamscope.functions.columns import is_blank, strip_ws, trimmed_id
@@ -202,11 +202,35 @@ def rename_misses(hosts: DataFrame, changes: DataFrame) -> DataFrame:
     return host_lookups(hosts, changes).where(~F.col("found")).select("seq", "monitor", "ip", "hostname")
 
 
+def rename_outcomes(hosts: DataFrame, changes: DataFrame) -> DataFrame:
+    """What became of every rename line: renamed (and which name it replaced, and whether it
+    is still in force), missing or invalid."""
+    who = changes.where("form = 'hostname'").select("seq", "submitted_by").distinct()
+    first = hosts.groupBy("monitor", "ip").agg(F.min(F.struct("hostid", "host")).alias("found"))
+    looked_up = (validated_host_requests(changes).join(who, "seq").join(first, ["monitor", "ip"], "left")
+                 .select("seq", "submitted_by", "monitor", "ip", "hostname", "status", "found.*"))
+    by_host = Window.partitionBy("monitor", "hostid").orderBy("seq")
+    renamed = looked_up.where("hostid is not null").select(
+        "seq", "submitted_by", "monitor", "ip", "hostname", F.lit("renamed").alias("outcome"), "hostid",
+        F.lag("hostname", 1).over(by_host).alias("before"), "host", F.lead("seq").over(by_host).isNull().alias("in_force"))
+    others = looked_up.where("hostid is null").select(
+        "seq", "submitted_by", "monitor", "ip", "hostname",
+        F.when(F.col("status") == "invalid", "invalid").otherwise("missing").alias("outcome"), "hostid",
+        F.lit(None).cast("string").alias("previous_host"), F.lit(False).alias("in_force"))
+    return renamed.withColumn("previous_host", F.coalesce("before", "host")).select(*others.columns).unionByName(others)
+
+
+def host_rename_audit(spark: SparkSession, base: str, failures: str | None = None) -> DataFrame:
+    """Outcome of every submitted rename line, for operators. Missing hosts and invalid lines
+    are also written to ``failures`` as a report of their own."""
+    t = Tables(spark, base)
+    return delivered(rename_outcomes(t.hosts, t.change_requests),
+                     lambda rows, path: rows.where("outcome != 'renamed'").write.json(path), failures, "rename-failures")
+
+
 def host_deletions(hosts: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(outcomes, reduced inventory). The k-th request for a monitor and IP deletes the
     k-th smallest hostid holding that IP, since each request removes the smallest left."""
-    from pyspark.sql import Window
-
     reqs = form_requests(changes, "host_delete").select(
         "seq", F.col("scope").alias("monitor"), strip_ws(F.col("value")).alias("ip")).where(
         F.col("ip").isNotNull() & (F.col("ip") != ""))
@@ -262,6 +286,38 @@ def agent_config_rewrite(spark: SparkSession, base: str, profile: DataFrame | No
                      "configs")
 
 
+def config_drift(hosts: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+    """Settings of agent and collector texts that differ from the inventory or are not set.
+    Of several lines for a setting the last counts; ``profile`` is that of
+    ``rewrite_agent_configs``."""
+    texts = hosts.select("monitor", "hostid", "host", "agent_conf", "collector_conf").distinct()
+    server = F.concat("monitor", F.lit(".example.invalid"))
+    if profile is not None:
+        texts, server = texts.join(profile, "monitor", "left"), F.coalesce("server", server)
+
+    def last_value(lines: Column, prefix: str) -> Column:
+        line = F.get(F.reverse(F.filter(lines, lambda x: x.startswith(prefix))), F.lit(0))
+        return F.substr(line, F.lit(len(prefix) + 1))
+
+    agent = F.split("agent_conf", "\r?\n", -1)
+    collector = F.transform(F.split("collector_conf", "\r?\n", -1), lambda x: F.regexp_replace(x, r"^\s+", ""))
+    unquoted = F.regexp_replace(last_value(collector, "hostname = "), r'(?s)\A"(.*)"\z', "$1")
+    checks = [("agent", "Hostname", F.col("host"), last_value(agent, "Hostname=")),
+              ("agent", "Server", server, last_value(agent, "Server=")),
+              ("agent", "ServerActive", server, last_value(agent, "ServerActive=")),
+              ("collector", "hostname", F.col("host"), unquoted)]
+    settings = F.array(*[F.struct(F.lit(file).alias("file"), F.lit(name).alias("setting"), expected.alias("expected"),
+                                  found.alias("found"), F.col(f"{file}_conf").isNotNull().alias("given"))
+                         for file, name, expected, found in checks])
+    return (texts.select("monitor", "hostid", F.inline(settings))
+            .where(F.col("given") & ~F.col("found").eqNullSafe(F.col("expected"))).drop("given"))
+
+
+def host_config_drift(spark: SparkSession, base: str, profile: DataFrame | None = None) -> DataFrame:
+    """Hosts whose agent or collector configuration disagrees with the inventory."""
+    return config_drift(Tables(spark, base).hosts, profile)
+
+
 def write_agent_configs(configs: DataFrame, path: str) -> None:
     """Write rewritten configuration texts per monitor, for delivery to the hosts."""
     configs.write.mode("errorifexists").partitionBy("monitor").json(path)

@@ -6,7 +6,7 @@ server ids; a server counts once per group and may count in several groups.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from streamscope.defaults import (
     DEFAULT_AS_OF, GROUP_TICK_FIRST, GROUP_TICK_LAST, WINDOW_END, WINDOW_START, minutes,
 )
-from streamscope.functions.columns import kth_largest, to_gbps, trimmed_id
+from streamscope.functions.columns import bucket_start, kth_largest, to_gbps, trimmed_id
 from streamscope.operators.matching import contains_matches
 from streamscope.operators.timeseries import (
     Ticks, bucket_explode, minute_firsts, minute_sums, tick_minute_firsts, window_peaks,
@@ -112,15 +112,20 @@ def group_report_history(spark: SparkSession, base: str, first: datetime = GROUP
     return group_peaks(t.group_members, t.prt_server_stat, t.live_tracker_stat, ticks)
 
 
+def edge_minutes(members: DataFrame, prt: DataFrame) -> DataFrame:
+    """Edge bandwidth and users per group and minute, where any member has a value."""
+    firsts = minute_firsts(_edge_rows(prt), ["server_id"], _edge_values())
+    groups = server_group_map(firsts, members, "prt").select("server_id", "group_name")
+    return firsts.join(groups, "server_id").groupBy("group_name", "minute").agg(
+        F.sum("edge_bandwidth").alias("edge_bandwidth"), F.sum("edge_users").alias("edge_users"))
+
+
 def group_minute_totals_of(members_raw, prt, live, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
     """Dense per-group minute series; minutes without a member value are null."""
     spark = prt.sparkSession
     members = member_ids(members_raw)
     window = lambda df: df.where((F.col("time") >= F.lit(start)) & (F.col("time") < F.lit(end)))
-    edge_firsts = minute_firsts(window(_edge_rows(prt)), ["server_id"], _edge_values())
-    edge_map = server_group_map(edge_firsts, members, "prt").select("server_id", "group_name")
-    edge = edge_firsts.join(edge_map, "server_id").groupBy("group_name", "minute").agg(
-        F.sum("edge_bandwidth").alias("edge_bandwidth"), F.sum("edge_users").alias("edge_users"))
+    edge = edge_minutes(members, window(prt))
     trk_firsts = minute_firsts(window(live), ["server_id"], _tracker_values())
     trk_map = server_group_map(trk_firsts, members, "trackers").select("server_id", "group_name")
     trk = trk_firsts.join(trk_map, "server_id").groupBy("group_name", "minute").agg(
@@ -138,6 +143,28 @@ def group_minute_totals(spark: SparkSession, base: str) -> DataFrame:
     return group_minute_totals_of(t.group_members, t.prt_server_stat, t.live_tracker_stat)
 
 
+def traffic_billing(members_raw: DataFrame, prt: DataFrame, start=WINDOW_START, end=WINDOW_END,
+                    interval=minutes(5), free_share: float = 0.05) -> DataFrame:
+    """Per group, the mean bandwidth of each interval: the highest one after the top
+    ``free_share`` of intervals is left out, the highest of all, and their mean (Gbps).
+    Minutes without traffic count as 0."""
+    in_window = prt.where((F.col("time") >= F.lit(start)) & (F.col("time") < F.lit(end)))
+    spine = group_names(members_raw).select("group_name", bucket_explode(start, end).alias("minute"))
+    intervals = (spine.join(edge_minutes(member_ids(members_raw), in_window), ["group_name", "minute"], "left")
+                 .groupBy("group_name", bucket_start(F.col("minute"), interval // timedelta(microseconds=1)).alias("interval"))
+                 .agg(F.avg(F.coalesce("edge_bandwidth", F.lit(0))).alias("bandwidth")))
+    free = int((end - start) // interval * free_share)
+    return intervals.groupBy("group_name").agg(
+        to_gbps(kth_largest(F.col("bandwidth"), free + 1)).alias("billable_gbps"),
+        to_gbps(F.max("bandwidth")).alias("peak_gbps"), to_gbps(F.avg("bandwidth")).alias("mean_gbps"))
+
+
+def group_traffic_billing(spark: SparkSession, base: str) -> DataFrame:
+    """Billable edge bandwidth of each resource group: the 95th percentile of five-minute means."""
+    t = Tables(spark, base)
+    return traffic_billing(t.group_members, t.prt_server_stat)
+
+
 def group_member_map_query(spark: SparkSession, base: str) -> DataFrame:
     """Which resource groups each reporting relay or tracker server belongs to."""
     t = Tables(spark, base)
