@@ -7,6 +7,10 @@ how far the cells lie from the query's own projections. All candidates are ranke
 exact inner product; each partition merges what its buckets found before anything is
 shuffled.
 
+Every query is first compared with a sample of the vectors. The k nearest of the sample are
+candidates themselves, and whatever ranks behind all of them cannot be among the k nearest
+of all, so buckets report only better ones.
+
 The largest inner product is made the smallest distance by one more component, which brings
 vectors to the length of the longest of about their own length, so that a few very long ones
 do not blur the rest. Large buckets are split into blocks.
@@ -106,8 +110,38 @@ def _best(query: np.ndarray, vector: np.ndarray, score: np.ndarray, k: int) -> t
     return query[rank < k], vector[rank < k], score[rank < k]
 
 
+def _with_sample(queries: DataFrame, rows: DataFrame, k: int, size: int) -> DataFrame:
+    """``queries`` with the nearest of ``size`` of the ``rows`` (``near``: ids and scores, best
+    first) and the ``k``-th of them, which others have to beat (``floor``, ``floor_id``)."""
+    sample: dict[int, tuple[list, list]] = {}
+    for row in rows.select("id", "vector", "dims").orderBy(F.xxhash64("id"), "id").limit(size).toLocalIterator():
+        ids, vectors = sample.setdefault(row.dims, ([], []))
+        ids.append(row.id)
+        vectors.append(np.array(row.vector, float))
+    sent = rows.sparkSession.sparkContext.broadcast({d: (np.array(i), np.array(v)) for d, (i, v) in sample.items()})
+
+    @F.arrow_udf("array<struct<vec_id: long, score: double>>")
+    def nearest(ids: pa.Array, vectors: pa.Array) -> pa.Array:
+        out = []
+        for query, vector in zip(ids.to_pylist(), vectors):
+            x = np.array(vector.as_py(), float)
+            others, y = sent.value.get(len(x), (np.zeros(0, np.int64), np.zeros((0, len(x)))))
+            near = y @ x
+            near[others == query] = -np.inf
+            at = np.flatnonzero(near > -np.inf)
+            score = np.einsum("ij,ij->i", np.broadcast_to(x, (len(at), len(x))), y[at])
+            _, best, score = _best(np.zeros(len(at), np.int64), others[at], score, k)
+            out.append([{"vec_id": v, "score": s} for v, s in zip(best.tolist(), score.tolist())])
+        return pa.array(out, pa.list_(pa.struct([("vec_id", pa.int64()), ("score", pa.float64())])))
+
+    last = F.get("near", F.lit(k - 1))
+    return (queries.withColumn("near", nearest("id", "vector"))
+            .withColumns({"floor": F.coalesce(last.score, F.lit(float("-inf"))), "floor_id": F.coalesce(last.vec_id, F.lit(-1))}))
+
+
 def _compare(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """``index`` and ``queries`` with (id, vector, dims, t, bucket) -> the best pairs."""
+    """``index`` and ``queries`` with (id, vector, dims, t, bucket), queries also with ``floor``
+    and ``floor_id`` -> the best pairs that do not rank behind the floor."""
     key = ["dims", "t", "bucket"]
     sizes = (index.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("ni"))
              .join(queries.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("nq")), key))
@@ -116,7 +150,7 @@ def _compare(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         own, other = ("nq", "ni") if asks else ("ni", "nq")
         return (rows.join(sizes, key).withColumn("own", F.pmod(F.xxhash64("id"), own).cast("int"))
                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-                .select("id", "vector", F.lit(asks).alias("asks"), *key, F.col("other" if asks else "own").alias("i"),
+                .select("id", "vector", "floor", "floor_id", F.lit(asks).alias("asks"), *key, F.col("other" if asks else "own").alias("i"),
                         F.col("own" if asks else "other").alias("j")))
 
     def search(groups: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
@@ -128,17 +162,22 @@ def _compare(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         for g in groups:
             asks = g["asks"].to_numpy()
             ids, x = g["id"].to_numpy(), matrix(g["vector"])
+            floor, floor_id = (g[c].to_numpy() for c in ("floor", "floor_id"))
             q, v = np.flatnonzero(asks), np.flatnonzero(~asks)
             if not len(q) or not len(v):
                 continue
             near = x[q] @ x[v].T
             near[ids[q][:, None] == ids[v][None, :]] = -np.inf
             if len(v) > k:
-                floor = np.partition(near, -k, axis=1)[:, -k]
-                near[near < (floor - 1e-9 * np.abs(floor))[:, None]] = -np.inf
-            a, b = np.nonzero(near > -np.inf)
+                kth = np.partition(near, -k, axis=1)[:, -k]
+                near[near < (kth - 1e-9 * np.abs(kth))[:, None]] = -np.inf
+            least, least_id = floor[q], floor_id[q]
+            margin = 1e-9 * np.abs(np.where(np.isfinite(least), least, 0))
+            a, b = np.nonzero((near > -np.inf) & (near >= (least - margin)[:, None]))
             # Summed row by row, so that equal vectors get equal scores.
-            held.append((ids[q[a]], ids[v[b]], np.einsum("ij,ij->i", x[q[a]], x[v[b]])))
+            score = np.einsum("ij,ij->i", x[q[a]], x[v[b]])
+            good = (score > least[a]) | (ids[v[b]] <= least_id[a])
+            held.append((ids[q[a]][good], ids[v[b]][good], score[good]))
             if sum(len(h[0]) for h in held) > HELD:
                 held = merged()
                 if len(held[0][0]) > HELD // 2:
@@ -146,8 +185,13 @@ def _compare(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         for h in merged():
             yield pa.RecordBatch.from_arrays(list(map(pa.array, h)), ["query_id", "vec_id", "score"])
 
-    pairs = map_cells(dealt(index, False).unionByName(dealt(queries, True)), [*key, "i", "j"], search,
-                      "query_id long, vec_id long, score double")
+    no_floor = {"floor": F.lit(0.0), "floor_id": F.lit(0).cast("long")}
+    pairs = map_cells(dealt(index.withColumns(no_floor), False).unionByName(dealt(queries, True)), [*key, "i", "j"],
+                      search, "query_id long, vec_id long, score double")
+    return pairs
+
+
+def _ranked(pairs: DataFrame, k: int) -> DataFrame:
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
             .withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
@@ -156,11 +200,12 @@ def _compare(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector_col: str = "embedding",
                        k: int = 20, tables: int = 6, directions: int = 7, width: float = 2.4, probes: int = 24,
-                       radius: float = 1.05, seed: int = 1) -> DataFrame:
+                       radius: float = 1.05, sample: int = 2048, seed: int = 1) -> DataFrame:
     """The ``k`` largest inner products of each query vector with others: ``query_id``, ``rank``
     from 1, ``vec_id``, ``score``; ties go to the smaller id.
 
-    Queries are the rows for which ``is_query`` holds; a query is never its own neighbour.
+    ``sample`` vectors, chosen by hash, are compared with every query first; they are held in
+    memory. Queries are the rows for which ``is_query`` holds; a query is never its own neighbour.
     Vectors that are null, all zero or hold null or non-finite components, and rows without
     an id, take no part; only vectors of one length are compared. Queries for which the
     tables offer fewer than ``k`` candidates are compared with every vector. Ids are whole
@@ -175,17 +220,21 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_
     longest = rows.groupBy("dims", "scale").agg(F.max("length").alias("longest"))
     rows = materialize(rows.join(longest, ["dims", "scale"]).drop("length", "scale"), "vectors")
 
+    floor = ["floor", "floor_id"]
+
     def hashed(part: DataFrame, count: int) -> DataFrame:
         codes = _hashed(F.col("vector"), F.col("longest"), tables, directions, width, seed, count, radius)
-        return (part.select("id", "vector", "dims", F.posexplode(codes).alias("t", "buckets"))
-                .select("id", "vector", "dims", "t", F.explode("buckets").alias("bucket")))
+        own = ["id", "vector", "dims", *(floor if count else [])]
+        return (part.select(*own, F.posexplode(codes).alias("t", "buckets"))
+                .select(*own, "t", F.explode("buckets").alias("bucket")))
 
-    queries = rows.where("asks")
-    found = materialize(_compare(hashed(rows, 0), hashed(queries, probes), k), "neighbours")
+    queries = materialize(_with_sample(rows.where("asks"), rows, k, sample), "queries")
+    sampled = queries.select(F.col("id").alias("query_id"), F.inline("near"))
+    found = materialize(_ranked(_compare(hashed(rows, 0), hashed(queries, probes), k).unionByName(sampled), k), "neighbours")
     full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
     everywhere = {"t": F.lit(-1), "bucket": F.lit(0).cast("long")}
     short = queries.join(full, "id", "left_anti")
     if short.isEmpty():
         return found
-    rest = _compare(rows.withColumns(everywhere), short.withColumns(everywhere), k)
+    rest = _ranked(_compare(rows.withColumns(everywhere), short.withColumns(everywhere), k), k)
     return found.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi").unionByName(rest)

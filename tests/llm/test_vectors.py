@@ -60,7 +60,7 @@ def test_neighbours_reach_the_recall(spark):
     rng = np.random.default_rng(2)
     ids, x = rng.permutation(3000), np.float32(rng.normal(size=(3000, 32)))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
-    got = search(spark, [(int(i), v.tolist(), 0) for i, v in zip(ids, x)] + ODD)
+    got = search(spark, [(int(i), v.tolist(), 0) for i, v in zip(ids, x)] + ODD, sample=100)
     want = exact(ids, x, np.flatnonzero(ids % 5 == 0), 20)
     assert got.keys() - {9005} == want.keys()
     hits = [len({v for _, v, _ in got[q]} & set(want[q])) for q in want]
@@ -75,3 +75,14 @@ def test_neighbours_of_few_vectors_are_all_found(spark):
     got = search(spark, [(i, v.tolist(), 0) for i, v in enumerate(x)] + [(None, [1.0, 1.0], 0)])
     assert got == {0: [(1, 1, 1.0), (2, 4, 1.0), (3, 2, 0.0), (4, 3, -3.0)]}
     assert search(spark, []) == {}
+
+
+def test_neighbours_among_many_equal_vectors_go_to_the_smallest_ids(spark):
+    rng = np.random.default_rng(3)
+    x = np.float32(rng.normal(size=(1500, 8)))
+    x[200:1200] = x[200]
+    got = search(spark, [(i, v.tolist(), 0) for i, v in enumerate(x)], sample=50)
+    score = float((x[200].astype(float) ** 2).sum())
+    better = {i for i in range(1500) if x[i].astype(float) @ x[200].astype(float) > score + 1e-6}
+    equal = [v for _, v, _ in got[1000] if v not in better]
+    assert equal == list(range(200, 200 + len(equal))) and len(got[1000]) == 20
