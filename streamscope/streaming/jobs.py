@@ -107,10 +107,10 @@ def _members_literal(spark: SparkSession, group_members: DataFrame) -> Column:
                               F.lit(r["member_id"]).alias("m")) for r in rows])
 
 
-def group_minutes_stream(samples: DataFrame, members: Column, delay: timedelta = DEFAULT_DELAY) -> DataFrame:
-    """``samples(time, role, server_id, bw, users)`` stream -> per group, role and minute
-    the sums of each server's first values."""
-    firsts = samples.withWatermark("time", _interval(delay)).groupBy(
+def group_minutes_stream(samples: DataFrame, members: Column) -> DataFrame:
+    """``samples(time, role, server_id, bw, users)`` stream with a watermark on ``time`` -> per
+    group, role and minute the sums of each server's first values."""
+    firsts = samples.groupBy(
         F.window("time", "1 minute"), "role", "server_id").agg(
         first_value(F.col("bw"), F.col("time")).alias("bw"), first_value(F.col("users"), F.col("time")).alias("users"))
     matched = F.array_distinct(F.transform(
@@ -121,7 +121,7 @@ def group_minutes_stream(samples: DataFrame, members: Column, delay: timedelta =
         F.sum("bw").alias("bw"), F.sum("users").alias("users"))
 
 
-def group_ticks_stream(minutes_df: DataFrame, every: timedelta = minutes(30), delay: timedelta = DEFAULT_DELAY) -> DataFrame:
+def group_ticks_stream(minutes_df: DataFrame, every: timedelta = minutes(30)) -> DataFrame:
     """Per group and half-hour tick t, peaks over minutes in [t - 30 min, t)."""
     edge_bw = F.when(F.col("role") == "prt", F.col("bw"))
     edge_u = F.when(F.col("role") == "prt", F.col("users"))
@@ -138,22 +138,30 @@ def group_ticks_stream(minutes_df: DataFrame, every: timedelta = minutes(30), de
 
 
 def stream_group_report(spark: SparkSession, base: str, delay: timedelta = DEFAULT_DELAY) -> DataFrame:
-    """Resource group peaks at every half-hour tick, from relay and tracker streams."""
+    """Resource group peaks at every half-hour tick, from relay and tracker streams.
+
+    Each table has a watermark and an end marker of its own: the streams advance at different
+    speeds, and a minute closes only when the slower one has passed it."""
     t = Tables(spark, base)
     root = fresh_dir(spark, "group-report")
-    prt = table_stream(spark, base, "prt_server_stat", max_files=1).where(F.col("server_brand") == "all").select(
+
+    def samples(name: str) -> DataFrame:
+        rows = table_stream(spark, base, name, max_files=1)
+        return rows.unionByName(marker_stream(spark, name, f"{root}/end/{name}")).withWatermark("time", _interval(delay))
+
+    def end() -> None:
+        at = after(WINDOW_END, delay) + minutes(60)
+        for name, values in (("prt_server_stat", {"server_brand": "all"}), ("live_tracker_stat", {})):
+            write_end_marker(spark, name, f"{root}/end/{name}", at, {"server_id": END_MARKER, **values})
+
+    prt = samples("prt_server_stat").where(F.col("server_brand") == "all").select(
         "time", F.lit("prt").alias("role"), "server_id", F.col("send_bw_bps").alias("bw"), F.col("online_count").alias("users"))
-    live = table_stream(spark, base, "live_tracker_stat", max_files=1).select(
-        "time", F.lit("trackers").alias("role"), "server_id", F.lit(None).cast("long").alias("bw"),
-        F.col("online_count").alias("users"))
-    marker = marker_stream(spark, "live_tracker_stat", f"{root}/end").select(
+    live = samples("live_tracker_stat").select(
         "time", F.lit("trackers").alias("role"), "server_id", F.lit(None).cast("long").alias("bw"),
         F.col("online_count").alias("users"))
     members = _members_literal(spark, t.group_members)
-    stream = group_ticks_stream(group_minutes_stream(prt.unionByName(live).unionByName(marker), members, delay),
-                                minutes(30), delay)
-    replay(stream, f"{root}/out", f"{root}/ckpt", lambda: write_end_marker(
-        spark, "live_tracker_stat", f"{root}/end", after(WINDOW_END, delay) + minutes(60), {"server_id": END_MARKER}))
+    stream = group_ticks_stream(group_minutes_stream(prt.unionByName(live), members), minutes(30))
+    replay(stream, f"{root}/out", f"{root}/ckpt", end)
     got = spark.read.schema(stream.schema).parquet(f"{root}/out")
     tick_us = int(timedelta(minutes=30).total_seconds() * 1_000_000)
     first_us = epoch_us(WINDOW_START + minutes(30))

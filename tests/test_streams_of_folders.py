@@ -5,6 +5,7 @@ import os
 import shutil
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +42,31 @@ def test_streams_read_folders_one_file_at_a_time(spark, sf001, folders):
     same(jobs.stream_dead_alerts(spark, folders), jobs.stream_dead_alerts(spark, sf001))
 
 
+def in_files(source, counts, newest_first=False):
+    """The tables of ``source`` again, those in ``counts`` (table: its time column and the
+    number of files) in files that landed in the order of time, or in reverse."""
+    root = tempfile.mkdtemp(prefix="files-")
+    for file in os.listdir(source):
+        column, n = counts.get(file.removesuffix(".parquet"), (None, 0))
+        if not n:
+            shutil.copy(f"{source}/{file}", root)
+            continue
+        rows = pq.read_table(f"{source}/{file}").sort_by(column)
+        os.mkdir(f"{root}/{file}")
+        for i in range(n):
+            start, end = len(rows) * i // n, len(rows) * (i + 1) // n
+            path = f"{root}/{file}/part-{i:05}.parquet"
+            pq.write_table(rows.slice(start, end - start), path)
+            at = 1_700_000_000 + (n - i if newest_first else i)
+            os.utime(path, (at, at))
+    return root
+
+
+def test_group_report_waits_for_the_table_with_more_files(spark, sf001):
+    base = in_files(sf001, {"prt_server_stat": ("time", 10), "live_tracker_stat": ("time", 2)})
+    same(jobs.stream_group_report(spark, base), groups.group_tick_backfill(spark, sf001))
+
+
 @pytest.mark.parametrize("stop", range(4))
 def test_ingest_runs_again_after_a_stop_in_a_commit(spark, sf001, monkeypatch, stop):
     snapshots = spark.read.parquet(f"{sf001}/status_snapshots.parquet")
