@@ -21,7 +21,8 @@ from streamscope.session import fresh_dir
 from streamscope.sources.tables import Tables
 from streamscope.streaming.alert_state import ALERT_SCHEMA, STATE_SCHEMA, alerts
 from streamscope.streaming.sources import (
-    END_MARKER, after, marker_stream, replay, replay_partitions, run_available, table_stream, write_end_marker,
+    END_MARKER, after, marker_stream, replay, replay_partitions, replayed_table, run_available, table_stream,
+    write_end_marker,
 )
 
 DEFAULT_DELAY = minutes(30)
@@ -51,8 +52,8 @@ def fleet_totals_stream(rows: DataFrame, delay: timedelta = DEFAULT_DELAY) -> Da
 
 
 def _vod_replay(spark: SparkSession, base: str, root: str, delay: timedelta) -> tuple[DataFrame, Callable[[], None]]:
-    """The on-demand stats as a stream, one file per micro-batch, and how to end it."""
-    data = table_stream(spark, base, "vod_server_stat", max_files=1)
+    """The on-demand stats as a stream in the order of time, and how to end it."""
+    data = replayed_table(spark, base, "vod_server_stat", f"{root}/data")
     values = {"fleet": END_MARKER, "server_id": END_MARKER, "env_id": "PROD", "server_brand": "all"}
     return (data.unionByName(marker_stream(spark, "vod_server_stat", f"{root}/end")),
             lambda: write_end_marker(spark, "vod_server_stat", f"{root}/end", after(WINDOW_END, delay), values))
@@ -146,7 +147,7 @@ def stream_group_report(spark: SparkSession, base: str, delay: timedelta = DEFAU
     root = fresh_dir(spark, "group-report")
 
     def samples(name: str) -> DataFrame:
-        rows = table_stream(spark, base, name, max_files=1)
+        rows = replayed_table(spark, base, name, f"{root}/{name}")
         return rows.unionByName(marker_stream(spark, name, f"{root}/end/{name}")).withWatermark("time", _interval(delay))
 
     def end() -> None:

@@ -5,19 +5,27 @@ moving, so every minute eventually closes. A replay of a finished table stops at
 row; to close the remaining minutes a second stream carries one marker row stamped after
 the data plus the delay, which moves the watermark past every data window. The marker's
 own window never closes, so it never reaches the output.
+
+Spark streams files by modification time, which says little about the times of the rows in a
+finished table: tasks that write in parallel end in any order. A replay therefore streams a
+copy whose files land in the order of time.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from streamscope.sources.tables import SCHEMAS, table_path
 
 END_MARKER = "__end_of_replay__"
+#: Rows in one file of a replayed table, which is one micro-batch.
+ROWS_PER_FILE = 1_000_000
 
 
 def table_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -26,6 +34,10 @@ def table_stream(spark: SparkSession, base: str, name: str, max_files: int | Non
     r = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
+    return _files_of(spark, r, base, name)
+
+
+def _files_of(spark: SparkSession, r: DataFrameReader | DataStreamReader, base: str, name: str) -> DataFrame:
     path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base, name))
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.exists(path) and fs.getFileStatus(path).isDirectory():
@@ -33,6 +45,34 @@ def table_stream(spark: SparkSession, base: str, name: str, max_files: int | Non
     return r.option("pathGlobFilter", f"{name}*.parquet").parquet(base)
 
 
+def replayed_table(spark: SparkSession, base: str, name: str, folder: str, by: str = "time",
+                   rows_per_file: int | None = None) -> DataFrame:
+    """Stream one finished table in the order of column ``by``, one file per micro-batch, from
+    a copy in the new folder ``folder``. Rows of one time share a file; rows without a time
+    come first."""
+    rows = _files_of(spark, spark.read.schema(SCHEMAS[name]), base, name)
+    files = -(-rows.count() // (rows_per_file or ROWS_PER_FILE))
+    landed = f"{folder}/landed"
+    if files <= 1:
+        rows.coalesce(1).write.option("maxRecordsPerFile", 0).parquet(landed)
+    else:
+        rows.repartitionByRange(files, by).write.option("maxRecordsPerFile", 0).parquet(f"{folder}/ranges")
+        ranges = [f.rsplit("/", 1)[1] for f in spark.read.schema(rows.schema).parquet(f"{folder}/ranges").inputFiles()]
+        for part in sorted(ranges, key=lambda f: int(f.split("-")[1])):
+            (spark.read.schema(rows.schema).parquet(f"{folder}/ranges/{part}").coalesce(1)
+             .write.mode("append").option("maxRecordsPerFile", 0).parquet(landed))
+            _let_time_pass(spark, landed)
+    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(landed)
+
+
+def _let_time_pass(spark: SparkSession, folder: str) -> None:
+    """Wait where modification times are whole seconds, so that the next file gets a later one."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    if max(f.getModificationTime() for f in files) % 1000 == 0:
+        time.sleep(1)
+
+
 def marker_stream(spark: SparkSession, name: str, folder: str) -> DataFrame:
     """Stream the end-marker folder of a replay of table ``name``. It is part of the query
     from its first run (a restarted query must keep the same sources); the marker itself is

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from streamscope.operators import versions
 from streamscope.plans import fleet, groups, ingest, listings, streams
 from streamscope.session import checkpoint_root
-from streamscope.streaming import jobs
+from streamscope.streaming import jobs, sources
+from streamscope.streaming.sources import table_stream
 from tests.test_laws import same
 
 
@@ -62,8 +63,16 @@ def in_files(source, counts, newest_first=False):
     return root
 
 
-def test_group_report_waits_for_the_table_with_more_files(spark, sf001):
+def test_group_report_waits_for_the_table_with_more_files(spark, sf001, monkeypatch):
     base = in_files(sf001, {"prt_server_stat": ("time", 10), "live_tracker_stat": ("time", 2)})
+    monkeypatch.setattr(jobs, "replayed_table", lambda session, base, name, folder: table_stream(session, base, name, 1))
+    same(jobs.stream_group_report(spark, base), groups.group_tick_backfill(spark, sf001))
+
+
+def test_replays_follow_the_time_of_rows_not_of_files(spark, sf001, monkeypatch):
+    monkeypatch.setattr(sources, "ROWS_PER_FILE", 800)
+    base = in_files(sf001, {"vod_server_stat": ("time", 6), "prt_server_stat": ("time", 4)}, newest_first=True)
+    same(jobs.stream_fleet_totals(spark, base), fleet.fleet_minute_totals(spark, sf001))
     same(jobs.stream_group_report(spark, base), groups.group_tick_backfill(spark, sf001))
 
 
