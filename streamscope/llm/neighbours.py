@@ -191,6 +191,22 @@ def _compare(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     return pairs
 
 
+def _visited(rows: DataFrame, *own: str) -> DataFrame:
+    """The columns ``own`` with each bucket (``t``, ``bucket``) of ``rows``."""
+    return (rows.select(*own, F.posexplode("buckets").alias("t", "buckets"))
+            .select(*own, "t", F.explode(F.array_distinct("buckets")).alias("bucket")))
+
+
+def _well_offered(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """``id`` of the queries whose buckets in one table hold over ``k`` of the ``rows``: ``k``
+    others and perhaps the query itself. The buckets of a table share no vector, so counting
+    them needs no pairs."""
+    key = ["dims", "t", "bucket"]
+    sizes = _visited(rows, "dims").groupBy(*key).agg(F.count("*").alias("n"))
+    return (_visited(queries, "id", "dims").join(sizes, key).groupBy("id", "t").agg(F.sum("n").alias("n"))
+            .groupBy("id").agg(F.max("n").alias("n")).where(F.col("n") > k).select("id"))
+
+
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
@@ -207,9 +223,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_
     ``sample`` vectors, chosen by hash, are compared with every query first; they are held in
     memory. Queries are the rows for which ``is_query`` holds; a query is never its own neighbour.
     Vectors that are null, all zero or hold null or non-finite components, and rows without
-    an id, take no part; only vectors of one length are compared. Queries for which the
-    tables offer fewer than ``k`` candidates are compared with every vector. Ids are whole
-    numbers; other columns are ignored, and an empty table gives an empty result.
+    an id, take no part; only vectors of one length are compared. Queries for which no single
+    table offers ``k`` candidates are compared with every vector, whatever the sample holds.
+    Ids are whole numbers; other columns are ignored, and an empty table gives an empty result.
     """
     length = F.sqrt(F.aggregate(vector_col, F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
     rows = (vectors.where(finite_vector(F.col(vector_col)) & F.col(id_col).isNotNull())
@@ -218,23 +234,19 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_
                     length.alias("length"), F.round(F.log2(length)).alias("scale")))
     # One row for each power of two that lengths have.
     longest = rows.groupBy("dims", "scale").agg(F.max("length").alias("longest"))
-    rows = materialize(rows.join(longest, ["dims", "scale"]).drop("length", "scale"), "vectors")
-
-    floor = ["floor", "floor_id"]
 
-    def hashed(part: DataFrame, count: int) -> DataFrame:
-        codes = _hashed(F.col("vector"), F.col("longest"), tables, directions, width, seed, count, radius)
-        own = ["id", "vector", "dims", *(floor if count else [])]
-        return (part.select(*own, F.posexplode(codes).alias("t", "buckets"))
-                .select(*own, "t", F.explode("buckets").alias("bucket")))
+    def codes(count: int) -> Column:
+        return _hashed(F.col("vector"), F.col("longest"), tables, directions, width, seed, count, radius)
 
-    queries = materialize(_with_sample(rows.where("asks"), rows, k, sample), "queries")
+    rows = materialize(rows.join(longest, ["dims", "scale"]).drop("length", "scale").withColumn("buckets", codes(0)), "vectors")
+    queries = materialize(_with_sample(rows.where("asks"), rows, k, sample).withColumn("buckets", codes(probes)), "queries")
     sampled = queries.select(F.col("id").alias("query_id"), F.inline("near"))
-    found = materialize(_ranked(_compare(hashed(rows, 0), hashed(queries, probes), k).unionByName(sampled), k), "neighbours")
-    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
-    everywhere = {"t": F.lit(-1), "bucket": F.lit(0).cast("long")}
-    short = queries.join(full, "id", "left_anti")
+    own = ["id", "vector", "dims"]
+    pairs = _compare(_visited(rows, *own), _visited(queries, *own, "floor", "floor_id"), k)
+    found = materialize(_ranked(pairs.unionByName(sampled), k), "neighbours")
+    short = materialize(queries.join(_well_offered(rows, queries, k), "id", "left_anti").select(*own, "floor", "floor_id"), "queries")
     if short.isEmpty():
         return found
-    rest = _ranked(_compare(rows.withColumns(everywhere), short.withColumns(everywhere), k), k)
-    return found.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi").unionByName(rest)
+    everywhere = {"t": F.lit(-1), "bucket": F.lit(0).cast("long")}
+    rest = _ranked(_compare(rows.select(*own).withColumns(everywhere), short.withColumns(everywhere), k), k)
+    return found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti").unionByName(rest)

@@ -70,6 +70,17 @@ def test_neighbours_reach_the_recall(spark):
         assert rows == sorted(rows, key=lambda r: (-r[2], r[1]))
 
 
+def test_neighbours_of_outlying_vectors_are_the_best_of_all(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(3000, 16)) * 0.01
+    x[:, 0] += 1
+    x[:50:5, 0] -= 2  # ten queries that point away from all others
+    x = np.float32(x / np.linalg.norm(x, axis=1, keepdims=True))
+    got = search(spark, [(i, v.tolist(), 0) for i, v in enumerate(x)], sample=100, probes=1)
+    want = exact(np.arange(3000), x, range(0, 50, 5), 20)
+    assert {q: [v for _, v, _ in got[q]] for q in want} == want
+
+
 def test_neighbours_of_few_vectors_are_all_found(spark):
     x = np.float32([[1, 0], [1, 0], [0, 2], [-3, 1], [1, 0]])
     got = search(spark, [(i, v.tolist(), 0) for i, v in enumerate(x)] + [(None, [1.0, 1.0], 0)])
