@@ -12,12 +12,15 @@ import pandas as pd
 from pyspark import cloudpickle
 
 ALERT_SCHEMA = "source_name string, listing_id long, alerted_at timestamp, extra_tag string"
+#: What the stream gives: alerts, and listings that came late.
+EVENT_SCHEMA = f"{ALERT_SCHEMA}, late boolean"
 STATE_SCHEMA = "dead boolean, fetched_at timestamp, listing_id long"
 
 
 def alerts(key, batches, state):
     """Per source: walk its listings in (fetched_at, listing_id) order, emitting an alert
-    when it turns dead; the last state carries over to the next micro-batch.
+    when it turns dead; the last state carries over to the next micro-batch. A listing older
+    than that state can no longer be placed, so it is reported as ``late`` instead.
 
     Item rows arrive in Arrow chunks; each chunk is folded into one summary per listing
     (dead or not, and the tag of its first dead item), so memory follows the number of
@@ -42,17 +45,19 @@ def alerts(key, batches, state):
         last = (pd.Timestamp(last_at), int(last_id))
     out = []
     for k in sorted(listings_seen):
+        item, tag = listings_seen[k]
         if last is not None and k <= last:
+            if k < last:
+                out.append((source, k[1], k[0].to_pydatetime(), tag, True))
             continue
-        item, tag = listings_seen[k]
         dead = item is not None
         if dead and not prev_dead:
-            out.append((source, k[1], k[0].to_pydatetime(), tag))
+            out.append((source, k[1], k[0].to_pydatetime(), tag, False))
         prev_dead = dead
         last = k
     if last is not None:
         state.update((bool(prev_dead), last[0].to_pydatetime(), int(last[1])))
-    yield pd.DataFrame(out, columns=["source_name", "listing_id", "alerted_at", "extra_tag"])
+    yield pd.DataFrame(out, columns=["source_name", "listing_id", "alerted_at", "extra_tag", "late"])
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -19,7 +19,7 @@ from streamscope.plans.ingest import IngestPaths, ingest_snapshots, read_points
 from streamscope.plans.listings import listing_items_of
 from streamscope.session import fresh_dir
 from streamscope.sources.tables import Tables
-from streamscope.streaming.alert_state import ALERT_SCHEMA, STATE_SCHEMA, alerts
+from streamscope.streaming.alert_state import EVENT_SCHEMA, STATE_SCHEMA, alerts
 from streamscope.streaming.sources import (
     END_MARKER, after, marker_stream, replay, replay_partitions, replayed_table, run_available, table_stream,
     write_end_marker,
@@ -28,6 +28,8 @@ from streamscope.streaming.sources import (
 DEFAULT_DELAY = minutes(30)
 # Largest membership list inlined into the per-row match of the streaming group report.
 MAX_INLINE_MEMBERS = 100_000
+# Listings in one micro-batch of a replay; each holds a whole document.
+LISTINGS_PER_FILE = 10_000
 
 
 def _interval(d: timedelta) -> str:
@@ -181,20 +183,26 @@ def stream_group_report(spark: SparkSession, base: str, delay: timedelta = DEFAU
 # -- dead source alerts --------------------------------------------------------------
 
 def dead_alerts_stream(listings: DataFrame) -> DataFrame:
+    """Alerts, and with ``late`` the listings that came after a newer one of their source
+    (``alerted_at`` is the time of the listing)."""
     items = listing_items_of(listings).where(F.col("source_name").isNotNull()).select(
         "source_name", "listing_id", "fetched_at", "item",
         F.coalesce((F.col("bw") == 0) & (F.col("stream_status") == 1), F.lit(False)).alias("dead"),
         F.coalesce(F.col("extra_tag"), F.lit("")).alias("extra_tag"))
-    return items.groupBy("source_name").applyInPandasWithState(
-        alerts, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    events = items.groupBy("source_name").applyInPandasWithState(
+        alerts, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    # Files partitioned by a column need rows of Spark's own format, which an expression makes.
+    return events.withColumn("late", F.coalesce("late", F.lit(False)))
 
 
 def stream_dead_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """Alerts when a source turns dead, from source listings read as a stream."""
+    """Alerts when a source turns dead, from source listings streamed in the order of
+    ``fetched_at``. Late listings go to a folder of their own, ``late=true``."""
     root = fresh_dir(spark, "dead-alerts")
-    run_available(dead_alerts_stream(table_stream(spark, base, "source_listings", max_files=1)), f"{root}/out",
-                  f"{root}/ckpt", state_partitions=replay_partitions(spark))
-    return spark.read.schema(ALERT_SCHEMA).parquet(f"{root}/out")
+    rows = replayed_table(spark, base, "source_listings", f"{root}/data", "fetched_at", LISTINGS_PER_FILE)
+    run_available(dead_alerts_stream(rows), f"{root}/out", f"{root}/ckpt", state_partitions=replay_partitions(spark),
+                  partition_by=["late"])
+    return spark.read.schema(EVENT_SCHEMA).parquet(f"{root}/out").where(~F.col("late")).drop("late")
 
 
 # -- status ingest -------------------------------------------------------------------

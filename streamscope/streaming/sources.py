@@ -14,7 +14,7 @@ copy whose files land in the order of time.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -97,7 +97,7 @@ def write_end_marker(spark: SparkSession, name: str, folder: str, at: datetime,
 
 
 def run_available(df: DataFrame, out: str, checkpoint: str, mode: str = "append", fmt: str = "parquet",
-                  state_partitions: int | None = None):
+                  state_partitions: int | None = None, partition_by: Sequence[str] = ()):
     """Run a streaming query over everything available now into a file sink; the sink's
     commit log plus the checkpoint make each output row land exactly once.
 
@@ -111,7 +111,7 @@ def run_available(df: DataFrame, out: str, checkpoint: str, mode: str = "append"
         spark.conf.set(key, str(state_partitions))
     try:
         q = (df.writeStream.format(fmt).option("path", out).option("checkpointLocation", checkpoint)
-             .outputMode(mode).trigger(availableNow=True).start())
+             .partitionBy(*partition_by).outputMode(mode).trigger(availableNow=True).start())
     finally:
         spark.conf.set(key, previous)
     q.awaitTermination()

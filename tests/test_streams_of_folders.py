@@ -4,7 +4,9 @@ import json
 import os
 import shutil
 import tempfile
+from datetime import datetime
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,9 @@ from pyspark.sql import functions as F
 from streamscope.operators import versions
 from streamscope.plans import fleet, groups, ingest, listings, streams
 from streamscope.session import checkpoint_root
+from streamscope.sources.tables import Tables
 from streamscope.streaming import jobs, sources
+from streamscope.streaming.alert_state import alerts
 from streamscope.streaming.sources import table_stream
 from tests.test_laws import same
 
@@ -76,6 +80,27 @@ def test_replays_follow_the_time_of_rows_not_of_files(spark, sf001, monkeypatch)
     same(jobs.stream_group_report(spark, base), groups.group_tick_backfill(spark, sf001))
 
 
+def test_alerts_follow_the_time_of_listings(spark, sf01, monkeypatch):
+    monkeypatch.setattr(jobs, "LISTINGS_PER_FILE", 2)
+    base = in_files(sf01, {"source_listings": ("fetched_at", 3)}, newest_first=True)
+    states = listings.source_states(Tables(spark, sf01).source_listings)
+    same(jobs.stream_dead_alerts(spark, base).select("source_name", "listing_id"),
+         listings.dead_transitions(states).select("source_name", "listing_id"))
+
+
+def test_late_listings_are_reported():
+    class State:
+        exists, get = True, (False, datetime(2024, 6, 3, 2), 7)
+
+        def update(self, value):
+            self.get = value
+
+    rows = pd.DataFrame({"listing_id": [6, 7, 8], "fetched_at": pd.to_datetime(["2024-06-03 01:00", "2024-06-03 02:00", "2024-06-03 03:00"]),
+                         "item": [0, 0, 0], "dead": [True, True, True], "extra_tag": ["a", "b", "c"]})
+    got = pd.concat(alerts(("s",), [rows], State()))
+    assert got[["listing_id", "extra_tag", "late"]].values.tolist() == [[6, "a", True], [8, "c", False]]
+
+
 @pytest.mark.parametrize("stop", range(4))
 def test_ingest_runs_again_after_a_stop_in_a_commit(spark, sf001, monkeypatch, stop):
     snapshots = spark.read.parquet(f"{sf001}/status_snapshots.parquet")
