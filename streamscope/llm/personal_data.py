@@ -199,6 +199,11 @@ def keep_accepted(spans: Column, accepted: list[int]) -> Column:
     return F.filter(spans, lambda c: c.base | F.array_contains(allowed, c.kind * PATTERNS + c.votes))
 
 
+def count_of(spans: Column, kind: int) -> Column:
+    """How many of the spans are of one kind (an index of ``KINDS``)."""
+    return F.size(F.filter(spans, lambda c: c.kind == F.lit(kind))).cast("long")
+
+
 def written(spans: Column) -> Column:
     """``kind:start:end`` of each span, joined by commas; ends are exclusive."""
     names = F.array(*map(F.lit, KINDS))

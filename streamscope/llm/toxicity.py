@@ -10,9 +10,8 @@ sentences of a toxic document are toxic themselves, so each positive sentence is
 represented by its most suspicious word (first by how the word is spread over toxic and
 clean documents, then by the machine trained before), while all words of clean sentences
 are negatives. The machine is linear in the Nystroem features of a set of landmark words:
-suspicious words, and the clean words that look most like them. Its weights therefore fold
-into one weight per subsequence, and scoring a word costs the same for any number of
-landmarks.
+suspicious words, and the clean words that look most like them. Scoring compares each
+distinct word with all landmarks.
 
 A sentence is as toxic as its most toxic word, and a document as its most toxic sentence.
 """
@@ -47,7 +46,11 @@ SYMBOLS = 27
 NONE = SYMBOLS**ORDER
 SPACED = re.compile(r"(?<!\S)\S(?:\s+\S(?!\S)){3,}")
 SIGNS = re.compile(r"[\W\d_]+")
-REMEMBERED = 1 << 17
+#: Words that are compared with all landmarks at once, and those whose scores a worker remembers.
+BLOCK = 128
+REMEMBERED = 1 << 16
+#: A sentence in parts of up to 2,000 characters that end where a word ends; a longer word is cut.
+PARTS = r"(?s)\S.{0,1999}(?!\S)|\S{1,2000}"
 
 
 def words(text: str) -> set[str]:
@@ -105,8 +108,8 @@ def subsequences(batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def _blocks(batch: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Positions, codes and weights of words, in blocks of similar length."""
     order = sorted(range(len(batch)), key=lambda i: len(batch[i]))
-    for start in range(0, len(order), 1024):
-        rows = order[start:start + 1024]
+    for start in range(0, len(order), BLOCK):
+        rows = order[start:start + BLOCK]
         yield np.array(rows), *subsequences([batch[i] for i in rows])
 
 
@@ -192,9 +195,10 @@ def _contexts(sentences: list[str]) -> Counter[str]:
         before = 0
         for word in sentence.lower().split():
             word = SIGNS.sub("", word)
-            seen.setdefault(word, set()).add(before)
+            for part in _windows(word) if word else ():
+                seen.setdefault(part, set()).add(before)
             before = crc32(word.encode())
-    return Counter({START + w: len(contexts) for w, contexts in seen.items() if w})
+    return Counter({w: len(contexts) for w, contexts in seen.items()})
 
 
 def _suspicious(toxic: list[str], clean: list[str]) -> dict[str, float]:
@@ -203,7 +207,7 @@ def _suspicious(toxic: list[str], clean: list[str]) -> dict[str, float]:
     bad, good = _contexts(toxic), _contexts(clean)
     share = bad.total() / max(1, bad.total() + good.total())
     excess = {w: (n - share * (n + good[w])) / ((n + good[w]) * share * (1 - share)) ** 0.5
-              for w, n in bad.items() if n > 1 and share < 1 and len(w) <= WINDOW
+              for w, n in bad.items() if n > 1 and share < 1
               # Very common words reach all their contexts early and say little.
               and n * (1 - share) > 5 * good[w] * share}
     level = min(4.5, 0.5 * max(excess.values(), default=0.0))
@@ -253,7 +257,8 @@ def labelled_sentences(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
                        max_documents: int = 3000, max_sentences: int = 24_000) -> list[tuple[str, int]]:
     """A training sample: distinct sentences of up to ``max_documents`` toxic and as many
     clean documents, up to ``max_sentences`` of each kind, chosen by hash. A sentence that
-    clean documents share counts as clean; one of over 2,000 characters is cut. ``labels`` has ``doc_id`` and ``toxic``."""
+    clean documents share counts as clean; one of over 2,000 characters is
+    taken in parts. ``labels`` has ``doc_id`` and ``toxic``."""
     spark = docs.sparkSession
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     picked = [r for y in (0, 1) for r in known.where(F.col("toxic") == y)
@@ -263,7 +268,7 @@ def labelled_sentences(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
     sample = F.broadcast(spark.createDataFrame(picked, known.schema))  # at most twice max_documents rows
     said = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(sample, "doc_id")
             .select("toxic", F.explode(F.split("text", r"[.!?]+\s+|\n+")).alias("sentence"))
-            .where("sentence != ''").withColumn("sentence", F.substring("sentence", 1, 2000))
+            .select("toxic", F.explode(F.regexp_extract_all("sentence", F.lit(PARTS), F.lit(0))).alias("sentence"))
             .groupBy("sentence").agg(F.min("toxic").alias("toxic")))
     return [(r.sentence, r.toxic) for y in (0, 1) for r in said.where(F.col("toxic") == y)
             .orderBy(F.xxhash64("sentence"), "sentence").limit(max_sentences).collect()]
