@@ -15,6 +15,7 @@ import base64
 import heapq
 import os
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +30,9 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 NO_PAIR = np.int32(2**31 - 1)
 PAD = -1
 MAX_COLUMNS = 256
-#: Rows of a matrix, and pieces whose tokens a worker remembers.
-MAX_ROWS = 1 << 14
-REMEMBERED = 1 << 18
+#: Rows of a matrix, and characters of the pieces whose tokens a worker remembers.
+MAX_ROWS = 1 << 12
+REMEMBERED = 1 << 21
 
 
 class PairRanks:
@@ -90,7 +91,8 @@ class Vocabulary:
         self.first = np.array([self.tokens[bytes([b])] for b in range(256)], np.int32)
         self.pairs = PairRanks(self.tokens)
         self.split = regex.compile(pattern).findall
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
+        self.held = 0
 
     def merge_matrix(self, ids: np.ndarray) -> list[np.ndarray]:
         """Tokens of each row of a padded matrix of single-byte tokens."""
@@ -150,14 +152,15 @@ class Vocabulary:
                     heapq.heappush(heap, (r, a, ids[a], ids[b]))
         return np.array([t for t in ids if t is not None], np.int32)
 
-    def learn(self, pieces: list[str]) -> None:
+    def learn(self, pieces: set[str]) -> None:
         """Encode pieces that are not remembered yet, in matrices of similar width."""
+        self.held += sum(map(len, pieces))
         raw = sorted(((p.encode(), p) for p in pieces), key=lambda x: len(x[0]))
         start = 0
         while start < len(raw):
             shortest = len(raw[start][0])
             if shortest > MAX_COLUMNS:
-                self.known[raw[start][1]] = self.merge_long(raw[start][0])
+                self.known[raw[start][1]] = self.merge_long(raw[start][0]).tobytes()
                 start += 1
                 continue
             widest = min(MAX_COLUMNS, shortest + max(1, shortest // 4))
@@ -170,17 +173,16 @@ class Vocabulary:
             sizes = np.fromiter(map(len, rows), np.int64, len(rows))
             ids = np.where(np.arange(width) < sizes[:, None], self.first[flat], np.int32(PAD))
             for (_, piece), tokens in zip(raw[start:end], self.merge_matrix(ids)):
-                self.known[piece] = tokens
+                self.known[piece] = tokens.tobytes()
             start = end
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        if self.held > REMEMBERED:
+            self.known, self.held = {}, 0
         split = [self.split(text or "") for text in texts]
-        self.learn(list(set().union(*split).difference(self.known)))
-        none = np.zeros(0, np.int32)
-        return [np.concatenate([self.known[p] for p in pieces]) if pieces else none for pieces in split]
+        self.learn(set().union(*split).difference(self.known))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32) for pieces in split]
 
 
 @lru_cache(maxsize=2)
@@ -211,6 +213,25 @@ def encode(spark: SparkSession, text: Column, ranks: bytes, pattern: str = SPLIT
     return encoded(text)
 
 
+def encode_and_check(spark: SparkSession, text: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
+    """Struct of ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by one space) and
+    ``decoded_sha256`` (of the bytes they decode to), from one encoding of each text."""
+    send_few_documents(spark)
+    sent = spark.sparkContext.broadcast(ranks)
+
+    @F.arrow_udf("struct<n_tokens:long,ids_sha256:string,decoded_sha256:string>")
+    def checked(texts: pa.Array) -> pa.Array:
+        coder, rows = vocabulary(sent.value, pattern), []
+        for part in texts_of(texts):
+            for ids in map(np.ndarray.tolist, coder.encode(part)):
+                said, back = " ".join(map(str, ids)), b"".join(map(coder.bytes_of.__getitem__, ids))
+                rows.append((len(ids), sha256(said.encode()).hexdigest(), sha256(back).hexdigest()))
+        columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.string(), pa.string()))]
+        return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return checked(text)
+
+
 def decode(spark: SparkSession, ids: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
     """The bytes that a column of token ids stands for; null and empty arrays give none."""
     send_few_documents(spark)

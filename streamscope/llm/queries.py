@@ -6,16 +6,12 @@ vector (searches: per query and neighbour).
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamscope.llm import (
     byte_bpe, embedding_duplicates, mixing, neighbours, personal_data, piece_counts, quality, sharding, simhash, toxicity,
 )
-from streamscope.llm.portions import numbers_of
 from streamscope.llm.tables import read_corpus
 from streamscope.session import materialize
 
@@ -42,8 +38,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     found = materialize(personal_data.with_candidates(docs, "text", "found").drop("text"), "spans")
     spans = personal_data.keep_accepted(F.col("found"), personal_data.learn(found, "found"))
     base = F.filter("found", lambda c: c.base)
-    counts = [F.size(F.filter(base, lambda c, k=k: c.kind == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(personal_data.KINDS)]
+    counts = [personal_data.count_of(base, kind).alias(f"n_{name}") for kind, name in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(personal_data.written(base), 256).alias("base_sha256"),
                         personal_data.written(spans).alias("spans"))
 
@@ -66,24 +61,10 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest_neighbours(read_corpus(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
-def _ids_digest(ids: Column) -> Column:
-    """SHA-256 of the ids in decimal, joined by one space."""
-
-    @F.arrow_udf("string")
-    def digest(tokens: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(" ".join(map(str, t)).encode()).hexdigest() for t in numbers_of(tokens)],
-                        pa.string())
-
-    return digest(ids)
-
-
 def encoded_documents(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:
     """``doc_id``, ``n_tokens`` and digests of the token ids and of the bytes they decode to."""
-    ranks = byte_bpe.read_ranks(ranks_path)
-    encoded = read_corpus(spark, folder, "documents").select(
-        "doc_id", byte_bpe.encode(spark, F.col("text"), ranks).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _ids_digest(F.col("ids")).alias("ids_sha256"),
-                          F.sha2(byte_bpe.decode(spark, F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    checked = byte_bpe.encode_and_check(spark, F.col("text"), byte_bpe.read_ranks(ranks_path))
+    return read_corpus(spark, folder, "documents").select("doc_id", checked.alias("c")).select("doc_id", "c.*")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
