@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamscope.llm import (
-    byte_bpe, embedding_duplicates, mixing, neighbours, personal_data, piece_counts, quality, sharding, simhash, toxicity,
+    byte_bpe, embedding_duplicates, lexical_search, mixing, neighbours, personal_data, piece_counts, quality, sharding, simhash,
+    token_alignment, toxicity,
 )
 from streamscope.llm.tables import read_corpus
 from streamscope.session import materialize
@@ -97,3 +98,19 @@ def document_piece_counts(spark: SparkSession, folder: str, ranks_path: str | No
     """``doc_id``, ``n_pieces``: word pieces of each document."""
     count = piece_counts.piece_count(spark, F.col("text"), byte_bpe.read_ranks(ranks_path))
     return read_corpus(spark, folder, "documents").select("doc_id", count.alias("n_pieces"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document, how the tokens of a byte-level and a word-piece vocabulary lie over each
+    other: ``n_a``, ``n_b``, ``n_groups``, ``n_links``, ``n_best``, ``count_sum`` and a digest of
+    the groups."""
+    aligned = token_alignment.align_documents(read_corpus(spark, folder, "documents"),
+                                              token_alignment.read_tokenizers(tokenizers), digest=True)
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                          F.col("groups").alias("groups_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """``item_id``, ``rank``, ``doc_id``, ``score``: the ten documents that share most with each
+    benchmark item, to find contaminated ones."""
+    return lexical_search.search(read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "benchmark"))
