@@ -30,6 +30,8 @@ from streamscope.session import materialize
 
 #: A space between two characters that are no white space.
 BETWEEN = re.compile(r" (?=\S)(?<=\S )")
+#: Words that are aligned at once; their dictionaries fit in a processor's cache.
+WORDS = 8000
 #: Characters of the words whose alignment a worker remembers.
 REMEMBERED = 1 << 21
 #: Pairs of tokens whose counts are sent to the workers at once (24 bytes each).
@@ -46,19 +48,8 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def cut_in_groups(a: list[int], b: list[int], sizes_a: list[int], sizes_b: list[int]) -> Iterator[tuple[slice, slice]]:
-    """The shortest stretches of two token lists that cover the same bytes."""
-    at_a = {end: i for i, end in enumerate(accumulate(sizes_a), 1)}
-    at_b = {end: i for i, end in enumerate(accumulate(sizes_b), 1)}
-    i = j = 0
-    for end in sorted(at_a.keys() & at_b.keys()):
-        yield slice(i, at_a[end]), slice(j, at_b[end])
-        i, j = at_a[end], at_b[end]
-
-
-def overlaps(sizes_a: list[int], sizes_b: list[int]) -> Iterator[tuple[int, int]]:
+def overlaps(ends_a: list[int], ends_b: list[int]) -> Iterator[tuple[int, int]]:
     """Index pairs of the tokens of one group whose bytes overlap."""
-    ends_a, ends_b = list(accumulate(sizes_a)), list(accumulate(sizes_b))
     i = j = 0
     while i < len(ends_a) and j < len(ends_b):
         yield i, j
@@ -74,42 +65,75 @@ class Aligner:
         self.a, self.b = Tokenizer.from_str(byte_level), SentencePieceProcessor(model_proto=pieces)
         self.a.encode_special_tokens = True
         letters = _byte_letters()
-        self.bytes_a = {i: bytes(map(letters.get, t)) for t, i in self.a.get_vocab().items() if letters.keys() >= set(t)}
+        self.bytes_a = {i: bytes(map(letters.get, t)) if letters.keys() >= set(t) else b""
+                        for t, i in self.a.get_vocab().items()}
         names = map(self.b.id_to_piece, range(self.b.vocab_size()))
         self.bytes_b = [bytes([int(t[3:5], 16)]) if self.b.is_byte(i) else t.replace("▁", " ").encode()
                         for i, t in enumerate(names)]
+        self.sizes_a = {i: len(t) for i, t in self.bytes_a.items()}
+        self.sizes_b = list(map(len, self.bytes_b))
         # A model with a piece that goes on after a space has to see whole texts.
         self.apart = not any(re.search(rb"[^ ] ", t) for t in self.bytes_b)
+        # Words met since the last change of shifts, and those of the shift before.
         self.known: dict[str, tuple | None] = {}
+        self.before: dict[str, tuple | None] = {}
+        self.groups: dict[tuple, tuple[str, bytes]] = {}
         self.held = 0
 
-    def align(self, said: bytes, a: list[int], b: list[int]) -> tuple | None:
-        """Token counts, number of groups, groups as text and linked pairs of one stretch of
-        text; None if the tokens do not spell it."""
-        raw_a, raw_b = [self.bytes_a.get(t, b"") for t in a], [self.bytes_b[t] for t in b]
-        if b"".join(raw_a) != said or b"".join(raw_b) != said:
-            return None
-        sizes_a, sizes_b, groups, pairs = list(map(len, raw_a)), list(map(len, raw_b)), [], []
-        for x, y in cut_in_groups(a, b, sizes_a, sizes_b):
-            left, right = a[x], b[y]
-            groups.append(",".join(map(str, left)) + "|" + ",".join(map(str, right)))
-            pairs += [left[i] << SHIFT | right[j] for i, j in overlaps(sizes_a[x], sizes_b[y])]
-        return len(a), len(b), len(groups), ";".join(groups), np.array(pairs, np.int64).tobytes()
+    def group(self, a: list[int], b: list[int]) -> tuple[str, bytes]:
+        """A group as text, and its linked pairs."""
+        ends_a = list(accumulate(map(self.sizes_a.__getitem__, a)))
+        ends_b = list(accumulate(map(self.sizes_b.__getitem__, b)))
+        pairs = np.array([a[i] << SHIFT | b[j] for i, j in overlaps(ends_a, ends_b)], np.int64)
+        return ",".join(map(str, a)) + "|" + ",".join(map(str, b)), pairs.tobytes()
 
     def learn(self, words: list[str]) -> None:
-        """Align words that come after a space."""
+        """Align words that come after a space: token counts, number of groups, groups as text
+        and linked pairs of each; None where the tokens of one side do not spell the word."""
         spaced = [" " + w for w in words]
         left = self.a.encode_batch_fast(spaced, add_special_tokens=False)
-        for word, said, a, b in zip(words, spaced, left, self.b.encode(words, num_threads=1)):
-            self.known[word] = self.align(said.encode(), a.ids, b)
+        a, b, ends, end = [], [], {}, 0
+        for word, said, x, y in zip(words, map(str.encode, spaced), left, self.b.encode(words, num_threads=1)):
+            x = x.ids
+            if b"".join(map(self.bytes_a.get, x)) == said == b"".join(map(self.bytes_b.__getitem__, y)):
+                a += x
+                b += y
+                end += len(said)
+                ends[end] = word, len(x), len(y)
+            else:
+                self.known[word] = None
+        # All new words are laid end to end, so that one intersection cuts them all.
+        at_a = dict(zip(accumulate(map(self.sizes_a.__getitem__, a)), range(1, len(a) + 1)))
+        at_b = dict(zip(accumulate(map(self.sizes_b.__getitem__, b)), range(1, len(b) + 1)))
+        i = j = 0
+        texts, pairs, groups = [], [], self.groups
+        for end in sorted(at_a.keys() & at_b.keys()):
+            to_a, to_b = at_a[end], at_b[end]
+            key = (*a[i:to_a], -1, *b[j:to_b])
+            found = groups.get(key)
+            if found is None:
+                found = groups[key] = self.group(a[i:to_a], b[j:to_b])
+            i, j = to_a, to_b
+            texts.append(found[0])
+            pairs.append(found[1])
+            if end in ends:
+                word, n_a, n_b = ends[end]
+                self.known[word] = n_a, n_b, len(texts), ";".join(texts), b"".join(pairs)
+                texts, pairs = [], []
         self.held += sum(map(len, words))
 
     def documents(self, texts: list[str | None]) -> Iterator[tuple | None]:
-        """For each text what ``align`` gives for it; None also for null and empty texts."""
+        """For each text what ``learn`` finds for a word; None also for null and empty texts."""
         if self.held > REMEMBERED:
-            self.known, self.held = {}, 0
+            self.known, self.before, self.groups, self.held = {}, self.known, {}, 0
         cut = [[] if not t else BETWEEN.split(t) if self.apart else [t] for t in texts]
-        self.learn(list(set().union(*cut).difference(self.known)))
+        new = set().union(*cut).difference(self.known)
+        seen = new & self.before.keys()
+        self.known.update((w, self.before[w]) for w in seen)
+        self.held += sum(map(len, seen))
+        new = list(new - seen)
+        for i in range(0, len(new), WORDS):
+            self.learn(new[i:i + WORDS])
         for words in cut:
             parts = list(map(self.known.__getitem__, words))
             if not parts or None in parts:
@@ -210,7 +234,8 @@ def align_documents(docs: DataFrame, tokenizers: tuple[str, bytes], id_col: str
     rows = materialize(found.select("doc_id", "a.*"), "alignment")
     counts = materialize(pair_counts(rows), "pairs")
     parts = -(-counts.count() // pairs_at_once)
-    weights = [_weigh(spark, counts.where(F.pmod(F.xxhash64("pair"), F.lit(parts)) == i).toArrow()) for i in range(parts)]
+    part = F.pmod(F.xxhash64("pair"), F.lit(parts))
+    weights = [_weigh(spark, counts.where(part == i).toArrow()) for i in range(parts)]
     weighed = rows.select("*", F.array(*weights).cast("array<struct<n_best:long,count_sum:long>>").alias("w"))
     none = F.lit(0).cast("long")
     return weighed.select("doc_id", "n_a", "n_b", "n_groups", "groups",
