@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamscope.llm import (
-    byte_bpe, embedding_duplicates, lexical_search, mixing, neighbours, personal_data, piece_counts, quality, sharding, simhash,
-    token_alignment, toxicity,
+    byte_bpe, embedding_duplicates, lexical_search, mixing, neighbours, personal_data, piece_counts, quality,
+    repeated_passages, sharding, simhash, token_alignment, toxicity,
 )
 from streamscope.llm.tables import read_corpus
 from streamscope.session import materialize
@@ -114,3 +114,10 @@ def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     """``item_id``, ``rank``, ``doc_id``, ``score``: the ten documents that share most with each
     benchmark item, to find contaminated ones."""
     return lexical_search.search(read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id``, ``n_words``, ``n_removed`` and a digest of the words that stay once passages of 13
+    words or more that a document with a smaller id has are removed."""
+    kept = repeated_passages.remove_repeated(read_corpus(spark, folder, "documents"), window=13)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
