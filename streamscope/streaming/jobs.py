@@ -69,33 +69,6 @@ def stream_fleet_totals(spark: SparkSession, base: str, delay: timedelta = DEFAU
     return spark.read.parquet(f"{root}/out").where(F.col("fleet") != END_MARKER)
 
 
-# -- sliding peaks -------------------------------------------------------------------
-
-def sliding_peak_stream(totals: DataFrame, lookback: timedelta = minutes(10), every: timedelta = minutes(2),
-                        delay: timedelta = DEFAULT_DELAY) -> DataFrame:
-    """Streaming ticks over minute totals (as produced by ``fleet_totals_stream``, whose
-    ``window`` column carries the event time): window [t - lookback, t) ends at each tick."""
-    w = totals.groupBy(F.window(F.window_time("window"), _interval(lookback), _interval(every)), "fleet").agg(
-        F.count(F.lit(1)).alias("minutes"),
-        kth_largest(F.col("bandwidth_gbps"), 3).alias("_bw"),
-        kth_largest(F.col("users"), 3).alias("_u"))
-    return w.select("fleet", F.col("window.end").alias("tick"), F.col("minutes").cast("long"),
-                    F.coalesce(F.col("_bw"), F.lit(0.0)).alias("bandwidth_gbps_peak"),
-                    F.coalesce(F.col("_u"), F.lit(0)).cast("long").alias("users_peak"))
-
-
-def sliding_peak_streamed(spark: SparkSession, base: str, lookback: timedelta = minutes(10),
-                          every: timedelta = minutes(2), delay: timedelta = DEFAULT_DELAY) -> DataFrame:
-    """The sliding peaks computed by the streaming job, in the backfill's tick range."""
-    root = fresh_dir(spark, "sliding-peak")
-    rows, end = _vod_replay(spark, base, root, delay)
-    totals = fleet_totals_stream(rows, delay)
-    replay(sliding_peak_stream(totals, lookback, every, delay), f"{root}/out", f"{root}/ckpt", end)
-    got = spark.read.parquet(f"{root}/out").where(F.col("fleet") != END_MARKER)
-    first, last = WINDOW_START + lookback, WINDOW_END
-    return got.where((F.col("tick") >= F.lit(first)) & (F.col("tick") <= F.lit(last)))
-
-
 # -- group report --------------------------------------------------------------------
 
 def _members_literal(spark: SparkSession, group_members: DataFrame) -> Column:

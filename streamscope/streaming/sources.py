@@ -8,7 +8,8 @@ own window never closes, so it never reaches the output.
 
 Spark streams files by modification time, which says little about the times of the rows in a
 finished table: tasks that write in parallel end in any order. A replay therefore streams a
-copy whose files land in the order of time.
+copy that is written in ranges of time, all at once, and then orders its files by setting their
+modification times. That needs a file system that keeps them, such as HDFS.
 """
 
 from __future__ import annotations
@@ -53,24 +54,20 @@ def replayed_table(spark: SparkSession, base: str, name: str, folder: str, by: s
     rows = _files_of(spark, spark.read.schema(SCHEMAS[name]), base, name)
     files = -(-rows.count() // (rows_per_file or ROWS_PER_FILE))
     landed = f"{folder}/landed"
-    if files <= 1:
-        rows.coalesce(1).write.option("maxRecordsPerFile", 0).parquet(landed)
-    else:
-        rows.repartitionByRange(files, by).write.option("maxRecordsPerFile", 0).parquet(f"{folder}/ranges")
-        ranges = [f.rsplit("/", 1)[1] for f in spark.read.schema(rows.schema).parquet(f"{folder}/ranges").inputFiles()]
-        for part in sorted(ranges, key=lambda f: int(f.split("-")[1])):
-            (spark.read.schema(rows.schema).parquet(f"{folder}/ranges/{part}").coalesce(1)
-             .write.mode("append").option("maxRecordsPerFile", 0).parquet(landed))
-            _let_time_pass(spark, landed)
+    rows.repartitionByRange(max(1, files), by).write.option("maxRecordsPerFile", 0).parquet(landed)
+    _order_files(spark, landed)
     return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(landed)
 
 
-def _let_time_pass(spark: SparkSession, folder: str) -> None:
-    """Wait where modification times are whole seconds, so that the next file gets a later one."""
+def _order_files(spark: SparkSession, folder: str) -> None:
+    """Give the part files of a folder modification times in the order of their numbers."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
-    if max(f.getModificationTime() for f in files) % 1000 == 0:
-        time.sleep(1)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    parts = sorted((f.getPath() for f in fs.listStatus(path) if f.getPath().getName().startswith("part-")),
+                   key=lambda p: p.getName())
+    now = int(time.time())
+    for i, part in enumerate(parts):
+        fs.setTimes(part, (now - len(parts) + i) * 1000, -1)
 
 
 def marker_stream(spark: SparkSession, name: str, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from streamscope.plans import audits, brands, edits, fleet, groups, ingest, listings, models, sliding, status
+from streamscope.plans import audits, brands, edits, fleet, groups, ingest, listings, models, status
 from streamscope.plans.ingest import IngestPaths, ingest_snapshots, read_points
 from streamscope.sources.tables import Tables
 from streamscope.streaming import jobs
@@ -27,10 +27,6 @@ def test_streamed_fleet_totals_equal_batch(spark, sf001):
     same(jobs.stream_fleet_totals(spark, sf001), fleet.fleet_minute_totals(spark, sf001))
 
 
-def test_streamed_sliding_peaks_equal_backfill(spark, sf001):
-    same(jobs.sliding_peak_streamed(spark, sf001), sliding.sliding_peak(spark, sf001))
-
-
 def _split_table(base, name, key, parts, out_dir):
     table = pq.read_table(os.path.join(base, f"{name}.parquet")).sort_by(key)
     n = table.num_rows
