@@ -19,6 +19,7 @@ from streamscope.operators.matching import contains_matches
 from streamscope.operators.timeseries import (
     Ticks, bucket_explode, minute_firsts, minute_sums, tick_minute_firsts, window_peaks,
 )
+from streamscope.session import delivered
 from streamscope.sources.tables import Tables
 
 ROLES = ("prt", "trackers")
@@ -97,11 +98,18 @@ def resource_group_report_of(members_raw, prt, live, as_of: datetime = DEFAULT_A
     return group_peaks(members_raw, prt, live, Ticks.single(as_of, GROUP_LOOKBACK)).drop("tick")
 
 
-def resource_group_report(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def write_report(report: DataFrame, path: str) -> None:
+    """One JSON line per row, for the services that send reports on."""
+    report.write.mode("errorifexists").json(path)
+
+
+def resource_group_report(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF,
+                          out: str | None = None) -> DataFrame:
     """Flagship report: per resource group, the third-highest 30-minute edge bandwidth
-    (Gbps), edge users and tracker users at ``as_of``."""
+    (Gbps), edge users and tracker users at ``as_of``. Its rows are written to ``out`` for delivery."""
     t = Tables(spark, base)
-    return resource_group_report_of(t.group_members, t.prt_server_stat, t.live_tracker_stat, as_of)
+    report = resource_group_report_of(t.group_members, t.prt_server_stat, t.live_tracker_stat, as_of)
+    return delivered(report, write_report, out, "group-report")
 
 
 def group_report_history(spark: SparkSession, base: str, first: datetime = GROUP_TICK_FIRST,

@@ -15,7 +15,7 @@ from streamscope.operators.runs import islands
 from streamscope.operators.timeseries import bucket_explode
 from streamscope.plans.ingest import PUBLIC_POINT_COLUMNS, batch_points
 from streamscope.plans.status import FIELDS, POINT_KEY, TAGS, status_flatten_of
-from streamscope.session import delivered
+from streamscope.session import delivered, materialize
 from streamscope.sources.tables import Tables
 
 OUTAGE_SILENCE_MINUTES = 5
@@ -44,12 +44,10 @@ def stream_health_minutely(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def stream_outage_intervals(spark: SparkSession, base: str) -> DataFrame:
-    """Per stream, maximal runs of reported minutes with the master down, broken by an up
-    minute or by a silence longer than five minutes."""
-    t = Tables(spark, base)
-    per_minute = _points(t).where(F.col("stream_id") != "null").groupBy("stream_id", "time").agg(
-        F.bool_or("master_status").alias("up"))
+def outage_intervals(points: DataFrame) -> DataFrame:
+    """Outages of the streams in ``points``: ``stream_id``, ``start_minute``, ``end_minute``, ``minutes``."""
+    per_minute = points.where(F.col("stream_id") != "null").groupBy("stream_id", "time").agg(
+        F.coalesce(F.bool_or("master_status"), F.lit(False)).alias("up"))
     w = Window.partitionBy("stream_id").orderBy("time")
     prev_time = F.lag("time").over(w)
     prev_up = F.lag("up").over(w)
@@ -62,6 +60,57 @@ def stream_outage_intervals(spark: SparkSession, base: str) -> DataFrame:
     ).drop("_run")
 
 
+def stream_outage_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """Per stream, maximal runs of reported minutes with the master down, broken by an up
+    minute or by a silence longer than five minutes."""
+    return outage_intervals(_points(Tables(spark, base)))
+
+
+def _streams_met(sightings: DataFrame, intervals: DataFrame, name: str) -> DataFrame:
+    """For each of ``intervals(master_server_id, s, e)`` how many streams have a row in
+    ``sightings(master_server_id, stream_id, m)`` with s <= m <= e.
+
+    A stream counts at its first minute in the interval, the one whose previous sighting lies
+    before ``s``. So streams are first summed up by (previous, minute), and what is joined does not
+    grow with their number. The join is by server and hour."""
+    w = Window.partitionBy("master_server_id", "stream_id").orderBy("m")
+    steps = (sightings.withColumn("previous", F.coalesce(F.lag("m").over(w), F.lit(-1)))
+             .groupBy("master_server_id", "m", "previous").agg(F.count("*").alias("n"))
+             .withColumn("hour", F.floor(F.col("m") / 60)))
+    hours = intervals.withColumn("hour", F.explode(F.sequence(F.floor(F.col("s") / 60), F.floor(F.col("e") / 60))))
+    return (hours.join(steps, ["master_server_id", "hour"]).where("m between s and e and previous < s")
+            .groupBy("master_server_id", "s", "e").agg(F.sum("n").alias(name)))
+
+
+def outage_causes(points: DataFrame) -> DataFrame:
+    """For every outage and master server of its stream meanwhile: how many other streams that
+    server had, how many of them were down as well, and what that says about the cause."""
+    points = points.where("stream_id != 'null'").withColumn("m", F.floor(F.unix_micros("time") / F.lit(MINUTE_US)))
+    down = points.groupBy("stream_id", "m").agg((~F.coalesce(F.bool_or("master_status"), F.lit(False))).alias("down"))
+    seen = (points.where("master_server_id != 'null'").select("master_server_id", "stream_id", "m").distinct()
+            .join(down, ["stream_id", "m"]))
+    minute = lambda c: F.floor(F.unix_micros(c) / F.lit(MINUTE_US))
+    outages = outage_intervals(points).select("stream_id", "start_minute", "end_minute", minute("start_minute").alias("s"),
+                                              minute("end_minute").alias("e"))
+    # Runs of one stream do not overlap, so this join stays as small as its points.
+    on = (outages.join(seen, "stream_id").where("m between s and e")
+          .select(*outages.columns, "master_server_id").distinct())
+    intervals = on.select("master_server_id", "s", "e").distinct()
+    key = ["master_server_id", "s", "e"]
+    met = (on.join(_streams_met(seen, intervals, "seen"), key)
+           .join(_streams_met(seen.where("down"), intervals, "down"), key))
+    # The stream of the outage itself is among both.
+    peers, peers_down = F.col("seen") - 1, F.col("down") - 1
+    cause = F.when(peers == 0, "unknown").when(peers_down * 2 > peers, "server").otherwise("stream")
+    return met.select("stream_id", "start_minute", "end_minute", "master_server_id", peers.alias("peers"),
+                      peers_down.alias("peers_down"), cause.alias("cause"))
+
+
+def stream_outage_causes(spark: SparkSession, base: str) -> DataFrame:
+    """For every stream outage, whether the stream alone failed or its master server."""
+    return outage_causes(materialize(_points(Tables(spark, base)), "points"))
+
+
 def stream_drop_rates(spark: SparkSession, base: str) -> DataFrame:
     """Per stream, the share of dropped blocks over the window."""
     t = Tables(spark, base)
