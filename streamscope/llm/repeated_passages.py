@@ -105,7 +105,8 @@ def anchors(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
     grams = hashes[:len(words) - GRAM + 1].copy()
     for i in range(1, GRAM):
         grams = (grams ^ grams >> np.uint64(29)) * MIX + hashes[i:len(words) - GRAM + 1 + i]
-    grams = (grams ^ grams >> np.uint64(32)) * MIX
+    # 48 bits keep anchors apart in petabytes of text, and compress better than 64.
+    grams = (grams ^ grams >> np.uint64(32)) * MIX >> np.uint64(16)
     width = window - GRAM + 1
     place = np.lib.stride_tricks.sliding_window_view(grams, width).argmin(axis=1) + np.arange(len(words) - window + 1)
     return place, grams[place].view(np.int64)
@@ -129,6 +130,9 @@ def _passages(text: Column, shared: Column, common: Column, window: int) -> Colu
     def found(texts: pa.Array, shared: pa.Array, common: pa.Array) -> pa.Array:
         ends, keys, starts, said = [0], [], [], []
         for text, known, often in zip(texts, shared, common):
+            if not (known.is_valid and text.is_valid):
+                ends.append(len(keys))
+                continue
             words = text.as_py().encode().split()
             place, anchor = anchors(words, window)
             often = np.isin(anchor, often.values.to_numpy())
@@ -159,9 +163,8 @@ def _compare(window: int):
         for first, _, said, _ in sorted(shard, key=lambda r: r[0]):
             automaton.add(said.split(), first)
         return pa.RecordBatch.from_arrays(
-            [pa.array([r[3] for r in shard], pa.int64()), pa.array([r[1] for r in shard], pa.int64()),
-             pa.array([automaton.firsts(r[2].split(), window) for r in shard], pa.list_(pa.int64()))],
-            ["passage", "anchor", "firsts"])
+            [pa.array([r[3] for r in shard], pa.int64()),
+             pa.array([automaton.firsts(r[2].split(), window) for r in shard], pa.list_(pa.int64()))], ["passage", "firsts"])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, size, anchor = [], 0, None
@@ -201,6 +204,29 @@ def _kept(text: Column, starts: Column, window: int) -> Column:
     return kept(text, starts)
 
 
+def _shared_anchors(texts: DataFrame, window: int, common: int) -> DataFrame:
+    """``doc_id``, ``shared`` (anchors of a document that others have too) and ``common`` (the very
+    common ones among them)."""
+    held = texts.select("doc_id", F.explode(_anchors_of(F.col("text"), window)).alias("anchor"))
+    often = held.groupBy("anchor").count().where("count > 1")
+    return materialize(held.join(often, "anchor").groupBy("doc_id").agg(
+        F.collect_set("anchor").alias("shared"),
+        F.collect_set(F.when(F.col("count") > common, F.col("anchor"))).alias("common")), "anchors")
+
+
+def _repeated_starts(passages: DataFrame, window: int) -> DataFrame:
+    """``passages(doc_id, own, anchor, start, said)`` -> per ``doc_id`` the array ``repeated`` of
+    ``own`` and ``starts``: where that text has windows that an earlier document has."""
+    distinct = passages.groupBy("anchor", "said").agg(F.min("doc_id").alias("first"))
+    firsts = (distinct.repartition("anchor").sortWithinPartitions("anchor")
+              .select("anchor", "said", "first", F.xxhash64("said").alias("passage"))
+              .mapInArrow(_compare(window), "passage long, firsts array<long>"))
+    earlier = F.filter(F.transform("firsts", lambda f, i: F.when(f < F.col("doc_id"), F.col("start") + i)), F.isnotnull)
+    return (passages.select("doc_id", "own", "start", F.xxhash64("said").alias("passage")).join(firsts, "passage")
+            .select("doc_id", F.struct("own", earlier.alias("starts")).alias("r")).where(F.size("r.starts") > 0)
+            .groupBy("doc_id").agg(F.collect_set("r").alias("repeated")))
+
+
 def remove_repeated(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text",
                     common: int = COMMON) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the words
@@ -214,21 +240,15 @@ def remove_repeated(docs: DataFrame, window: int = 13, id_col: str = "doc_id", t
     if window < GRAM:
         raise ValueError(f"a window has at least {GRAM} words")
     send_few_documents(docs.sparkSession)
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    held = docs.where("doc_id is not null").select("doc_id", F.explode(_anchors_of(F.col("text"), window)).alias("anchor"))
-    often = held.groupBy("anchor").count().where("count > 1")
-    spots = (held.join(often, "anchor").groupBy("doc_id")
-             .agg(F.collect_set("anchor").alias("shared"),
-                  F.collect_set(F.when(F.col("count") > common, F.col("anchor"))).alias("common")))
-    texts = materialize(docs.join(spots, "doc_id", "left").withColumn("own", F.xxhash64("text")), "texts")
-    found = F.explode(_passages(F.col("text"), F.col("shared"), F.col("common"), window)).alias("p")
-    passages = (texts.where("text is not null and shared is not null").select("doc_id", "own", found)
-                .select("doc_id", "own", "p.*", F.xxhash64("p.said").alias("passage")))
-    distinct = passages.groupBy("anchor", "said").agg(F.min("doc_id").alias("first"), F.first("passage").alias("passage"))
-    firsts = materialize(distinct.repartition("anchor").sortWithinPartitions("anchor")
-                         .mapInArrow(_compare(window), "passage long, anchor long, firsts array<long>"), "firsts")
-    earlier = F.filter(F.transform("firsts", lambda f, i: F.when(f < F.col("doc_id"), F.col("start") + i)), F.isnotnull)
-    starts = (passages.drop("said").join(firsts, ["anchor", "passage"]).select("doc_id", "own", earlier.alias("starts"))
-              .where(F.size("starts") > 0).groupBy("doc_id", "own").agg(F.flatten(F.collect_set("starts")).alias("starts")))
-    return (texts.select("doc_id", "own", "text").join(starts, ["doc_id", "own"], "left")
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    named = texts.where("doc_id is not null")
+    # All joins deal the same rows out by id, so Spark does it once.
+    anchored = named.join(_shared_anchors(named, window, common), "doc_id", "left")
+    passages = anchored.select("doc_id", F.xxhash64("text").alias("own"), F.explode(
+        _passages(F.col("text"), F.col("shared"), F.col("common"), window)).alias("p")).select("doc_id", "own", "p.*")
+    found = named.join(_repeated_starts(passages, window), "doc_id", "left")
+    own = F.filter("repeated", lambda r: r.own == F.xxhash64("text"))
+    starts = F.flatten(F.transform(own, lambda r: r.starts))
+    return (found.select("doc_id", "text", starts.alias("starts"))
+            .unionByName(texts.where("doc_id is null").withColumn("starts", F.lit(None).cast("array<int>")))
             .select("doc_id", _kept(F.col("text"), F.col("starts"), window).alias("k")).select("doc_id", "k.*"))
