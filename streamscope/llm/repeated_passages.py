@@ -123,12 +123,12 @@ def _anchors_of(text: Column, window: int) -> Column:
 
 
 def _passages(text: Column, shared: Column, common: Column, window: int) -> Column:
-    """The passages around shared anchors: ``anchor``, ``start`` and ``said``. An anchor's windows
-    make one passage, those of a common anchor one each."""
+    """The passages around shared anchors: ``anchor``, ``start``, ``said`` and ``common``. An anchor's
+    windows make one passage, those of a common anchor one each, which is then its own anchor."""
 
-    @F.arrow_udf("array<struct<anchor:long,start:int,said:string>>")
+    @F.arrow_udf("array<struct<anchor:long,start:int,said:string,common:boolean>>")
     def found(texts: pa.Array, shared: pa.Array, common: pa.Array) -> pa.Array:
-        ends, keys, starts, said = [0], [], [], []
+        ends, keys, starts, said, alone = [0], [], [], [], []
         for text, known, often in zip(texts, shared, common):
             if not (known.is_valid and text.is_valid):
                 ends.append(len(keys))
@@ -143,9 +143,11 @@ def _passages(text: Column, shared: Column, common: Column, window: int) -> Colu
                 said.append(b" ".join(words[a:b + window]))
                 keys.append(hash_of(said[-1]) if often[a] else anchor[a])
                 starts.append(a)
+                alone.append(bool(often[a]))
             ends.append(len(keys))
         rows = pa.StructArray.from_arrays([pa.array(keys, pa.int64()), pa.array(starts, pa.int32()),
-                                           pa.array(said, pa.binary()).cast(pa.string())], ["anchor", "start", "said"])
+                                           pa.array(said, pa.binary()).cast(pa.string()), pa.array(alone, pa.bool_())],
+                                          ["anchor", "start", "said", "common"])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
 
     return found(text, shared, common)
@@ -158,24 +160,26 @@ def hash_of(said: bytes) -> int:
 def _compare(window: int):
     """Search each passage in the automaton of the passages with its anchor."""
 
-    def answers(shard: list[tuple[int, int, bytes, int]]) -> pa.RecordBatch:
+    def answers(shard: dict[str, int]) -> pa.RecordBatch:
         automaton = SuffixAutomaton()
-        for first, _, said, _ in sorted(shard, key=lambda r: r[0]):
-            automaton.add(said.split(), first)
+        for said, first in sorted(shard.items(), key=lambda x: x[1]):
+            automaton.add(said.encode().split(), first)
         return pa.RecordBatch.from_arrays(
-            [pa.array([r[3] for r in shard], pa.int64()),
-             pa.array([automaton.firsts(r[2].split(), window) for r in shard], pa.list_(pa.int64()))], ["passage", "firsts"])
+            [pa.array(shard, pa.string()),
+             pa.array([automaton.firsts(said.encode().split(), window) for said in shard], pa.list_(pa.int64()))],
+            ["said", "firsts"])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, size, anchor = [], 0, None
+        shard, size, anchor = {}, 0, None
         for batch in batches:
-            for row in zip(*(batch[c].to_pylist() for c in ("first", "anchor", "said", "passage"))):
-                if size > SHARD and row[1] != anchor:
+            for at, said, first in zip(*(batch[c].to_pylist() for c in ("anchor", "said", "first"))):
+                if size > SHARD and at != anchor:
                     yield answers(shard)
-                    shard, size = [], 0
-                anchor = row[1]
-                shard.append((row[0], anchor, row[2].encode(), row[3]))
-                size += row[2].count(" ") + 1
+                    shard, size = {}, 0
+                anchor = at
+                if said not in shard:
+                    size += said.count(" ") + 1
+                shard[said] = min(first, shard.get(said, first))
         if shard:
             yield answers(shard)
 
@@ -217,10 +221,14 @@ def _shared_anchors(texts: DataFrame, window: int, common: int) -> DataFrame:
 def _repeated_starts(passages: DataFrame, window: int) -> DataFrame:
     """``passages(doc_id, own, anchor, start, said)`` -> per ``doc_id`` the array ``repeated`` of
     ``own`` and ``starts``: where that text has windows that an earlier document has."""
-    distinct = passages.groupBy("anchor", "said").agg(F.min("doc_id").alias("first"))
-    firsts = (distinct.repartition("anchor").sortWithinPartitions("anchor")
-              .select("anchor", "said", "first", F.xxhash64("said").alias("passage"))
-              .mapInArrow(_compare(window), "passage long, firsts array<long>"))
+    # All passages of a common anchor are equal, so its earliest is enough and is found before the
+    # exchange. The others have few enough owners to come together as they are.
+    owner = F.struct(F.col("doc_id").alias("first"), "said")
+    groups = passages.groupBy("anchor").agg(F.collect_list(F.when(~F.col("common"), owner)).alias("rare"),
+                                            F.min(F.when(F.col("common"), owner)).alias("often"))
+    firsts = (groups.select("anchor", F.inline(F.concat("rare", F.array_compact(F.array("often")))))
+              .mapInArrow(_compare(window), "said string, firsts array<long>")
+              .select(F.xxhash64("said").alias("passage"), "firsts"))
     earlier = F.filter(F.transform("firsts", lambda f, i: F.when(f < F.col("doc_id"), F.col("start") + i)), F.isnotnull)
     return (passages.select("doc_id", "own", "start", F.xxhash64("said").alias("passage")).join(firsts, "passage")
             .select("doc_id", F.struct("own", earlier.alias("starts")).alias("r")).where(F.size("r.starts") > 0)
@@ -249,6 +257,6 @@ def remove_repeated(docs: DataFrame, window: int = 13, id_col: str = "doc_id", t
     found = named.join(_repeated_starts(passages, window), "doc_id", "left")
     own = F.filter("repeated", lambda r: r.own == F.xxhash64("text"))
     starts = F.flatten(F.transform(own, lambda r: r.starts))
-    return (found.select("doc_id", "text", starts.alias("starts"))
-            .unionByName(texts.where("doc_id is null").withColumn("starts", F.lit(None).cast("array<int>")))
+    nameless = texts.where("doc_id is null").withColumn("starts", F.lit(None).cast("array<int>"))
+    return (nameless.unionByName(found.select("doc_id", "text", starts.alias("starts")))
             .select("doc_id", _kept(F.col("text"), F.col("starts"), window).alias("k")).select("doc_id", "k.*"))
