@@ -67,12 +67,16 @@ def member_change_apply(spark: SparkSession, base: str, out: str | None = None)
 
 # -- groups --------------------------------------------------------------------------
 
+def group_requests(changes: DataFrame) -> DataFrame:
+    """Requests to add or delete groups, and whether they are ``valid``."""
+    reqs = form_requests(changes, "group").select("seq", F.col("scope").alias("group_name"), "action")
+    return reqs.withColumn("valid", ~is_blank(F.col("group_name")) & _known_action())
+
+
 def group_changes(group_members: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     keys = ["group_name"]
     initial = group_members.select("group_name").distinct()
-    reqs = form_requests(changes, "group").select("seq", F.col("scope").alias("group_name"), "action")
-    valid = ~is_blank(F.col("group_name")) & _known_action()
-    outcomes = sequential_outcomes(reqs.withColumn("valid", valid), keys, initial)
+    outcomes = sequential_outcomes(group_requests(changes), keys, initial)
     final = final_keys(outcomes, keys, initial)
     kept = group_members.join(final.where(~F.col("_recreated")).select("group_name"), "group_name", "left_semi")
     fresh = final.where(F.col("_recreated")).select(

@@ -45,6 +45,7 @@ def _points_schema() -> T.StructType:
 
 
 POINTS_SCHEMA = _points_schema()
+FEED_POINTS_SCHEMA = T.StructType([T.StructField("feed", T.StringType()), *POINTS_SCHEMA])
 PUBLIC_POINT_COLUMNS = POINT_KEY + FIELDS
 
 
@@ -76,11 +77,12 @@ def points_of_elements(elements: DataFrame) -> DataFrame:
     return merge_with_provenance(tagged_points(elements), POINT_KEY, FIELDS)
 
 
-def tagged_points(elements: DataFrame) -> DataFrame:
-    """Flattened points, not yet merged, each field tagged with its poll order."""
-    flat = flatten_elements(elements, keep=("polled_at",))
+def tagged_points(elements: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Flattened points, not yet merged, each field tagged with its poll order. ``keep`` names
+    snapshot columns to carry along."""
+    flat = flatten_elements(elements, keep=("polled_at", *keep))
     order = F.struct(F.col("polled_at"), F.col("snapshot_id"), F.col("element"))
-    return flat.select(*PUBLIC_POINT_COLUMNS, *provenance_columns(FIELDS, order))
+    return flat.select(*keep, *PUBLIC_POINT_COLUMNS, *provenance_columns(FIELDS, order))
 
 
 HOUR = "hour"
@@ -91,18 +93,21 @@ def _hour(col: str = "time"):
     return (F.unix_micros(F.col(col)) / F.lit(3_600_000_000)).cast("long").cast("string")
 
 
-def upsert_points(spark: SparkSession, points_root: str, batch: DataFrame, hours: list[str] | None = None) -> list[str]:
+def upsert_points(spark: SparkSession, points_root: str, batch: DataFrame, hours: list[str] | None = None,
+                  schema: T.StructType = POINTS_SCHEMA) -> list[str]:
     """Merge provenance-tagged points into the points table, rewriting only the hours the
     batch touches (each as a new version of that hour). ``hours`` may be given when the
-    caller knows them; otherwise they are read from the batch."""
+    caller knows them; otherwise they are read from the batch. Columns of ``schema`` that are
+    neither fields nor their origins make up the key of a point."""
     if hours is None:
         # The hours of one batch: bounded by the batch's time span, a handful of values.
         hours = [r[0] for r in batch.select(_hour().alias("h")).distinct().collect()]
     if not hours:
         return []
-    existing = read_partitions(spark, points_root, HOUR, POINTS_SCHEMA, hours)
-    merged = merge_with_provenance(existing.unionByName(batch), POINT_KEY, FIELDS)
-    out = merged.select(*POINTS_SCHEMA.fieldNames()).withColumn(HOUR, _hour())
+    existing = read_partitions(spark, points_root, HOUR, schema, hours)
+    key = [c for c in schema.fieldNames() if c not in FIELDS and not c.startswith("_src_")]
+    merged = merge_with_provenance(existing.unionByName(batch), key, FIELDS)
+    out = merged.select(*schema.fieldNames()).withColumn(HOUR, _hour())
     return write_partition_versions(out, points_root, HOUR, uuid.uuid4().hex)
 
 
@@ -147,6 +152,23 @@ def status_snapshot_ingest(spark: SparkSession, base: str) -> DataFrame:
     return read_points(spark, paths.points)
 
 
+def ingest_points_by_feed(spark: SparkSession, snapshots: DataFrame, root: str) -> None:
+    """Upsert the points of ``snapshots`` into the table under ``root`` that keeps feeds apart."""
+    upsert_points(spark, root, tagged_points(snapshot_elements(snapshots), keep=("feed",)), schema=FEED_POINTS_SCHEMA)
+
+
+def read_points_by_feed(spark: SparkSession, root: str) -> DataFrame:
+    return read_partitions(spark, root, HOUR, FEED_POINTS_SCHEMA).select("feed", *PUBLIC_POINT_COLUMNS)
+
+
+def status_points_by_feed(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The stream points of each status feed apart, so that the health of a feed does not depend on
+    what others report. They are kept in the table under ``root``, by default a new one."""
+    root = root or fresh_dir(spark, "feed-points")
+    ingest_points_by_feed(spark, Tables(spark, base).status_snapshots, root)
+    return read_points_by_feed(spark, root)
+
+
 def ingested_points(spark: SparkSession, base: str) -> DataFrame:
     """The points a full ingest produces, computed without writing (for the views below)."""
     return batch_points(Tables(spark, base).status_snapshots).select(*PUBLIC_POINT_COLUMNS)

@@ -43,6 +43,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "source_listings": _schema(
         ("listing_id", L), ("fetched_at", TS), ("body", S),
     ),
+    "catalogue_polls": _schema(
+        ("listing_id", L), ("fetched_at", TS), ("body", S),
+    ),
     "brands": _schema(("business_unit", S), ("brand", S), ("release_id", S)),
     "trackers": _schema(("tracker", S), ("server_code", S)),
     "group_members": _schema(("group_name", S), ("role", S), ("server_id", S)),
