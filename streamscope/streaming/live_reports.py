@@ -1,11 +1,11 @@
 """Reports that are published as their streams advance and corrected when late rows land.
 
 A report needs only the earliest samples of each series in each minute. Every micro-batch is
-reduced to them and merged into a table of samples, versioned by hour; the merge gives the same
-table for any split into batches and any order of rows, and a repeated batch changes nothing. The
-report's ticks that all streams have passed, in the hours a batch touches, are then computed by
-the same functions as a backfill, and an hour gets a new published version where its figures
-differ. There is no limit to lateness, since no state waits in memory.
+reduced to them and added to a table of samples. Reports take the earliest samples of all batches,
+so any split into batches, any order of rows and a repeated batch give the same figures, and no
+batch rewrites what earlier ones left. The ticks that all streams have passed since, and passed ones
+whose windows got samples, are then computed by the same functions as a backfill. An hour gets a new
+published version where its figures differ. There is no limit to lateness, since no state waits in memory.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from streamscope.defaults import GROUP_TICK_FIRST, GROUP_TICK_LAST, WINDOW_END, WINDOW_START, minutes
 from streamscope.functions.columns import MINUTE_US, earliest_struct
-from streamscope.operators.timeseries import Ticks, epoch_us
-from streamscope.operators.versions import latest_partitions, read_partitions, write_partition_versions
+from streamscope.operators.timeseries import Ticks, epoch_us, scan_window
+from streamscope.operators.versions import exists, latest_partitions, read_partitions, write_partition_versions
 from streamscope.plans.fleet import fleet_minute_totals_of, production_shared
 from streamscope.plans.groups import GROUP_LOOKBACK, group_peaks
 from streamscope.plans.sliding import sliding_peaks
@@ -33,6 +33,8 @@ HOUR = "hour"
 HOUR_US = 60 * MINUTE_US
 #: Samples of all measurements: ``series`` tells them apart, ``fleet`` is null where there is none.
 SAMPLES = "time timestamp, series string, fleet string, server_id string, bw long, users long"
+#: First and last time (microseconds) of each series in one batch.
+SPANS = "series string, oldest long, newest long"
 SERIES_KEY = ["series", "fleet", "server_id"]
 
 
@@ -72,51 +74,54 @@ class LiveReport:
 
     def add(self, batch: DataFrame) -> None:
         """Take in samples, then publish the ticks that have been passed and correct earlier ones."""
-        spark, folder = batch.sparkSession, f"{self.root}/samples"
-        batch = materialize(earliest_samples(batch, self.ticks.offset_us), "samples")
-        touched = [r[0] for r in batch.select(_hour(F.col("time"))).distinct().collect()]  # a batch spans few hours
-        if not touched:
+        spark, folder = batch.sparkSession, f"{self.root}/samples/batch={uuid.uuid4().hex}"
+        earliest_samples(batch, self.ticks.offset_us).withColumn(HOUR, _hour(F.col("time"))).write.partitionBy(HOUR).parquet(folder)
+        us = F.unix_micros("time")
+        spans = spark.read.schema(SAMPLES).parquet(folder).groupBy("series").agg(F.min(us), F.max(us)).collect()
+        if not spans:
             return
-        known = read_partitions(spark, folder, HOUR, batch.schema, touched)
-        merged = earliest_samples(known.unionByName(batch), self.ticks.offset_us)
-        write_partition_versions(merged.withColumn(HOUR, _hour(F.col("time"))), folder, HOUR, uuid.uuid4().hex)
-        self._publish(spark, min(map(int, touched)), self._passed(spark))
+        spark.createDataFrame(spans, SPANS).coalesce(1).write.mode("append").parquet(f"{self.root}/spans")
+        newest = dict(spark.read.schema(SPANS).parquet(f"{self.root}/spans").groupBy("series").agg(F.max("newest")).collect())
+        if newest.keys() >= set(self.series):
+            self._publish(spark, min(newest.values()), (min(s[1] for s in spans), max(s[2] for s in spans)))
 
     def close(self, spark: SparkSession) -> None:
         """Publish all remaining ticks: no more rows will come."""
-        self._publish(spark, epoch_us(self.ticks.first) // HOUR_US, self.ticks.last + timedelta(microseconds=1))
-
-    def _passed(self, spark: SparkSession) -> datetime | None:
-        """The time that every series has reached; None while one has no samples."""
-        newest: dict[str, datetime] = {}
-        for hour in sorted(latest_partitions(spark, f"{self.root}/samples", HOUR), key=int, reverse=True):
-            rows = read_partitions(spark, f"{self.root}/samples", HOUR, SAMPLES, [hour])
-            for series, us in rows.groupBy("series").agg(F.max(F.unix_micros("time"))).collect():
-                newest.setdefault(series, us)
-            if newest.keys() >= set(self.series):
-                return self.ticks.first + timedelta(microseconds=min(newest.values()) - epoch_us(self.ticks.first))
-        return None
-
-    def _publish(self, spark: SparkSession, from_hour: int, passed: datetime | None) -> None:
-        """Compute the ticks before ``passed`` from ``from_hour`` on, or from the newest published
-        hour if that is earlier, and write the hours whose figures changed."""
-        done = latest_partitions(spark, f"{self.root}/figures", HOUR)
-        start = min([from_hour, *([max(map(int, done))] if done else [epoch_us(self.ticks.first) // HOUR_US])])
-        every = self.ticks.every // timedelta(microseconds=1)
-        skipped = max(0, -(-(start * HOUR_US - epoch_us(self.ticks.first)) // every))
-        first = self.ticks.first + skipped * self.ticks.every
-        count = 0 if passed is None else min(self.ticks.count - skipped, -(-(passed - first) // self.ticks.every))
-        if count <= 0:
+        self._publish(spark, epoch_us(self.ticks.last) + 1)
+
+    def _samples(self, spark: SparkSession, ticks: Ticks) -> DataFrame:
+        """The samples in the windows of ``ticks``."""
+        if not exists(spark, f"{self.root}/samples"):
+            return spark.createDataFrame([], SAMPLES)
+        rows = spark.read.schema(f"{SAMPLES}, {HOUR} long").parquet(f"{self.root}/samples")
+        hours = F.col(HOUR).between(epoch_us(ticks.scan_start) // HOUR_US, epoch_us(ticks.last) // HOUR_US)
+        return scan_window(rows.where(hours), ticks).drop(HOUR, "batch")
+
+    def _publish(self, spark: SparkSession, passed: int, touched: tuple[int, int] | None = None) -> None:
+        """Compute the ticks before ``passed`` that are not published yet, or whose windows reach into
+        the span ``touched``, and write the hours whose figures changed. Times are in microseconds."""
+        origin, every, lookback = (epoch_us(self.ticks.first), *[
+            d // timedelta(microseconds=1) for d in (self.ticks.every, self.ticks.lookback)])
+        done = sorted(latest_partitions(spark, f"{self.root}/figures", HOUR), key=int)
+        last = self.published(spark, done[-1:]).agg(F.max(F.unix_micros("tick"))).first()[0] if done else None
+        start = due = 0 if last is None else (last - origin) // every + 1
+        stop = end = min(self.ticks.count, -(-(passed - origin) // every))
+        if touched:
+            start = max(0, min(due, -(-(touched[0] - origin) // every)))
+            if end <= due:
+                stop = min(end, (touched[1] + lookback - origin) // every + 1)
+        if start >= stop:
             return
-        ticks = replace(self.ticks, first=first, count=count)
-        samples = read_partitions(spark, f"{self.root}/samples", HOUR, SAMPLES, [
-            str(h) for h in range(epoch_us(ticks.scan_start) // HOUR_US, epoch_us(ticks.last) // HOUR_US + 1)])
-        figures = materialize(self.figures(samples, ticks).withColumn(HOUR, _hour(F.col("tick"))), "figures")
-        before = self.published(spark, [h for h in done if int(h) >= start]).withColumn(HOUR, _hour(F.col("tick")))
-        changed = figures.exceptAll(before).unionByName(before.exceptAll(figures)).select(HOUR).distinct()
+        ticks = replace(self.ticks, first=self.ticks.first + start * self.ticks.every, count=stop - start)
+        figures = materialize(self.figures(self._samples(spark, ticks), ticks), "figures")
+        known = self.published(spark, [h for h in done if epoch_us(ticks.first) // HOUR_US <= int(h) <= epoch_us(ticks.last) // HOUR_US])
+        again = F.col("tick").between(F.lit(ticks.first), F.lit(ticks.last))
+        before = known.where(again)
+        changed = figures.exceptAll(before).unionByName(before.exceptAll(figures)).select(_hour(F.col("tick"))).distinct()
         hours = [r[0] for r in changed.collect()]
         if hours:
-            write_partition_versions(figures.where(F.col(HOUR).isin(hours)), f"{self.root}/figures", HOUR, uuid.uuid4().hex)
+            rows = figures.unionByName(known.where(~again)).withColumn(HOUR, _hour(F.col("tick")))
+            write_partition_versions(rows.where(F.col(HOUR).isin(hours)), f"{self.root}/figures", HOUR, uuid.uuid4().hex)
 
 
 def follow(samples: DataFrame, report: LiveReport, checkpoint: str, available_now: bool = True):
@@ -157,7 +162,7 @@ def live_group_report(root: str, group_members: DataFrame, first: datetime = GRO
     return LiveReport(root, Ticks.between(first, last, minutes(30), GROUP_LOOKBACK), ("prt", "live"), figures)
 
 
-def group_report_stream_ticks(spark: SparkSession, base: str, files_at_once: int = 1) -> DataFrame:
+def group_report_stream_ticks(spark: SparkSession, base: str, files_at_once: int | None = None) -> DataFrame:
     """The resource group report at every half-hour tick, from relay and tracker rows read as
     streams: published once both have passed a tick, and corrected by late rows."""
     root, tables = fresh_dir(spark, "live-groups"), Tables(spark, base)
@@ -195,7 +200,7 @@ def every_fleet(peaks: DataFrame, ticks: Ticks) -> DataFrame:
 
 
 def sliding_peak_continuous(spark: SparkSession, base: str, lookback: timedelta = minutes(10),
-                            every: timedelta = minutes(2), files_at_once: int = 1) -> DataFrame:
+                            every: timedelta = minutes(2), files_at_once: int | None = None) -> DataFrame:
     """The sliding peaks of the on-demand fleets, emitted as the stream of their rows passes
     each tick, also after silent minutes, and corrected by late rows."""
     root = fresh_dir(spark, "live-peaks")

@@ -25,16 +25,21 @@ from pyspark.sql.streaming import DataStreamReader
 from streamscope.sources.tables import SCHEMAS, table_path
 
 END_MARKER = "__end_of_replay__"
-#: Rows in one file of a replayed table, which is one micro-batch.
+#: Rows in one file of a replayed table, which one core reads in a micro-batch.
 ROWS_PER_FILE = 1_000_000
+#: Bytes of landed files in one micro-batch, for each core.
+BYTES_PER_CORE = 16 << 20
 
 
 def table_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream one table of a folder of tables, oldest file first: the files in the folder
-    ``<name>.parquet``, or the single files ``<name>*.parquet``."""
+    ``<name>.parquet``, or the single files ``<name>*.parquet``. A micro-batch has at most ``max_files``
+    files, by default as many as keep all cores busy: small batches cost more than their rows."""
     r = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
+    else:
+        r = r.option("maxBytesPerTrigger", BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     return _files_of(spark, r, base, name)
 
 
@@ -48,15 +53,16 @@ def _files_of(spark: SparkSession, r: DataFrameReader | DataStreamReader, base:
 
 def replayed_table(spark: SparkSession, base: str, name: str, folder: str, by: str = "time",
                    rows_per_file: int | None = None) -> DataFrame:
-    """Stream one finished table in the order of column ``by``, one file per micro-batch, from
-    a copy in the new folder ``folder``. Rows of one time share a file; rows without a time
-    come first."""
+    """Stream one finished table in the order of column ``by``, one file per core in each
+    micro-batch, from a copy in the new folder ``folder``. Rows of one time share a file; rows
+    without a time come first."""
     rows = _files_of(spark, spark.read.schema(SCHEMAS[name]), base, name)
     files = -(-rows.count() // (rows_per_file or ROWS_PER_FILE))
     landed = f"{folder}/landed"
     rows.repartitionByRange(max(1, files), by).write.option("maxRecordsPerFile", 0).parquet(landed)
     _order_files(spark, landed)
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(landed)
+    return spark.readStream.schema(rows.schema).option(
+        "maxFilesPerTrigger", spark.sparkContext.defaultParallelism).parquet(landed)
 
 
 def _order_files(spark: SparkSession, folder: str) -> None:

@@ -25,7 +25,7 @@ def test_streams_end_at_the_backfill(spark, sf001):
 def test_any_split_and_lateness_gives_the_same_report(spark, sf001):
     """Files arrive newest first, so most rows are late by hours."""
     base = in_files(sf001, {"prt_server_stat": ("time", 5), "live_tracker_stat": ("time", 2)}, newest_first=True)
-    same(live.group_report_stream_ticks(spark, base), groups.group_report_history(spark, sf001))
+    same(live.group_report_stream_ticks(spark, base, files_at_once=1), groups.group_report_history(spark, sf001))
 
 
 def test_ticks_are_published_when_passed_and_corrected_later(spark, sf001):
@@ -84,6 +84,14 @@ def test_ticks_without_rows(spark):
     base = tempfile.mkdtemp(prefix="gap-")
     for i in range(3):
         vod.where(F.pmod(F.second("time"), F.lit(3)) == i).coalesce(1).write.mode("append").parquet(f"{base}/vod_server_stat.parquet")
-    got = live.sliding_peak_continuous(spark, base)
+    got = live.sliding_peak_continuous(spark, base, files_at_once=1)
     same(got, sliding.sliding_peak(spark, base))
     assert got.where("minutes = 0").count() > 30
+
+
+def test_landed_files_share_a_batch(spark, sf001, monkeypatch):
+    base = in_files(sf001, {"prt_server_stat": ("time", 5), "live_tracker_stat": ("time", 5)})
+    add, batches = live.LiveReport.add, []
+    monkeypatch.setattr(live.LiveReport, "add", lambda self, batch: (batches.append(1), add(self, batch)))
+    same(live.group_report_stream_ticks(spark, base), groups.group_report_history(spark, sf001))
+    assert len(batches) == 1
