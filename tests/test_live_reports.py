@@ -2,6 +2,7 @@
 
 import random
 import tempfile
+from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -95,3 +96,18 @@ def test_landed_files_share_a_batch(spark, sf001, monkeypatch):
     monkeypatch.setattr(live.LiveReport, "add", lambda self, batch: (batches.append(1), add(self, batch)))
     same(live.group_report_stream_ticks(spark, base), groups.group_report_history(spark, sf001))
     assert len(batches) == 1
+
+
+def test_late_rows_compute_only_the_ticks_they_reach(spark, sf001):
+    vod = live.fleet_samples(Tables(spark, sf001).vod_server_stat)
+    report, computed = live.live_sliding_peak(tempfile.mkdtemp(prefix="late-")), []
+    report = replace(report, figures=lambda rows, ticks: (computed.append(ticks.count), live_figures(rows, ticks))[1])
+    live_figures = live.live_sliding_peak(report.root).figures
+    late = F.col("time").between(F.lit(START + timedelta(minutes=61)), F.lit(START + timedelta(minutes=62)))
+    report.add(vod.where(~late))
+    report.close(spark)
+    computed.clear()
+    report.add(vod.where(late))
+    # Besides these, the figures of all ticks are looked at for their columns, without rows.
+    assert min(computed) <= 6
+    same(live.every_fleet(report.published(spark), report.ticks), sliding.sliding_peak(spark, sf001))
