@@ -74,14 +74,14 @@ def test_group_report_waits_for_the_table_with_more_files(spark, sf001, monkeypa
 
 
 def test_replays_follow_the_time_of_rows_not_of_files(spark, sf001, monkeypatch):
-    monkeypatch.setattr(sources, "ROWS_PER_FILE", 800)
+    monkeypatch.setattr(sources, "ROWS_PER_FILE", 200)
     base = in_files(sf001, {"vod_server_stat": ("time", 6), "prt_server_stat": ("time", 4)}, newest_first=True)
     same(jobs.stream_fleet_totals(spark, base), fleet.fleet_minute_totals(spark, sf001))
     same(jobs.stream_group_report(spark, base), groups.group_tick_backfill(spark, sf001))
 
 
 def test_alerts_follow_the_time_of_listings(spark, sf01, monkeypatch):
-    monkeypatch.setattr(jobs, "LISTINGS_PER_FILE", 2)
+    monkeypatch.setattr(jobs, "LISTINGS_PER_FILE", 1)
     base = in_files(sf01, {"source_listings": ("fetched_at", 3)}, newest_first=True)
     states = listings.source_states(Tables(spark, sf01).source_listings)
     same(jobs.stream_dead_alerts(spark, base).select("source_name", "listing_id"),
@@ -158,3 +158,13 @@ def test_a_cluster_needs_a_shared_checkpoint_folder():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_root(Session)
+
+
+def test_a_replay_gives_every_core_a_file(spark, sf001, monkeypatch):
+    monkeypatch.setattr(sources, "ROWS_PER_FILE", 1000)
+    root, sizes = tempfile.mkdtemp(prefix="replay-"), []
+    rows = sources.replayed_table(spark, sf001, "vod_server_stat", f"{root}/data")
+    files = len([f for f in os.listdir(f"{root}/data/landed") if f.endswith(".parquet")])
+    rows.writeStream.foreachBatch(lambda batch, _: sizes.append(len(batch.inputFiles()))).option(
+        "checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    assert files > 1 and len(sizes) == -(-files // spark.sparkContext.defaultParallelism)
