@@ -28,7 +28,7 @@ from streamscope.streaming.sources import (
 DEFAULT_DELAY = minutes(30)
 # Largest membership list inlined into the per-row match of the streaming group report.
 MAX_INLINE_MEMBERS = 100_000
-# Listings in one micro-batch of a replay; each holds a whole document.
+# Listings in one file of a replay; each holds a whole document.
 LISTINGS_PER_FILE = 10_000
 
 
@@ -196,9 +196,9 @@ def status_ingest_stream(snapshots: DataFrame, paths: IngestPaths, checkpoint: s
     return q
 
 
-def status_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
+def status_stream_ingest(spark: SparkSession, base: str, files_at_once: int | None = None) -> DataFrame:
     """Stream the landed snapshots into the points table and return the final table."""
     root = fresh_dir(spark, "status-stream")
     paths = IngestPaths(f"{root}/tables")
-    status_ingest_stream(table_stream(spark, base, "status_snapshots", max_files=1), paths, f"{root}/ckpt")
+    status_ingest_stream(table_stream(spark, base, "status_snapshots", files_at_once), paths, f"{root}/ckpt")
     return read_points(spark, paths.points)

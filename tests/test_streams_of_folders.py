@@ -43,7 +43,7 @@ def folders(spark, sf001):
 def test_streams_read_folders_one_file_at_a_time(spark, sf001, folders):
     same(jobs.stream_fleet_totals(spark, folders), fleet.fleet_minute_totals(spark, sf001))
     same(jobs.stream_group_report(spark, folders), groups.group_tick_backfill(spark, sf001))
-    same(jobs.status_stream_ingest(spark, folders), ingest.ingested_points(spark, sf001))
+    same(jobs.status_stream_ingest(spark, folders, files_at_once=1), ingest.ingested_points(spark, sf001))
     same(jobs.stream_dead_alerts(spark, folders), jobs.stream_dead_alerts(spark, sf001))
 
 
@@ -168,3 +168,10 @@ def test_a_replay_gives_every_core_a_file(spark, sf001, monkeypatch):
     rows.writeStream.foreachBatch(lambda batch, _: sizes.append(len(batch.inputFiles()))).option(
         "checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination()
     assert files > 1 and len(sizes) == -(-files // spark.sparkContext.defaultParallelism)
+
+
+def test_landed_snapshots_share_an_ingest(spark, sf001, folders, monkeypatch):
+    runs = []
+    monkeypatch.setattr(jobs, "ingest_snapshots", lambda *args: (runs.append(1), ingest.ingest_snapshots(*args)))
+    same(jobs.status_stream_ingest(spark, folders), ingest.ingested_points(spark, sf001))
+    assert len(runs) == 1
