@@ -181,6 +181,38 @@ def minute_sums(firsts: DataFrame, group_keys: list[str], names: list[str]) -> D
     return firsts.groupBy(*group_keys, "tick", "minute").agg(*[F.sum(n).alias(n) for n in names])
 
 
+def tick_minute_sums(df: DataFrame, group_keys: list[str], keys: list[str], values: dict[str, Column], ticks: Ticks,
+                     time_col: str = "time") -> DataFrame:
+    """``minute_sums`` of the ``tick_minute_firsts`` of ``group_keys`` and ``keys``, for windows that
+    overlap: servers are summed up before a minute is given to the ticks that include it.
+
+    A window starts and ends within a minute. So each server's first value is taken from the
+    whole minute, from its part up to the ticks' offset and from the part after it.
+    """
+    if ticks.count == 1:
+        return minute_sums(tick_minute_firsts(df, [*group_keys, *keys], values, ticks, time_col), group_keys, list(values))
+    minute_us, seg = _segment(F.col(time_col), ticks.offset_us)
+    first = {n: earliest_struct(F.col(time_col), v) for n, v in values.items()}
+    firsts = scan_window(df, ticks, time_col).groupBy(*group_keys, *keys, minute_us.alias("_m")).agg(
+        *[F.min(F.when(seg <= 1, c)).alias(f"_head_{n}") for n, c in first.items()],
+        *[F.min(F.when(seg >= 1, c)).alias(f"_tail_{n}") for n, c in first.items()])
+    sums = firsts.groupBy(*group_keys, "_m").agg(*[
+        F.sum(-c["nv"]).alias(f"_{part}_{n}") for n in values for part, c in (
+            ("head", F.col(f"_head_{n}")), ("tail", F.col(f"_tail_{n}")),
+            ("whole", F.least(f"_head_{n}", f"_tail_{n}")))])
+    # Minutes and ticks as numbers of minutes since the first tick's minute.
+    at = ((F.col("_m") - F.lit(ticks.first_minute_us)) / F.lit(MINUTE_US)).cast("long")
+    tick = F.col("_k") * F.lit(ticks.every_min)
+    k_lo = F.greatest(F.ceil(at / ticks.every_min), F.lit(0)).cast("long")
+    k_hi = F.least(F.floor((at + ticks.lookback_min) / ticks.every_min), F.lit(ticks.count - 1)).cast("long")
+    return sums.where(k_lo <= k_hi).select("*", F.explode(F.sequence(k_lo, k_hi)).alias("_k")).select(
+        *group_keys,
+        F.timestamp_micros(F.lit(epoch_us(ticks.first)) + tick * F.lit(MINUTE_US)).alias("tick"),
+        F.timestamp_micros(F.col("_m")).alias("minute"),
+        *[F.when(at == tick, F.col(f"_head_{n}")).when(at == tick - ticks.lookback_min, F.col(f"_tail_{n}"))
+          .otherwise(F.col(f"_whole_{n}")).alias(n) for n in values])
+
+
 def window_peaks(
     sums: DataFrame,
     group_keys: list[str],

@@ -12,7 +12,7 @@ from streamscope.defaults import DEFAULT_AS_OF, EXPORT_TICK_FIRST, EXPORT_TICK_L
 from streamscope.functions.columns import to_gbps
 from streamscope.operators.filters import tag_condition, tag_filter
 from streamscope.operators.timeseries import (
-    Ticks, minute_firsts, minute_sums, tick_minute_firsts, window_peaks,
+    Ticks, minute_firsts, tick_minute_sums, window_peaks,
 )
 from streamscope.sources.tables import Tables
 
@@ -57,8 +57,7 @@ def _fleet_values() -> dict[str, Column]:
 def vod_peaks(vod: DataFrame, vod_trackers: DataFrame, ticks: Ticks) -> DataFrame:
     """Per tick, the nine report metrics as (tick, metric, value)."""
     values = _fleet_values()
-    firsts = tick_minute_firsts(production_shared(vod), ["fleet", "server_id"], values, ticks)
-    sums = minute_sums(firsts, ["fleet"], list(values))
+    sums = tick_minute_sums(production_shared(vod), ["fleet"], ["server_id"], values, ticks)
     peaks = window_peaks(sums, ["fleet"], list(values), ticks, {n: True for n in values})
     fleet_long = peaks.select(
         "tick",
@@ -72,10 +71,8 @@ def vod_peaks(vod: DataFrame, vod_trackers: DataFrame, ticks: Ticks) -> DataFram
     ).select("tick", "m.metric", "m.value")
 
     trk_values = {"vod_tracker_users": F.col("online_user_count")}
-    trk_firsts = tick_minute_firsts(
-        vod_trackers.where(F.col("env_id") == "PROD"), ["server_id"], trk_values, ticks
-    ).withColumn("_all", F.lit(1))
-    trk_sums = minute_sums(trk_firsts, ["_all"], list(trk_values))
+    production = vod_trackers.where(F.col("env_id") == "PROD").withColumn("_all", F.lit(1))
+    trk_sums = tick_minute_sums(production, ["_all"], ["server_id"], trk_values, ticks)
     trk = window_peaks(trk_sums, ["_all"], list(trk_values), ticks, {"vod_tracker_users": True}).select(
         "tick", F.lit("vod_tracker_users").alias("metric"), F.col("vod_tracker_users").cast("double").alias("value")
     )

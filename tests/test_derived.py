@@ -8,10 +8,14 @@ from zoneinfo import ZoneInfo
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from streamscope.defaults import minutes
+from streamscope.operators.timeseries import Ticks, minute_sums, tick_minute_firsts, tick_minute_sums
 from streamscope.plans import brands, edits, exports, fleet, groups, ingest, sliding, streams, trackers
 from streamscope.plans.status import FIELDS, TAGS
 from streamscope.sources.tables import Tables
+from tests.test_laws import same
 
 UTC = timezone.utc
 AS_OF = datetime(2024, 6, 3, 2, 0, 30, tzinfo=UTC)
@@ -183,3 +187,16 @@ def test_dimension_lists_and_outcome_summary(spark, sf01):
         counts[(who[r.seq], r.form, r.outcome)] += 1
     got = {(r.submitted_by, r.form, r.outcome): r.requests for r in edits.change_outcome_summary(spark, sf01).collect()}
     assert got == dict(counts)
+
+
+def test_minute_sums_of_overlapping_windows(spark, sf001):
+    """Summed up before ticks are attached, or after."""
+    vod = Tables(spark, sf001).vod_server_stat
+    values = {"bw": F.col("out_bw_bps"), "users": F.col("online_user_count")}
+    for second, every, lookback in ((30, 2, 10), (0, 3, 10), (17, 15, 5)):
+        ticks = Ticks.between(datetime(2024, 6, 3, 0, 10, second, tzinfo=timezone.utc),
+                              datetime(2024, 6, 3, 1, 0, second, tzinfo=timezone.utc), minutes(every), minutes(lookback))
+        after = minute_sums(tick_minute_firsts(vod, ["fleet", "server_id"], values, ticks), ["fleet"], list(values))
+        # Whether a minute without any value has a row makes no difference to a peak.
+        some = "bw is not null or users is not null"
+        same(tick_minute_sums(vod, ["fleet"], ["server_id"], values, ticks).where(some), after.where(some))
