@@ -14,6 +14,7 @@ Around a very common anchor passages can be all different; there every window is
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from hashlib import sha256
 from zlib import crc32
@@ -51,21 +52,27 @@ class SuffixAutomaton:
 
     def add(self, words: list[bytes], first: int) -> None:
         """Add a passage whose smallest id is ``first``; passages come by ascending ids."""
+        nexts, links, lengths, firsts = self.next, self.link, self.length, self.first
         last = 0
         for word in words:
-            last = self._extend(last, word, first)
-
-    def _extend(self, last: int, word: bytes, first: int) -> int:
-        at = self.next[last].get(word)
-        if at is not None and self.length[at] == self.length[last] + 1:
-            return at
-        new = None if at is not None else self._state(self.length[last] + 1, {}, 0, first)
-        p = last
-        while p >= 0 and word not in self.next[p]:
-            self.next[p][word] = new
-            p = self.link[p]
-        if p < 0:
-            return new
+            if word in nexts[last]:
+                last = self._split(last, word)
+                continue
+            # Most words are new here, so this does without a call for each.
+            new, p = len(nexts), last
+            nexts.append({})
+            links.append(0)
+            lengths.append(lengths[last] + 1)
+            firsts.append(first)
+            while p >= 0 and word not in nexts[p]:
+                nexts[p][word] = new
+                p = links[p]
+            if p >= 0:
+                links[new] = self._split(p, word)
+            last = new
+
+    def _split(self, p: int, word: bytes) -> int:
+        """The state of the sequence of ``p`` and ``word`` alone, apart from longer ones."""
         q = self.next[p][word]
         if self.length[q] > self.length[p] + 1:
             copy = self._state(self.length[p] + 1, dict(self.next[q]), self.link[q], self.first[q])
@@ -74,26 +81,24 @@ class SuffixAutomaton:
                 self.next[p][word] = copy
                 p = self.link[p]
             q = copy
-        if new is None:
-            return q
-        self.link[new] = q
-        return new
+        return q
 
     def firsts(self, words: list[bytes], window: int) -> list[int]:
         """For each window of a passage the smallest id that has it; no id is the largest number."""
+        nexts, links, lengths, firsts = self.next, self.link, self.length, self.first
         state, size, out = 0, 0, []
         for i, word in enumerate(words, 1):
-            while state and word not in self.next[state]:
-                state = self.link[state]
-                size = self.length[state]
-            if word in self.next[state]:
-                state, size = self.next[state][word], size + 1
+            while state and word not in nexts[state]:
+                state = links[state]
+                size = lengths[state]
+            if word in nexts[state]:
+                state, size = nexts[state][word], size + 1
             # Longer matches than a window have fewer owners.
-            while state and self.length[self.link[state]] >= window:
-                state = self.link[state]
-                size = self.length[state]
+            while state and lengths[links[state]] >= window:
+                state = links[state]
+                size = lengths[state]
             if i >= window:
-                out.append(self.first[state] if size >= window else 2**63 - 1)
+                out.append(firsts[state] if size >= window else 2**63 - 1)
         return out
 
 
@@ -135,7 +140,7 @@ def _passages(text: Column, shared: Column, common: Column, window: int) -> Colu
                 continue
             words = text.as_py().encode().split()
             place, anchor = anchors(words, window)
-            often = np.isin(anchor, often.values.to_numpy())
+            often = np.isin(anchor, often.values.to_numpy()) if len(often) else np.zeros(len(anchor), bool)
             first = np.flatnonzero((np.diff(place, prepend=-1) != 0) | often)
             last = np.append(first[1:], len(place))[:len(first)] - 1
             keep = np.isin(anchor[first], known.values.to_numpy())
@@ -162,12 +167,16 @@ def _compare(window: int):
 
     def answers(shard: dict[str, int]) -> pa.RecordBatch:
         automaton = SuffixAutomaton()
-        for said, first in sorted(shard.items(), key=lambda x: x[1]):
-            automaton.add(said.encode().split(), first)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(shard, pa.string()),
-             pa.array([automaton.firsts(said.encode().split(), window) for said in shard], pa.list_(pa.int64()))],
-            ["said", "firsts"])
+        words = {said: said.encode().split() for said in shard}
+        gc.disable()  # an automaton is very many small dicts without cycles, which it would visit again and again
+        try:
+            for said, first in sorted(shard.items(), key=lambda x: x[1]):
+                automaton.add(words[said], first)
+            firsts = [automaton.firsts(w, window) for w in words.values()]
+        finally:
+            gc.enable()
+        return pa.RecordBatch.from_arrays([pa.array(shard, pa.string()), pa.array(firsts, pa.list_(pa.int64()))],
+                                          ["said", "firsts"])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, size, anchor = {}, 0, None
