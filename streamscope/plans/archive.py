@@ -17,11 +17,13 @@ from pyspark.sql import types as T
 
 from streamscope.functions.columns import MINUTE_US, bucket_start
 from streamscope.operators.versions import read_latest, read_partitions, write_next, write_partition_versions
-from streamscope.session import fresh_dir
+from streamscope.session import fresh_dir, materialize
 from streamscope.sources.tables import SCHEMAS, Tables
 
 MEASUREMENTS = ("vod_server_stat", "prt_server_stat", "live_tracker_stat", "vod_tracker_stat")
 TAGS = ("fleet", "server_id", "env_id", "server_brand", "dev_type")
+#: Raw rows that one task condenses; it keeps them in memory.
+ROWS_PER_TASK = 500_000
 BUCKET_US = 5 * MINUTE_US
 HOUR = "hour"
 ARCHIVE = ("measurement string, fleet string, server_id string, env_id string, server_brand string, dev_type string, "
@@ -33,13 +35,13 @@ def _hour(time: Column) -> Column:
     return F.floor(F.unix_micros(time) / F.lit(60 * MINUTE_US)).cast("string")
 
 
-def condensed(rows: DataFrame, measurement: str) -> DataFrame:
+def condensed(rows: DataFrame, measurement: str, tasks: int) -> DataFrame:
     """Per series, numeric column and five-minute bucket: how many values, their sum, the smallest,
-    largest and latest (equal times: the larger). Repeated rows count once."""
+    largest and latest (equal times: the larger). Repeated rows count once. ``tasks`` share the work."""
     tags = [t for t in TAGS if t in rows.columns]
     fields = [f.name for f in SCHEMAS[measurement] if f.dataType == T.LongType()]
     # Equal rows have equal series and buckets, so one exchange serves both the distinct and the sums.
-    near = rows.withColumn("bucket", bucket_start(F.col("time"), BUCKET_US)).repartition(*tags, "bucket")
+    near = rows.withColumn("bucket", bucket_start(F.col("time"), BUCKET_US)).repartition(tasks, *tags, "bucket")
     sums = near.distinct().groupBy(*tags, "bucket").agg(*[F.struct(
         F.lit(f).alias("field"), F.count(f).alias("samples"), F.sum(f).cast("double").alias("total"),
         F.min(f).alias("lowest"), F.max(f).alias("highest"),
@@ -60,12 +62,15 @@ def archive(tables: Tables, root: str) -> list[str]:
     that were written. A run that stops half-way is made good by the next one."""
     spark = tables.spark
     raw = {m: getattr(tables, m) for m in MEASUREMENTS}
-    marks = reduce(DataFrame.unionByName, [_fingerprints(rows, m) for m, rows in raw.items()])
+    marks = materialize(reduce(DataFrame.unionByName, [_fingerprints(rows, m) for m, rows in raw.items()]), "marks")
     known = read_latest(spark, f"{root}/marks", MARKS)
     new = marks.join(known, ["measurement", "hour", "rows", "checksum"], "left_anti")
     hours = sorted(r[0] for r in new.select("hour").distinct().collect())  # one value for each changed hour
     if hours:
-        parts = [condensed(rows.where(_hour(F.col("time")).isin(hours)), m) for m, rows in raw.items()]
+        counts = dict(marks.where(F.col("hour").isin(hours)).groupBy("measurement").agg(F.sum("rows")).collect())
+        parts = [condensed(rows.where(_hour(F.col("time")).isin(hours)), m,
+                           max(spark.sparkContext.defaultParallelism, counts.get(m, 0) // ROWS_PER_TASK))
+                 for m, rows in raw.items()]
         rows = reduce(DataFrame.unionByName, parts).withColumn(HOUR, _hour(F.col("bucket")))
         write_partition_versions(rows, f"{root}/buckets", HOUR, uuid.uuid4().hex)
         kept = known.join(marks, ["measurement", "hour"], "left_anti").select(*marks.columns)

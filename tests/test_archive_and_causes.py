@@ -155,3 +155,12 @@ def test_the_group_report_is_delivered(spark, sf001):
     out = tempfile.mkdtemp(prefix="report-") + "/out"
     report = groups.resource_group_report(spark, sf001, out=out)
     same(spark.read.schema(report.schema).json(out), report)
+
+
+def test_more_raw_rows_are_condensed_by_more_tasks(spark, sf001, monkeypatch):
+    condensed, tasks = archive.condensed, {}
+    monkeypatch.setattr(archive, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(archive, "condensed", lambda rows, name, n: (tasks.update({name: n}), condensed(rows, name, n))[1])
+    archive.measurement_archive(spark, sf001)
+    rows = Tables(spark, sf001).vod_server_stat.count()
+    assert tasks["vod_server_stat"] == rows // 100 > spark.sparkContext.defaultParallelism
