@@ -248,11 +248,11 @@ def gbps(col: str) -> Column:
 def minute_firsts(df: DataFrame, keys: list[str], values: dict[str, Column], time_col: str = "time",
                   bucket_us: int = MINUTE_US) -> DataFrame:
     """Per keys and epoch-aligned bucket over the whole input: the earliest non-null value
-    of each expression (equal times: the larger). Output: keys, ``minute``, value names."""
+    of each whole-number expression (equal times: the larger). Output: keys, ``minute``, value names."""
     from streamscope.functions.columns import bucket_start, first_value
 
     return df.groupBy(*[F.col(k) for k in keys], bucket_start(F.col(time_col), bucket_us).alias("minute")).agg(
-        *[first_value(v, F.col(time_col)).alias(n) for n, v in values.items()]
+        *[first_value(v, F.col(time_col), bucket_us).alias(n) for n, v in values.items()]
     )
 
 

@@ -15,9 +15,10 @@ from streamscope.sources.tables import Tables
 
 
 def sliding_peaks(totals: DataFrame, first_tick: datetime, last_tick: datetime, lookback: timedelta,
-                  every: timedelta) -> DataFrame:
+                  every: timedelta, fleets: DataFrame | None = None) -> DataFrame:
     """Per fleet and tick t: the minutes in [t - lookback, t), and the third-highest
-    bandwidth and users among them (0 with fewer than three). Every fleet at every tick."""
+    bandwidth and users among them (0 with fewer than three). Every fleet at every tick.
+    ``fleets`` gives their names where that takes less than computing ``totals`` twice."""
     first_us = epoch_us(first_tick)
     step = int(every.total_seconds() * 1_000_000)
     look = int(lookback.total_seconds() * 1_000_000)
@@ -32,7 +33,7 @@ def sliding_peaks(totals: DataFrame, first_tick: datetime, last_tick: datetime,
     peaks = ticked.groupBy("fleet", "_k").agg(
         F.count(F.lit(1)).alias("minutes"),
         kth_largest(F.col("bandwidth_gbps"), 3).alias("_bw"), kth_largest(F.col("users"), 3).alias("_u"))
-    spine = totals.select("fleet").distinct().select(
+    spine = (fleets or totals.select("fleet").distinct()).select(
         "fleet", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))).alias("_k"))
     out = spine.join(peaks, ["fleet", "_k"], "left")
     return out.select(

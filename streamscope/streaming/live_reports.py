@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamscope.defaults import GROUP_TICK_FIRST, GROUP_TICK_LAST, WINDOW_END, WINDOW_START, minutes
-from streamscope.functions.columns import MINUTE_US, earliest_struct
+from streamscope.functions.columns import MINUTE_US, earliest_key, earliest_parts
 from streamscope.operators.timeseries import Ticks, epoch_us, scan_window
 from streamscope.operators.versions import exists, latest_partitions, read_partitions, write_partition_versions
 from streamscope.plans.fleet import fleet_minute_totals_of, production_shared
@@ -49,10 +49,17 @@ def earliest_samples(samples: DataFrame, offset_us: int) -> DataFrame:
     within = F.pmod(us, F.lit(MINUTE_US))
     part = F.when(within < offset_us, 0).when(within == offset_us, 1).otherwise(2)
     first = samples.groupBy(*SERIES_KEY, (us - within).alias("m"), part.alias("part")).agg(
-        *[F.min(earliest_struct(F.col("time"), F.col(v))).alias(v) for v in ("bw", "users")])
+        *[F.min(earliest_key(F.col(v), F.col("time"))).alias(v) for v in ("bw", "users")])
+    (bw_at, bw), (users_at, users) = [earliest_parts(F.col(v)) for v in ("bw", "users")]
+    first = first.select(*SERIES_KEY, "m", bw_at.alias("bw_at"), bw.alias("bw"), users_at.alias("users_at"), users.alias("users"))
     none = F.lit(None).cast("long")
-    each = F.array(F.struct(F.col("bw.t").alias("time"), (-F.col("bw.nv")).alias("bw"), none.alias("users")),
-                   F.struct(F.col("users.t").alias("time"), none.alias("bw"), (-F.col("users.nv")).alias("users")))
+
+    def sample(at: str, bw: Column, users: Column) -> Column:
+        return F.struct(F.timestamp_micros(F.col("m") + F.col(at)).alias("time"), bw.alias("bw"), users.alias("users"))
+
+    # Mostly one row holds both values.
+    each = F.when(F.col("bw_at") == F.col("users_at"), F.array(sample("bw_at", F.col("bw"), F.col("users")))).otherwise(
+        F.array(sample("bw_at", F.col("bw"), none), sample("users_at", none, F.col("users"))))
     return first.select(*SERIES_KEY, F.inline(each)).where("time is not null").select(*[
         f.split()[0] for f in SAMPLES.split(", ")])
 
@@ -188,7 +195,8 @@ def live_sliding_peak(root: str, lookback: timedelta = minutes(10), every: timed
     def figures(samples: DataFrame, ticks: Ticks) -> DataFrame:
         rows = samples.select("time", "fleet", "server_id", F.lit("PROD").alias("env_id"), F.lit("all").alias("server_brand"),
                               F.col("bw").alias("out_bw_bps"), F.col("users").alias("online_user_count"))
-        return sliding_peaks(fleet_minute_totals_of(rows), ticks.first, ticks.last, lookback, every)
+        return sliding_peaks(fleet_minute_totals_of(rows), ticks.first, ticks.last, lookback, every,
+                             samples.select("fleet").distinct())
 
     return LiveReport(root, Ticks.between(WINDOW_START + lookback, WINDOW_END, every, lookback), ("vod",), figures)
 

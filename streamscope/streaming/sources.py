@@ -27,19 +27,16 @@ from streamscope.sources.tables import SCHEMAS, table_path
 END_MARKER = "__end_of_replay__"
 #: Rows in one file of a replayed table, which one core reads in a micro-batch.
 ROWS_PER_FILE = 1_000_000
-#: Bytes of landed files in one micro-batch, for each core.
-BYTES_PER_CORE = 16 << 20
 
 
 def table_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream one table of a folder of tables, oldest file first: the files in the folder
     ``<name>.parquet``, or the single files ``<name>*.parquet``. A micro-batch has at most ``max_files``
-    files, by default as many as keep all cores busy: small batches cost more than their rows."""
+    files, by default all that have landed since the last one: each batch works on whatever its rows
+    touch, which is everything when they are of all times, so a backlog is best taken at once."""
     r = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    else:
-        r = r.option("maxBytesPerTrigger", BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     return _files_of(spark, r, base, name)
 
 

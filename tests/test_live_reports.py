@@ -8,6 +8,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from streamscope.functions.columns import first_value
 from streamscope.operators.versions import latest_partitions
 from streamscope.plans import groups, sliding
 from streamscope.sources.tables import SCHEMAS, Tables
@@ -111,3 +112,32 @@ def test_late_rows_compute_only_the_ticks_they_reach(spark, sf001):
     # Besides these, the figures of all ticks are looked at for their columns, without rows.
     assert min(computed) <= 6
     same(live.every_fleet(report.published(spark), report.ticks), sliding.sliding_peak(spark, sf001))
+
+
+def test_first_samples_are_found_by_hashing_and_once(spark, sf001):
+    vod = live.fleet_samples(Tables(spark, sf001).vod_server_stat)
+    report = live.live_sliding_peak(tempfile.mkdtemp(prefix="plan-"))
+    for df in (live.earliest_samples(vod, 0), report.figures(vod, report.ticks)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortAggregate" not in plan
+        assert plan.count("partial_min(") == 2  # bandwidth and users
+
+
+def test_first_values_of_any_size(spark):
+    """Made-up samples with the largest and smallest numbers, and several at one time."""
+    values = [None, 0, -1, 1, 2**63 - 1, -2**63, 2**40]
+    r = random.Random(2)
+    rows = [(START + timedelta(microseconds=r.choice([0, 1, 59_999_999])), "vod", "pm", f"s{r.randrange(40)}", r.choice(values), r.choice(values))
+            for _ in range(300)]
+    firsts = {}
+    for time, _, _, server, *found in rows:
+        for name, v in zip(("bw", "users"), found):
+            if v is not None:
+                firsts[server, name] = min(firsts.get((server, name), (time, -v)), (time, -v))
+    samples = spark.createDataFrame(rows, live.SAMPLES)
+    got = samples.groupBy("server_id").agg(*[first_value(F.col(n), F.col("time")).alias(n) for n in ("bw", "users")]).collect()
+    assert {(g.server_id, n): g[n] for g in got for n in ("bw", "users") if g[n] is not None} == {k: -v[1] for k, v in firsts.items()}
+    reduced = live.earliest_samples(samples, 0)
+    assert reduced.count() < len(rows)
+    again = reduced.groupBy("server_id").agg(*[first_value(F.col(n), F.col("time")).alias(n) for n in ("bw", "users")])
+    assert sorted(again.collect()) == sorted(got)
