@@ -8,7 +8,7 @@ own window never closes, so it never reaches the output.
 
 Spark streams files by modification time, which says little about the times of the rows in a
 finished table: tasks that write in parallel end in any order. A replay therefore streams a
-copy that is written in ranges of time, all at once, and then orders its files by setting their
+copy that is written in files of whole minutes, all at once, and then orders its files by setting their
 modification times. That needs a file system that keeps them, such as HDFS.
 """
 
@@ -18,15 +18,18 @@ import time
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from streamscope.session import materialize
 from streamscope.sources.tables import SCHEMAS, table_path
 
 END_MARKER = "__end_of_replay__"
 #: Rows in one file of a replayed table, which one core reads in a micro-batch.
 ROWS_PER_FILE = 1_000_000
+#: Seconds that stand for a missing time: before all others.
+NO_TIME = -(1 << 40)
 
 
 def table_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -51,12 +54,18 @@ def _files_of(spark: SparkSession, r: DataFrameReader | DataStreamReader, base:
 def replayed_table(spark: SparkSession, base: str, name: str, folder: str, by: str = "time",
                    rows_per_file: int | None = None) -> DataFrame:
     """Stream one finished table in the order of column ``by``, one file per core in each
-    micro-batch, from a copy in the new folder ``folder``. Rows of one time share a file; rows
+    micro-batch, from a copy in the new folder ``folder``. Rows of one minute share a file; rows
     without a time come first."""
     rows = _files_of(spark, spark.read.schema(SCHEMAS[name]), base, name)
-    files = -(-rows.count() // (rows_per_file or ROWS_PER_FILE))
     landed = f"{folder}/landed"
-    rows.repartitionByRange(max(1, files), by).write.option("maxRecordsPerFile", 0).parquet(landed)
+    # Counting the rows of each minute reads one column; ranges found by sampling read them all.
+    minute = F.floor(F.coalesce(F.unix_seconds(by), F.lit(NO_TIME)) / 60).alias("_minute")
+    before = F.sum("count").over(Window.orderBy("_minute")) - F.col("count")
+    files = materialize(rows.groupBy(minute).count().select(
+        "_minute", F.floor(before / (rows_per_file or ROWS_PER_FILE)).cast("int").alias("_file")), "replay-files")
+    last = files.agg(F.max("_file")).first()[0] or 0
+    rows.select("*", minute).join(F.broadcast(files), "_minute").repartitionById(last + 1, F.col("_file")).select(
+        rows.columns).write.option("maxRecordsPerFile", 0).parquet(landed)
     _order_files(spark, landed)
     return spark.readStream.schema(rows.schema).option(
         "maxFilesPerTrigger", spark.sparkContext.defaultParallelism).parquet(landed)

@@ -175,3 +175,14 @@ def test_landed_snapshots_share_an_ingest(spark, sf001, folders, monkeypatch):
     monkeypatch.setattr(jobs, "ingest_snapshots", lambda *args: (runs.append(1), ingest.ingest_snapshots(*args)))
     same(jobs.status_stream_ingest(spark, folders), ingest.ingested_points(spark, sf001))
     assert len(runs) == 1
+
+
+def test_replayed_files_hold_whole_minutes_in_order(spark, sf001, monkeypatch):
+    monkeypatch.setattr(sources, "ROWS_PER_FILE", 500)
+    root = tempfile.mkdtemp(prefix="minutes-")
+    sources.replayed_table(spark, sf001, "vod_server_stat", f"{root}/data")
+    files = [f"{root}/data/landed/{f}" for f in os.listdir(f"{root}/data/landed") if f.endswith(".parquet")]
+    tables = [pq.read_table(f) for f in sorted(files, key=os.path.getmtime)]
+    spans = [(min(t), max(t)) for t in ([x.replace(second=0, microsecond=0) for x in t["time"].to_pylist()] for t in tables)]
+    assert len(spans) > 3 and all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+    assert sum(map(len, tables)) == Tables(spark, sf001).vod_server_stat.count()
