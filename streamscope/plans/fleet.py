@@ -115,8 +115,8 @@ def server_minute_first(spark: SparkSession, base: str) -> DataFrame:
     return server_minute_first_of(Tables(spark, base).vod_server_stat)
 
 
-def fleet_minute_totals_of(vod: DataFrame) -> DataFrame:
-    firsts = server_minute_first_of(production_shared(vod))
+def minute_totals(firsts: DataFrame) -> DataFrame:
+    """Per fleet and minute, the sums of the first values of its servers."""
     return firsts.groupBy("fleet", "minute").agg(
         F.count("out_bw_bps").alias("servers"),
         to_gbps(F.sum("out_bw_bps")).alias("bandwidth_gbps"),
@@ -124,6 +124,10 @@ def fleet_minute_totals_of(vod: DataFrame) -> DataFrame:
     )
 
 
+def fleet_minute_totals_of(vod: DataFrame) -> DataFrame:
+    return minute_totals(server_minute_first_of(production_shared(vod)))
+
+
 def fleet_minute_totals(spark: SparkSession, base: str) -> DataFrame:
     """Per fleet and minute, the sum of each production server's first sample."""
     return fleet_minute_totals_of(Tables(spark, base).vod_server_stat)

@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamscope.defaults import GROUP_TICK_FIRST, GROUP_TICK_LAST, WINDOW_END, WINDOW_START, minutes
-from streamscope.functions.columns import MINUTE_US, earliest_key, earliest_parts
+from streamscope.functions.columns import MINUTE_US, earliest_value, minute_of
 from streamscope.operators.timeseries import Ticks, epoch_us, scan_window
-from streamscope.operators.versions import exists, latest_partitions, read_partitions, write_partition_versions
-from streamscope.plans.fleet import fleet_minute_totals_of, production_shared
+from streamscope.operators.versions import latest_partitions, partitions_of, read_partitions, write_partition_versions
+from streamscope.plans.fleet import fleet_minute_totals_of, minute_totals, production_shared
 from streamscope.plans.groups import GROUP_LOOKBACK, group_peaks
 from streamscope.plans.sliding import sliding_peaks
 from streamscope.session import fresh_dir, materialize
@@ -39,19 +39,19 @@ SERIES_KEY = ["series", "fleet", "server_id"]
 
 
 def _hour(time: Column) -> Column:
-    return F.floor(F.unix_micros(time) / F.lit(HOUR_US)).cast("string")
+    return F.floor(F.unix_micros(time) / F.lit(HOUR_US))
 
 
-def earliest_samples(samples: DataFrame, offset_us: int) -> DataFrame:
+def earliest_samples(samples: DataFrame, offset_us: int | None) -> DataFrame:
     """For each series, minute and value the earliest sample that is not null (equal times: the
-    larger), before, at and after the ticks' offset within the minute: all that any tick can use."""
+    larger), before, at and after the ticks' offset within the minute: all that any tick can use.
+    Without an offset, the earliest of the whole minute."""
     us = F.unix_micros("time")
     within = F.pmod(us, F.lit(MINUTE_US))
-    part = F.when(within < offset_us, 0).when(within == offset_us, 1).otherwise(2)
-    first = samples.groupBy(*SERIES_KEY, (us - within).alias("m"), part.alias("part")).agg(
-        *[F.min(earliest_key(F.col(v), F.col("time"))).alias(v) for v in ("bw", "users")])
-    (bw_at, bw), (users_at, users) = [earliest_parts(F.col(v)) for v in ("bw", "users")]
-    first = first.select(*SERIES_KEY, "m", bw_at.alias("bw_at"), bw.alias("bw"), users_at.alias("users_at"), users.alias("users"))
+    part = [] if offset_us is None else [F.when(within < offset_us, 0).when(within == offset_us, 1).otherwise(2).alias("part")]
+    (bw_at, bw), (users_at, users) = [earliest_value(F.col(v), F.col("time")) for v in ("bw", "users")]
+    first = samples.groupBy(*SERIES_KEY, (us - within).alias("m"), *part).agg(
+        bw_at.alias("bw_at"), bw.alias("bw"), users_at.alias("users_at"), users.alias("users"))
     none = F.lit(None).cast("long")
 
     def sample(at: str, bw: Column, users: Column) -> Column:
@@ -67,12 +67,16 @@ def earliest_samples(samples: DataFrame, offset_us: int) -> DataFrame:
 @dataclass(frozen=True)
 class LiveReport:
     """One report: its folder, its ticks, the series that have to pass a tick before it is
-    published, and how a backfill computes figures (with a column ``tick``) from samples."""
+    published, and how a backfill computes figures (with a column ``tick``) from samples.
+
+    A report whose windows hold whole minutes only can also give ``figures_of_firsts``: the same
+    figures from samples that have each value of a series and minute once, as one batch leaves them."""
 
     root: str
     ticks: Ticks
     series: tuple[str, ...]
     figures: Callable[[DataFrame, Ticks], DataFrame]
+    figures_of_firsts: Callable[[DataFrame, Ticks], DataFrame] | None = None
 
     def published(self, spark: SparkSession, hours: list[str] | None = None) -> DataFrame:
         """The newest figures of every published tick."""
@@ -82,7 +86,8 @@ class LiveReport:
     def add(self, batch: DataFrame) -> None:
         """Take in samples, then publish the ticks that have been passed and correct earlier ones."""
         spark, folder = batch.sparkSession, f"{self.root}/samples/batch={uuid.uuid4().hex}"
-        earliest_samples(batch, self.ticks.offset_us).withColumn(HOUR, _hour(F.col("time"))).write.partitionBy(HOUR).parquet(folder)
+        offset_us = None if self.figures_of_firsts else self.ticks.offset_us
+        earliest_samples(batch, offset_us).withColumn(HOUR, _hour(F.col("time"))).write.partitionBy(HOUR).parquet(folder)
         us = F.unix_micros("time")
         spans = spark.read.schema(SAMPLES).parquet(folder).groupBy("series").agg(F.min(us), F.max(us)).collect()
         if not spans:
@@ -96,13 +101,15 @@ class LiveReport:
         """Publish all remaining ticks: no more rows will come."""
         self._publish(spark, epoch_us(self.ticks.last) + 1)
 
-    def _samples(self, spark: SparkSession, ticks: Ticks) -> DataFrame:
-        """The samples in the windows of ``ticks``."""
-        if not exists(spark, f"{self.root}/samples"):
-            return spark.createDataFrame([], SAMPLES)
-        rows = spark.read.schema(f"{SAMPLES}, {HOUR} long").parquet(f"{self.root}/samples")
-        hours = F.col(HOUR).between(epoch_us(ticks.scan_start) // HOUR_US, epoch_us(ticks.last) // HOUR_US)
-        return scan_window(rows.where(hours), ticks).drop(HOUR, "batch")
+    def _computed(self, spark: SparkSession, ticks: Ticks) -> DataFrame:
+        """The figures at ``ticks``, from the samples in their windows."""
+        hours = range(epoch_us(ticks.scan_start) // HOUR_US, epoch_us(ticks.last) // HOUR_US + 1)
+        folders = partitions_of(spark, f"{self.root}/samples", "batch", HOUR, hours)
+        if not folders:
+            return self.figures(spark.createDataFrame([], SAMPLES), ticks)
+        samples = scan_window(spark.read.schema(SAMPLES).parquet(*folders), ticks)
+        one_batch = len({f.rsplit("/", 1)[0] for f in folders}) == 1
+        return (self.figures_of_firsts if self.figures_of_firsts and one_batch else self.figures)(samples, ticks)
 
     def _publish(self, spark: SparkSession, passed: int, touched: tuple[int, int] | None = None) -> None:
         """Compute the ticks before ``passed`` that are not published yet, or whose windows reach into
@@ -120,7 +127,7 @@ class LiveReport:
         if start >= stop:
             return
         ticks = replace(self.ticks, first=self.ticks.first + start * self.ticks.every, count=stop - start)
-        figures = materialize(self.figures(self._samples(spark, ticks), ticks), "figures")
+        figures = materialize(self._computed(spark, ticks), "figures")
         known = self.published(spark, [h for h in done if epoch_us(ticks.first) // HOUR_US <= int(h) <= epoch_us(ticks.last) // HOUR_US])
         again = F.col("tick").between(F.lit(ticks.first), F.lit(ticks.last))
         before = known.where(again)
@@ -192,13 +199,21 @@ def fleet_samples(vod: DataFrame) -> DataFrame:
 def live_sliding_peak(root: str, lookback: timedelta = minutes(10), every: timedelta = minutes(2)) -> LiveReport:
     """Third-highest fleet minute totals in the trailing lookback at every export tick."""
 
+    def peaks(totals: DataFrame, samples: DataFrame, ticks: Ticks) -> DataFrame:
+        return sliding_peaks(totals, ticks.first, ticks.last, lookback, every, samples.select("fleet").distinct())
+
     def figures(samples: DataFrame, ticks: Ticks) -> DataFrame:
         rows = samples.select("time", "fleet", "server_id", F.lit("PROD").alias("env_id"), F.lit("all").alias("server_brand"),
                               F.col("bw").alias("out_bw_bps"), F.col("users").alias("online_user_count"))
-        return sliding_peaks(fleet_minute_totals_of(rows), ticks.first, ticks.last, lookback, every,
-                             samples.select("fleet").distinct())
+        return peaks(fleet_minute_totals_of(rows), samples, ticks)
+
+    def figures_of_firsts(samples: DataFrame, ticks: Ticks) -> DataFrame:
+        firsts = samples.select("fleet", minute_of(F.col("time")).alias("minute"), F.col("bw").alias("out_bw_bps"),
+                                F.col("users").alias("online_user_count"))
+        return peaks(minute_totals(firsts), samples, ticks)
 
-    return LiveReport(root, Ticks.between(WINDOW_START + lookback, WINDOW_END, every, lookback), ("vod",), figures)
+    return LiveReport(root, Ticks.between(WINDOW_START + lookback, WINDOW_END, every, lookback), ("vod",), figures,
+                      figures_of_firsts)
 
 
 def every_fleet(peaks: DataFrame, ticks: Ticks) -> DataFrame:

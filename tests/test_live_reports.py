@@ -141,3 +141,33 @@ def test_first_values_of_any_size(spark):
     assert reduced.count() < len(rows)
     again = reduced.groupBy("server_id").agg(*[first_value(F.col(n), F.col("time")).alias(n) for n in ("bw", "users")])
     assert sorted(again.collect()) == sorted(got)
+
+
+def test_first_values_around_the_largest_that_share_a_long_with_the_time(spark):
+    """Made-up samples; many servers have both kinds of values, also at one time."""
+    r = random.Random(3)
+    for bucket in (timedelta(minutes=1), timedelta(hours=1)):
+        us = bucket // timedelta(microseconds=1)
+        edge = 1 << 63 - us.bit_length()
+        rows = [(START + timedelta(microseconds=r.choice([0, us // 2, us - 1])), f"s{r.randrange(60)}",
+                 r.choice([edge - 1, edge, edge + 1, -edge, -edge - 1, 5, None])) for _ in range(250)]
+        first = {}
+        for time, server, v in rows:
+            if v is not None:
+                first[server] = min(first.get(server, (time, -v)), (time, -v))
+        got = spark.createDataFrame(rows, "time timestamp, server string, v long").groupBy("server").agg(
+            first_value(F.col("v"), F.col("time"), us).alias("v")).where("v is not null").collect()
+        assert {g.server: g.v for g in got} == {k: -v[1] for k, v in first.items()}
+
+
+def test_servers_are_reduced_again_only_where_batches_meet(spark, sf001):
+    vod = live.fleet_samples(Tables(spark, sf001).vod_server_stat)
+    report = live.live_sliding_peak(tempfile.mkdtemp(prefix="once-"))
+    plan = lambda: report._computed(spark, report.ticks)._jdf.queryExecution().executedPlan().toString()
+    some = F.col("server_id").endswith("1") | (F.second("time") > 30)
+    report.add(vod.where(some))
+    assert "server_id" not in plan()
+    report.add(vod.where(~some))  # earlier samples of the same servers and minutes
+    assert "server_id" in plan()
+    report.close(spark)
+    same(live.every_fleet(report.published(spark), report.ticks), sliding.sliding_peak(spark, sf001))
